@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 
 def multiset_difference_count(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row, ``differing``: the number of distinct rows whose multiplicity differs."""
+    """One row: ``differing``, the number of distinct rows whose multiplicity
+    differs, and the row counts of both sides (``rows_left``, ``rows_right``)."""
     if [f.name for f in a.schema.fields] != [f.name for f in b.schema.fields]:
         raise ValueError("DataFrames must have the same column names in the same order")
     cols = a.columns
@@ -29,13 +30,17 @@ def multiset_difference_count(a: DataFrame, b: DataFrame) -> DataFrame:
         F.lit(True),
     )
     joined = ra.join(rb, cond, "full")
+    na = F.coalesce(F.col("__na"), F.lit(0))
+    nb = F.coalesce(F.col("__nb"), F.lit(0))
     return joined.agg(
-        F.count_if(~F.coalesce(F.col("__na"), F.lit(0)).eqNullSafe(F.coalesce(F.col("__nb"), F.lit(0)))).alias(
-            "differing"
-        )
+        F.count_if(na != nb).alias("differing"),
+        F.sum(na).cast("long").alias("rows_left"),
+        F.sum(nb).cast("long").alias("rows_right"),
     )
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row, ``same``: true when both hold the same rows equally often."""
-    return multiset_difference_count(a, b).select((F.col("differing") == 0).alias("same"))
+    return multiset_difference_count(a, b).select(
+        (F.col("differing") == 0).alias("same"), "rows_left", "rows_right"
+    )

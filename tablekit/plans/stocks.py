@@ -9,6 +9,8 @@ over many tasks before the final concatenation.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,8 +89,8 @@ def save_mode_report(spark: SparkSession, stocks: DataFrame, modes: Sequence[str
     with that mode. Output: mode, whether the second write failed, and the
     folder's row count afterwards (counted by Spark, lazily).
     """
-    parts = []
-    for mode in modes:
+
+    def one(mode: str) -> DataFrame:
         target = fresh_folder(spark, f"save-mode-{mode}")
         files.write_parquet(stocks, target, mode="errorifexists")
         failed = False
@@ -96,15 +98,16 @@ def save_mode_report(spark: SparkSession, stocks: DataFrame, modes: Sequence[str
             files.write_parquet(stocks, target, mode=mode)
         except Exception:
             failed = True
-        parts.append(
+        return (
             spark.read.parquet(target)
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(mode).alias("mode"), F.lit(failed).alias("failed"), "rows")
         )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+
+    # Each mode writes its own folder, so the writes run side by side.
+    with ThreadPoolExecutor(max_workers=len(modes) or 1) as pool:
+        parts = list(pool.map(one, modes))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def load_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
