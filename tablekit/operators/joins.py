@@ -86,7 +86,12 @@ def join_array_member(
 
 
 def join_pairs_array_full(
-    left: DataFrame, right: DataFrame, left_id: str, array_col: str, right_key: str
+    left: DataFrame,
+    right: DataFrame,
+    left_id: str,
+    array_col: str,
+    right_key: str,
+    skew_share: float | None = 0.01,
 ) -> DataFrame:
     """Full outer pairing ``(_1, _2)`` by array membership.
 
@@ -94,7 +99,10 @@ def join_pairs_array_full(
     (null, empty or wholly unmatched arrays), paired with a null record;
     right records that no array names, paired with a null record. A left
     record with some matches gets no unmatched row. ``left_id`` must be
-    unique on the left.
+    unique on the left and ``right_key`` on the right. Every join here is
+    an inner or anti join, so heavy elements can be salted (a full outer
+    join could not be split for skew), and the anti join against the named
+    elements de-duplicates them map-side first.
     """
     exploded = (
         left.select(F.col(left_id).alias("__lid"), as_record(left, "_1"), F.col(array_col).alias("__arr"))
@@ -103,14 +111,18 @@ def join_pairs_array_full(
         .drop("__arr")
     )
     right_rec = right.select(F.col(right_key).alias(_ELEM), as_record(right, "_2"))
-    matched = exploded.join(right_rec, _ELEM, "inner").select("__lid", "_1", "_2")
+    if skew_share:
+        matched = salted_join(exploded, right_rec, [_ELEM], "inner", min_share=skew_share)
+    else:
+        matched = exploded.join(right_rec, _ELEM, "inner")
+    matched = matched.select("__lid", "_1", "_2")
     pairs = matched.select("_1", "_2")
     lonely_left = (
         left.select(F.col(left_id).alias("__lid"), as_record(left, "_1"))
         .join(matched.select("__lid"), "__lid", "left_anti")
         .select("_1", F.lit(None).cast(right_rec.schema["_2"].dataType).alias("_2"))
     )
-    lonely_right = right_rec.join(exploded.select(_ELEM), _ELEM, "left_anti").select(
+    lonely_right = right_rec.join(exploded.select(_ELEM).distinct(), _ELEM, "left_anti").select(
         F.lit(None).cast(exploded.schema["_1"].dataType).alias("_1"), "_2"
     )
     return pairs.unionByName(lonely_left).unionByName(lonely_right)

@@ -106,6 +106,56 @@ def best_department(by_department: DataFrame) -> DataFrame:
     ).select("dept_name", "avg_salary")
 
 
+def cohort_department_pay_sql(
+    spark: SparkSession,
+    employees: DataFrame,
+    dept_emp: DataFrame,
+    departments: DataFrame,
+    salaries: DataFrame,
+    lo=COHORT_START,
+    hi=COHORT_END,
+) -> DataFrame:
+    """The cohort pay report in SQL over named views, with comma joins in WHERE.
+
+    Salaries are summed per employee in a subquery first, the same shape
+    as ``cohort_department_pay``, so the two forms agree row for row.
+    """
+    for name, df in (("employees", employees), ("dept_emp", dept_emp), ("departments", departments), ("salaries", salaries)):
+        df.createOrReplaceTempView(name)
+    return spark.sql(
+        f"""
+        SELECT d.dept_name, CAST(sum(p.n_rows) AS BIGINT) AS n_rows,
+               CAST(try_divide(sum(p.total_pay), sum(p.n_paid)) AS DOUBLE) AS avg_salary
+        FROM employees e, dept_emp de, departments d,
+             (SELECT emp_no, count(*) AS n_rows, count(salary) AS n_paid,
+                     sum(CAST(salary AS BIGINT)) AS total_pay
+              FROM salaries GROUP BY emp_no) p
+        WHERE e.hire_date BETWEEN DATE '{lo}' AND DATE '{hi}'
+          AND e.emp_no = de.emp_no AND de.dept_no = d.dept_no AND e.emp_no = p.emp_no
+        GROUP BY d.dept_name
+        """
+    )
+
+
+def hires_per_year(employees: DataFrame) -> DataFrame:
+    """Employees hired per calendar year; a missing hire date is its own group."""
+    return employees.groupBy(F.year("hire_date").alias("hire_year")).agg(F.count(F.lit(1)).alias("n_hired"))
+
+
+def current_headcount(dept_emp: DataFrame, departments: DataFrame, open_end: str = "9999-01-01") -> DataFrame:
+    """Distinct employees currently in each department (membership still open), empty departments included.
+
+    The distinct count runs as a two-level aggregation, so a department
+    holding a quarter of all members is de-duplicated map-side first.
+    """
+    current = dept_emp.where(F.col("to_date") == _date(open_end)).select("dept_no", "emp_no")
+    counts = current.groupBy("dept_no").agg(F.count_distinct("emp_no").alias("n_current"))
+    return (
+        departments.join(counts, "dept_no", "left")
+        .select("dept_no", "dept_name", F.coalesce(F.col("n_current"), F.lit(0)).cast("long").alias("n_current"))
+    )
+
+
 def max_salary_per_employee(employees: DataFrame, salaries: DataFrame) -> DataFrame:
     """Employees that have salary rows, with their highest salary (null if all null)."""
     best = salaries.groupBy("emp_no").agg(F.max("salary").alias("max_salary"))
@@ -202,6 +252,29 @@ def cohort_best_department_job(spark: SparkSession, sf_dir: str, lo=COHORT_START
     return best_department(cohort_department_avg_salary_job(spark, sf_dir, lo, hi, inclusive))
 
 
+def hires_cohort_count_sql_job(spark: SparkSession, sf_dir: str, lo=COHORT_START, hi=COHORT_END, inclusive=True) -> DataFrame:
+    return cohort_count_sql(spark, _t(spark, sf_dir, "employees"), lo, hi, inclusive)
+
+
+def cohort_department_avg_salary_sql_job(spark: SparkSession, sf_dir: str, lo=COHORT_START, hi=COHORT_END) -> DataFrame:
+    return cohort_department_pay_sql(
+        spark,
+        _t(spark, sf_dir, "employees"),
+        _t(spark, sf_dir, "dept_emp"),
+        _t(spark, sf_dir, "departments"),
+        _t(spark, sf_dir, "salaries"),
+        lo, hi,
+    )
+
+
+def hires_per_year_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return hires_per_year(_t(spark, sf_dir, "employees"))
+
+
+def current_headcount_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return current_headcount(_t(spark, sf_dir, "dept_emp"), _t(spark, sf_dir, "departments"))
+
+
 def employee_max_salary_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return max_salary_per_employee(_t(spark, sf_dir, "employees"), _t(spark, sf_dir, "salaries"))
 
@@ -294,3 +367,14 @@ SELECT e.emp_no, e.birth_date, e.first_name, e.last_name, e.gender, e.hire_date,
        s.salary, s.from_date, s.to_date
 FROM salaries s JOIN employees e ON s.emp_no = e.emp_no
 """
+
+EMPLOYEES_HIRED_PER_YEAR_SQL = """
+SELECT year(hire_date) AS hire_year, count(*) AS n_hired FROM employees GROUP BY 1
+"""
+
+DEPARTMENT_CURRENT_HEADCOUNT_SQL = """
+SELECT d.dept_no, d.dept_name, coalesce(c.n, 0) AS n_current
+FROM departments d LEFT JOIN (
+  SELECT dept_no, count(DISTINCT emp_no) AS n FROM dept_emp
+  WHERE to_date = DATE '9999-01-01' GROUP BY dept_no) c ON d.dept_no = c.dept_no
+"""

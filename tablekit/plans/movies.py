@@ -181,6 +181,12 @@ def top_worldwide_gross(movies: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(F.col("position").cast("int"), "Title", "Worldwide_Gross")
 
 
+def releases_per_year(movies: DataFrame) -> DataFrame:
+    """Movie rows per parsed release year; unparseable or missing dates form one null group."""
+    year = F.year(dates.parse_date_multi("Release_Date")).alias("release_year")
+    return movies.groupBy(year).agg(F.count(F.lit(1)).alias("n_movies"))
+
+
 def missing_rotten_rating(movies: DataFrame) -> DataFrame:
     return movies.where(F.col("Rotten_Tomatoes_Rating").isNull()).select("Title", "IMDB_Rating", "Major_Genre")
 
@@ -250,6 +256,7 @@ missing_rotten_rating_job = _job(missing_rotten_rating)
 genre_summary_job = _job(genre_summary)
 genre_counts_job = _job(genre_counts)
 rating_correlation_job = _job(rating_correlation)
+releases_per_year_job = _job(releases_per_year)
 
 
 def approx_distinct_job(spark: SparkSession, sf_dir: str, column: str = "Major_Genre", rsd: float = 0.05) -> DataFrame:
@@ -360,3 +367,7 @@ FROM parsed
 MOVIES_UNPARSED_RELEASE_DATES_SQL = (
     "SELECT Title, Release_Date FROM (" + MOVIE_RELEASE_DATES_SQL + ") WHERE Actual_Release IS NULL"
 )
+MOVIES_PER_RELEASE_YEAR_SQL = (
+    "SELECT year(Actual_Release) AS release_year, count(*) AS n_movies FROM ("
+    + MOVIE_RELEASE_DATES_SQL + ") GROUP BY 1"
+)

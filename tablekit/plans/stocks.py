@@ -68,6 +68,20 @@ def symbol_histories(stocks: DataFrame) -> DataFrame:
     )
 
 
+def symbol_price_summary(stocks: DataFrame) -> DataFrame:
+    """Per symbol: quotes, priced quotes, first and last quote date, and price range and mean."""
+    quotes = parse_dates(stocks)
+    return quotes.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_quotes"),
+        F.count("price").alias("n_priced"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.avg("price").cast("double").alias("avg_price"),
+    )
+
+
 def repartition_rewrite(spark: SparkSession, stocks: DataFrame, n: int, path: str | None = None) -> DataFrame:
     """Redistribute the rows evenly into n parts, write them as Parquet, read the folder back."""
     out = path or fresh_folder(spark, "stocks-repartitioned")
@@ -137,6 +151,10 @@ def parse_dates_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parse_dates(_stocks(spark, sf_dir))
 
 
+def symbol_price_summary_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return symbol_price_summary(_stocks(spark, sf_dir))
+
+
 def cheapest_quote_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cheapest_quote(_stocks(spark, sf_dir))
 
@@ -171,3 +189,9 @@ ORDER BY price ASC, symbol ASC NULLS LAST, date ASC NULLS LAST LIMIT 1
 """
 STOCKS_DISTINCT_SYMBOLS_SQL = "SELECT DISTINCT symbol FROM stocks"
 STOCKS_ROUND_TRIP_SQL = "SELECT symbol, date, price FROM stocks"
+STOCKS_SYMBOL_PRICE_SUMMARY_SQL = f"""
+SELECT symbol, count(*) AS n_quotes, count(price) AS n_priced,
+       min({_DUCK_STOCK_DATE}) AS first_date, max({_DUCK_STOCK_DATE}) AS last_date,
+       min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price
+FROM stocks GROUP BY symbol
+"""

@@ -40,6 +40,12 @@ CASES = [
     (hr.top_paid_latest_title_job, hr.TOP_PAID_LATEST_TITLE_SQL),
     (hr.employee_department_names_job, hr.EMPLOYEE_DEPARTMENT_NAMES_SQL),
     (hr.employee_salary_rows_job, hr.EMPLOYEE_SALARY_ROWS_SQL),
+    (hr.hires_cohort_count_sql_job, hr.HIRES_COHORT_COUNT_SQL),
+    (hr.cohort_department_avg_salary_sql_job, hr.COHORT_DEPARTMENT_AVG_SALARY_SQL),
+    (hr.hires_per_year_job, hr.EMPLOYEES_HIRED_PER_YEAR_SQL),
+    (hr.current_headcount_job, hr.DEPARTMENT_CURRENT_HEADCOUNT_SQL),
+    (stocks.symbol_price_summary_job, stocks.STOCKS_SYMBOL_PRICE_SUMMARY_SQL),
+    (movies.releases_per_year_job, movies.MOVIES_PER_RELEASE_YEAR_SQL),
     (movies.genre_summary_job, movies.GENRE_SUMMARY_SQL),
     (movies.genre_counts_job, movies.GENRE_MOVIE_COUNTS_SQL),
     (movies.rating_correlation_job, movies.RATING_CORRELATION_SQL),
