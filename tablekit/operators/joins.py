@@ -33,16 +33,50 @@ def join_renamed(
     left_names: dict[str, str] | None = None,
     right_names: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Join after renaming clashing columns on each side, so every output name is unique."""
+    """Join after renaming clashing columns on each side, so every output name is unique.
+
+    Outer joins keep null-key rows out of the shuffle (``outer_join_nulls_apart``).
+    """
     left_names = left_names or {}
     right_names = right_names or {}
     lk = left_names.get(left_key, left_key)
     rk = right_names.get(right_key, right_key)
     l2 = left.withColumnsRenamed(left_names) if left_names else left
     r2 = right.withColumnsRenamed(right_names) if right_names else right
+    if how.lower() not in {"inner", "cross", "semi", "left_semi", "leftsemi", "anti", "left_anti", "leftanti"}:
+        return outer_join_nulls_apart(l2, r2, lk, rk, how)
     return l2.join(r2, l2[lk] == r2[rk], how)
 
 
+def outer_join_nulls_apart(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str
+) -> DataFrame:
+    """Outer equi-join that keeps null-key rows out of the shuffle.
+
+    A null key never matches, yet an outer join must still emit its row,
+    and a shuffle sends every null-key row to the same task. Here those
+    rows skip the join and are padded with nulls directly; only non-null
+    keys are joined. Column names must not clash. The result equals
+    ``left.join(right, left[left_key] == right[right_key], how)``.
+    """
+    how = how.lower()
+    keep_left = how in {"left", "left_outer", "leftouter", "full", "full_outer", "fullouter", "outer"}
+    keep_right = how in {"right", "right_outer", "rightouter", "full", "full_outer", "fullouter", "outer"}
+    lk, rk = F.col(left_key), F.col(right_key)
+    joined = left.where(lk.isNotNull()).join(right.where(rk.isNotNull()), lk == rk, how)
+    parts = [joined]
+    if keep_left:
+        pad = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+        parts.append(left.where(lk.isNull()).select(*left.columns, *pad))
+    if keep_right:
+        pad = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]
+        parts.append(right.where(rk.isNull()).select(*pad, *right.columns))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def join_pairs(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner"
 ) -> DataFrame:

@@ -31,23 +31,34 @@ def top_k_with_position(df: DataFrame, order: Sequence[Column], k: int, name: st
     return kept.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+def spread_ties(df: DataFrame) -> Column:
+    """A secondary sort key that splits runs of equal sort values.
+
+    A global sort range-partitions rows by sampled bounds; all rows with
+    one value (or all nulls) would land in one task. A hash of the whole
+    row as the last sort key lets the bounds fall inside such a run. It
+    changes only the order among ties, which callers leave open.
+    """
+    return F.xxhash64(*[F.col(c) for c in df.columns])
+
+
 def sort_descending_nulls_last(df: DataFrame, column: str) -> DataFrame:
     """Global sort, largest first, missing values after every present one.
 
     Spark range-partitions the rows by sampled bounds, so the output is
-    totally ordered across its parts.
+    totally ordered across its parts; ties are spread by ``spread_ties``.
     """
-    return df.orderBy(F.col(column).desc_nulls_last())
+    return df.orderBy(F.col(column).desc_nulls_last(), spread_ties(df))
 
 
 def sort_ascending(df: DataFrame, column: str) -> DataFrame:
     """Global ascending sort; nulls come first, as Spark's default puts them."""
-    return df.orderBy(F.col(column).asc())
+    return df.orderBy(F.col(column).asc(), spread_ties(df))
 
 
 def sort_descending(df: DataFrame, column: str) -> DataFrame:
     """Global descending sort; nulls come last, as Spark's default puts them."""
-    return df.orderBy(F.col(column).desc())
+    return df.orderBy(F.col(column).desc(), spread_ties(df))
 
 
 def limit_rows(df: DataFrame, n: int) -> DataFrame:

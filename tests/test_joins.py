@@ -80,3 +80,27 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
         plain = sorted(map(tuple, facts.join(dims, ["k"], how).collect()), key=str)
         salted = sorted(map(tuple, salted_join(facts, dims, ["k"], how, min_share=0.2, buckets=8).collect()), key=str)
         assert salted == plain, how
+
+
+def test_outer_join_keeps_null_keys_apart(spark):
+    from tablekit.operators.joins import outer_join_nulls_apart
+
+    left = spark.createDataFrame([(1, 7), (2, None), (3, 8), (4, None)], "pid int, band int")
+    right = spark.createDataFrame([(7, "x"), (9, "y"), (None, "z")], "bid int, name string")
+    for how in ("left", "right", "full", "inner"):
+        plain = sorted(map(tuple, left.join(right, left["band"] == right["bid"], how).collect()), key=str)
+        apart = sorted(map(tuple, outer_join_nulls_apart(left, right, "band", "bid", how).collect()), key=str)
+        assert apart == plain, how
+
+
+def test_sort_with_heavy_ties_is_still_ordered(spark):
+    from tablekit.operators.ordering import sort_descending_nulls_last
+
+    df = spark.range(0, 2000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(None)).when(F.col("id") % 3 == 1, F.lit(7.0)).otherwise(F.col("id").cast("double")).alias("r"),
+        F.col("id"),
+    )
+    got = [r.r for r in sort_descending_nulls_last(df, "r").collect()]
+    present = [v for v in got if v is not None]
+    assert present == sorted(present, reverse=True)
+    assert got[len(present):] == [None] * (len(got) - len(present))
