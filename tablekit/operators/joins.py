@@ -77,6 +77,18 @@ def outer_join_nulls_apart(
     return out
 
 
+def anti_join_nulls_apart(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left rows with no match (NOT EXISTS), null-key rows passed through without a shuffle.
+
+    A null key never matches, so its rows always belong to the result;
+    sending them through the join would put all of them in one task.
+    """
+    lk = F.col(left_key)
+    matched_keys = right.select(F.col(right_key).alias("__rk")).where(F.col("__rk").isNotNull())
+    unmatched = left.where(lk.isNotNull()).join(matched_keys, lk == F.col("__rk"), "left_anti")
+    return unmatched.unionByName(left.where(lk.isNull()))
+
+
 def join_pairs(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner"
 ) -> DataFrame:

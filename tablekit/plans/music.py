@@ -11,8 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablekit import tables
-from tablekit.operators.joins import join_array_member, join_pairs, join_pairs_array_full, join_renamed
-from tablekit.operators.records import conform_schema, declared
+from tablekit.operators.joins import (
+    anti_join_nulls_apart,
+    join_array_member,
+    join_pairs,
+    join_pairs_array_full,
+    join_renamed,
+)
+from tablekit.operators.records import declared
 from tablekit.sources import files
 
 PLAYER_NAMES = {"id": "player_id", "name": "player_name"}
@@ -34,7 +40,7 @@ def players_in_known_band(players: DataFrame, bands: DataFrame) -> DataFrame:
 
 def players_without_known_band(players: DataFrame, bands: DataFrame) -> DataFrame:
     """Players whose band is null or names no band (NOT EXISTS semantics)."""
-    return players.join(bands, players["band"] == bands["id"], "left_anti")
+    return anti_join_nulls_apart(players, bands, "band", "id")
 
 
 def player_band_pairs(players: DataFrame, bands: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablekit import tables
-from tablekit.plans.stocks import STOCK_HEADER
 
 
 def quote_stream(spark: SparkSession, source_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -68,6 +67,3 @@ def ingest_available(spark: SparkSession, source_dir: str, target_dir: str, chec
 def ingested(spark: SparkSession, target_dir: str) -> DataFrame:
     """The ingested table: only committed batches (the sink's log decides what is visible)."""
     return spark.read.schema(tables.STOCKS_TYPED).parquet(target_dir)
-
-
-__all__ = ["STOCK_HEADER", "quote_stream", "start_quote_ingest", "ingest_available", "ingested"]

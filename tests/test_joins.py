@@ -104,3 +104,13 @@ def test_sort_with_heavy_ties_is_still_ordered(spark):
     present = [v for v in got if v is not None]
     assert present == sorted(present, reverse=True)
     assert got[len(present):] == [None] * (len(got) - len(present))
+
+
+def test_anti_join_passes_null_keys_through(spark):
+    from tablekit.operators.joins import anti_join_nulls_apart
+
+    left = spark.createDataFrame([(1, 7), (2, None), (3, 8), (4, None), (5, 9)], "pid int, band int")
+    right = spark.createDataFrame([(7, "x"), (9, "y"), (None, "z")], "id int, name string")
+    plain = sorted(map(tuple, left.join(right, left["band"] == right["id"], "left_anti").collect()), key=str)
+    apart = sorted(map(tuple, anti_join_nulls_apart(left, right, "band", "id").collect()), key=str)
+    assert apart == plain == sorted([(2, None), (3, 8), (4, None)], key=str)
