@@ -75,6 +75,24 @@ def weight_kg(cars: DataFrame) -> DataFrame:
     )
 
 
+# Short maker names and the maker they stand for.
+MAKER_ALIASES = {"bk": "brekka"}
+
+
+def maker_of(name_col: str = "Name"):
+    """The maker: first word of the name, surrounding white space removed, lower-cased, aliases resolved."""
+    first = F.lower(F.get(F.split(F.regexp_replace(F.col(name_col), r"^\s+|\s+$", ""), r"\s+"), 0))
+    resolved = first
+    for short, full in MAKER_ALIASES.items():
+        resolved = F.when(first == short, F.lit(full)).otherwise(resolved)
+    return resolved
+
+
+def cars_per_maker(cars: DataFrame) -> DataFrame:
+    """Car rows per maker (a derived grouping key), repeats counted."""
+    return cars.groupBy(maker_of().alias("make")).agg(F.count(F.lit(1)).alias("n_cars"))
+
+
 def american_names_sql(spark: SparkSession, cars: DataFrame) -> DataFrame:
     """Names of cars from the USA, by SQL over a view named ``cars``."""
     cars.createOrReplaceTempView("cars")
@@ -139,6 +157,10 @@ def american_names_sql_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return american_names_sql(spark, _cars(spark, sf_dir))
 
 
+def cars_per_maker_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return cars_per_maker(_cars(spark, sf_dir))
+
+
 def distinct_origins_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return distinct_origins(_cars(spark, sf_dir))
 
@@ -178,3 +200,9 @@ CARS_WEIGHT_KG_SQL = "SELECT Name, Weight_in_lbs, Weight_in_lbs / 2.2 AS Weight_
 AMERICAN_CAR_NAMES_SQL = "SELECT Name FROM cars WHERE Origin = 'USA'"
 
 CARS_DISTINCT_ORIGINS_SQL = "SELECT DISTINCT Origin FROM cars"
+
+CARS_PER_MAKE_SQL = """
+SELECT CASE WHEN m = 'bk' THEN 'brekka' ELSE m END AS make, count(*) AS n_cars
+FROM (SELECT lower(regexp_split_to_array(regexp_replace(Name, '^\\s+|\\s+$', '', 'g'), '\\s+')[1]) AS m FROM cars)
+GROUP BY 1
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablekit import tables
 from tablekit.functions import dates, text
-from tablekit.operators.aggregates import correlation, distinct_estimate
+from tablekit.operators.aggregates import correlation, distinct_estimate, mean_with_default
 from tablekit.operators.ordering import sort_descending_nulls_last, top_k_with_position
 from tablekit.sources import files
 
@@ -117,6 +117,16 @@ def total_profit(movies: DataFrame) -> DataFrame:
     return movies.agg(F.sum(F.col("US_Gross") + F.col("Worldwide_Gross")).cast("long").alias("Total_Profit"))
 
 
+def us_gross_mean_missing_zero(movies: DataFrame) -> DataFrame:
+    """Mean US gross of present values beside the mean over all rows with a missing value as zero."""
+    return movies.agg(
+        F.count(F.lit(1)).alias("n_movies"),
+        F.count("US_Gross").alias("n_with_gross"),
+        F.avg("US_Gross").cast("double").alias("mean_present"),
+        mean_with_default("US_Gross", 0).alias("mean_missing_zero"),
+    )
+
+
 def distinct_directors(movies: DataFrame) -> DataFrame:
     return movies.agg(F.count_distinct(F.col("Director")).cast("long").alias("n_directors"))
 
@@ -257,6 +267,7 @@ genre_summary_job = _job(genre_summary)
 genre_counts_job = _job(genre_counts)
 rating_correlation_job = _job(rating_correlation)
 releases_per_year_job = _job(releases_per_year)
+us_gross_mean_missing_zero_job = _job(us_gross_mean_missing_zero)
 
 
 def approx_distinct_job(spark: SparkSession, sf_dir: str, column: str = "Major_Genre", rsd: float = 0.05) -> DataFrame:
@@ -371,3 +382,7 @@ MOVIES_PER_RELEASE_YEAR_SQL = (
     "SELECT year(Actual_Release) AS release_year, count(*) AS n_movies FROM ("
     + MOVIE_RELEASE_DATES_SQL + ") GROUP BY 1"
 )
+MOVIES_US_GROSS_MISSING_ZERO_SQL = """
+SELECT count(*) AS n_movies, count(US_Gross) AS n_with_gross, avg(US_Gross) AS mean_present,
+       avg(coalesce(US_Gross, 0)) AS mean_missing_zero FROM movies
+"""
