@@ -10,12 +10,13 @@ doubling and multi-line records.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablekit.operators.records import conform_schema
+from tablekit.operators.records import SchemaMismatch, conform_schema
 
 JSON_CODECS = ("none", "bzip2", "gzip", "lz4", "snappy", "deflate")
 SAVE_MODES = ("overwrite", "append", "ignore", "errorifexists")
@@ -76,21 +77,22 @@ def read_json_records(
     schema: T.StructType,
     required: Iterable[str],
     date_format: str | None = None,
+    check_columns: bool = True,
 ) -> DataFrame:
     """JSON lines bound to a record type.
 
     Fails when a declared column occurs in no line, when a line does not
     parse or a value does not fit its declared type (failFast), and when
-    a required field is null. The key check is one extra scan that keeps
-    at most one row per declared name.
+    a required field is null. The column check is one extra scan of the
+    text that keeps at most one row per declared name; pass
+    ``check_columns=False`` to skip it when the producer is trusted.
     """
-    names = [f.name for f in schema.fields]
-    found = {r["key"] for r in json_keys_present(spark, path, names).collect()}
-    missing = [n for n in names if n not in found]
-    if missing:
-        from tablekit.operators.records import SchemaMismatch
-
-        raise SchemaMismatch(f"missing declared columns: {', '.join(missing)}")
+    if check_columns:
+        names = [f.name for f in schema.fields]
+        found = {r["key"] for r in json_keys_present(spark, path, names).collect()}
+        missing = [n for n in names if n not in found]
+        if missing:
+            raise SchemaMismatch(f"missing declared columns: {', '.join(missing)}")
     df = read_json(spark, path, schema, mode="failFast", date_format=date_format)
     return conform_schema(df, schema, required)
 
@@ -108,16 +110,20 @@ def count_under_read_modes(
     (a bare ``count()`` parses nothing and would keep malformed lines).
     A policy that raises gets ``rows`` null and ``failed`` true.
     """
-    results = []
-    for mode in modes:
+
+    def one(mode: str) -> tuple:
         df = read_json(spark, path, schema, mode=mode, date_format=date_format)
         try:
             # to_json over every column: a count of a never-null expression
             # would be folded to count(1) and prune the parse away.
             n = df.select(F.count(F.to_json(F.struct(*[F.col(c) for c in df.columns])))).first()[0]
-            results.append((mode, int(n), False))
+            return mode, int(n), False
         except Exception:
-            results.append((mode, None, True))
+            return mode, None, True
+
+    # The reads are independent; run them side by side.
+    with ThreadPoolExecutor(max_workers=len(modes) or 1) as pool:
+        results = list(pool.map(one, modes))
     return spark.createDataFrame(results, "mode string, rows bigint, failed boolean")
 
 
