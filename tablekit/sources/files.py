@@ -272,8 +272,14 @@ def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", codec: str = "snappy") -> None:
-    df.write.mode(mode).option("compression", codec).parquet(path)
+def write_parquet(
+    df: DataFrame, path: str, mode: str = "overwrite", codec: str = "snappy", max_records_per_file: int | None = None
+) -> None:
+    """Parquet with a named codec; ``max_records_per_file`` caps file size for very large parts."""
+    writer = df.write.mode(mode).option("compression", codec)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    writer.parquet(path)
 
 
 def data_file_count(spark: SparkSession, path: str) -> DataFrame:
