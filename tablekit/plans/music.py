@@ -127,3 +127,19 @@ GUITARIST_GUITAR_MATCHES_SQL = """
 SELECT p.id, p.name, p.guitars, p.band, g.id AS guitar_id, g.model, g.make, g.guitarType
 FROM guitar_players p JOIN guitars g ON list_contains(p.guitars, g.id)
 """
+_PLAYER_STRUCT = "{'id': p.id, 'name': p.name, 'guitars': p.guitars, 'band': p.band}"
+_BAND_STRUCT = "{'id': b.id, 'name': b.name, 'hometown': b.hometown, 'year': b.year}"
+_GUITAR_STRUCT = "{'id': g.id, 'model': g.model, 'make': g.make, 'guitarType': g.guitarType}"
+GUITARIST_BAND_PAIRS_SQL = f"""
+SELECT {_PLAYER_STRUCT} AS _1, {_BAND_STRUCT} AS _2
+FROM guitar_players p JOIN bands b ON p.band = b.id
+"""
+GUITARIST_GUITAR_FULL_PAIRS_SQL = f"""
+WITH m AS (SELECT p.id AS pid, g.id AS gid FROM guitar_players p JOIN guitars g ON list_contains(p.guitars, g.id))
+SELECT {_PLAYER_STRUCT} AS _1, {_GUITAR_STRUCT} AS _2
+FROM guitar_players p JOIN guitars g ON list_contains(p.guitars, g.id)
+UNION ALL
+SELECT {_PLAYER_STRUCT}, NULL FROM guitar_players p WHERE p.id NOT IN (SELECT pid FROM m)
+UNION ALL
+SELECT NULL, {_GUITAR_STRUCT} FROM guitars g WHERE g.id NOT IN (SELECT gid FROM m)
+"""

@@ -195,3 +195,15 @@ SELECT symbol, count(*) AS n_quotes, count(price) AS n_priced,
        min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price
 FROM stocks GROUP BY symbol
 """
+STOCKS_SYMBOL_HISTORIES_SQL = f"""
+SELECT symbol, count(*) AS n_quotes,
+       list({{'date': d, 'price': price}} ORDER BY d ASC NULLS FIRST, price ASC NULLS FIRST) AS quotes
+FROM (SELECT symbol, {_DUCK_STOCK_DATE} AS d, price FROM stocks)
+GROUP BY symbol
+"""
+SAVE_MODE_SEMANTICS_SQL = """
+SELECT 'overwrite' AS mode, false AS failed, count(*) AS rows FROM stocks
+UNION ALL SELECT 'append', false, 2 * count(*) FROM stocks
+UNION ALL SELECT 'ignore', false, count(*) FROM stocks
+UNION ALL SELECT 'errorifexists', true, count(*) FROM stocks
+"""

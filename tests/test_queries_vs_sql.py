@@ -80,6 +80,11 @@ CASES = [
     (music.with_band_job, music.GUITARISTS_WITH_BAND_SQL),
     (music.without_band_job, music.GUITARISTS_WITHOUT_BAND_SQL),
     (music.guitar_matches_job, music.GUITARIST_GUITAR_MATCHES_SQL),
+    (music.band_pairs_job, music.GUITARIST_BAND_PAIRS_SQL),
+    (music.guitar_full_pairs_job, music.GUITARIST_GUITAR_FULL_PAIRS_SQL),
+    (stocks.symbol_histories_job, stocks.STOCKS_SYMBOL_HISTORIES_SQL),
+    (stocks.save_mode_semantics_job, stocks.SAVE_MODE_SEMANTICS_SQL),
+    (exports.catalog_listing_job, exports.CATALOG_LISTING_SQL),
 ]
 
 
