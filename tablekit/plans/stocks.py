@@ -82,17 +82,21 @@ def symbol_price_summary(stocks: DataFrame) -> DataFrame:
     )
 
 
-def repartition_rewrite(spark: SparkSession, stocks: DataFrame, n: int, path: str | None = None) -> DataFrame:
+def repartition_rewrite(
+    spark: SparkSession, stocks: DataFrame, n: int, path: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Redistribute the rows evenly into n parts, write them as Parquet, read the folder back."""
     out = path or fresh_folder(spark, "stocks-repartitioned")
-    files.write_parquet(stocks.repartition(n), out)
+    files.write_parquet(stocks.repartition(n), out, mode=mode)
     return spark.read.parquet(out)
 
 
-def coalesce_rewrite(spark: SparkSession, stocks: DataFrame, n: int, path: str | None = None) -> DataFrame:
+def coalesce_rewrite(
+    spark: SparkSession, stocks: DataFrame, n: int, path: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Merge existing parts into at most n without a shuffle, write Parquet, read it back."""
     out = path or fresh_folder(spark, "stocks-coalesced")
-    files.write_parquet(stocks.coalesce(n), out)
+    files.write_parquet(stocks.coalesce(n), out, mode=mode)
     return spark.read.parquet(out)
 
 

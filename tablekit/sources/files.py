@@ -1,7 +1,8 @@
 """File sources and sinks: JSON lines, delimited text, plain text and Parquet.
 
 Readers take a declared schema whenever the types matter, so there is no
-inference pass over the data. Writers always name a save mode and a codec.
+inference pass over the data. Writers always name a save mode and a codec;
+they refuse an existing target unless the caller asks for another mode.
 Delimited text is written and read with options that make the round trip
 lossless: an explicit null token, no whitespace trimming, RFC-style quote
 doubling and multi-line records.
@@ -56,7 +57,7 @@ def read_json(
     return reader.json(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite", codec: str = "none") -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists", codec: str = "none") -> None:
     """JSON lines; null fields are left out of each object."""
     if codec not in JSON_CODECS:
         raise ValueError(f"unknown codec {codec!r}")
@@ -135,7 +136,7 @@ def write_delimited(
     path: str,
     sep: str = "\t",
     header: bool = True,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Delimited text that reads back unchanged with ``read_delimited``.
 
@@ -211,7 +212,7 @@ def read_csv(
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", mode: str = "errorifexists") -> None:
     """Comma-separated text where null and empty values are both empty fields."""
     df.write.mode(mode).option("header", header).option("sep", sep).option("nullValue", "").option(
         "emptyValue", ""
@@ -273,7 +274,7 @@ def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def write_parquet(
-    df: DataFrame, path: str, mode: str = "overwrite", codec: str = "snappy", max_records_per_file: int | None = None
+    df: DataFrame, path: str, mode: str = "errorifexists", codec: str = "snappy", max_records_per_file: int | None = None
 ) -> None:
     """Parquet with a named codec; ``max_records_per_file`` caps file size for very large parts."""
     writer = df.write.mode(mode).option("compression", codec)

@@ -172,3 +172,17 @@ def test_parquet_folders_read_as_one_table(spark, tmp_path):
 
 def test_stock_schema_constants():
     assert [f.name for f in tables.STOCKS_TYPED.fields] == ["symbol", "date", "price"]
+
+
+def test_exports_replace_only_when_asked(spark, tmp_path):
+    df = spark.createDataFrame([("a", 1), (None, 2)], "Title string, US_Gross bigint")
+    out = str(tmp_path / "export")
+    first = exports.export_parquet(spark, df, out)
+    assert same_rows(df, first).first()["same"]
+    with pytest.raises(Exception):
+        exports.export_parquet(spark, df, out)
+    again = exports.export_parquet(spark, df, out, mode="overwrite")
+    assert same_rows(df, again).first()["same"]
+    tsv = str(tmp_path / "tsv")
+    exports.export_tsv(spark, df, tsv)
+    assert same_rows(df, exports.export_tsv(spark, df, tsv, mode="overwrite")).first()["same"]
