@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit import tables
@@ -166,10 +166,38 @@ def never_managers(employees: DataFrame, dept_manager: DataFrame) -> DataFrame:
     return employees.join(dept_manager.select("emp_no"), "emp_no", "left_anti")
 
 
-def latest_rows(history: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """The first row per key under ``order`` (which must break ties as wanted)."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return history.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def latest_title_key() -> Column:
+    """Sort key whose smallest value is the latest title row.
+
+    Greatest to_date first (a null to_date ranks below every date), then
+    greatest from_date (null lowest), then smallest title (null last).
+    Dates become negated day numbers with a flag in front for nulls, so
+    a plain ascending comparison of the struct gives that order.
+    """
+    epoch = F.lit(dt.date(1970, 1, 1))
+
+    def newest_first(c: Column) -> list[Column]:
+        return [c.isNull().cast("int"), F.coalesce(-F.datediff(c, epoch), F.lit(0))]
+
+    return F.struct(
+        *newest_first(F.col("to_date")),
+        *newest_first(F.col("from_date")),
+        F.col("title").isNull().cast("int"),
+        F.col("title"),
+    )
+
+
+def latest_title_rows(titles: DataFrame) -> DataFrame:
+    """Per employee, the title and to_date of the latest title row.
+
+    An arg-min aggregate, so it combines map-side: an employee holding a
+    large share of the title rows is reduced in every task before the
+    shuffle instead of being sorted in one.
+    """
+    best = titles.groupBy("emp_no").agg(
+        F.min_by(F.struct("title", "to_date"), latest_title_key()).alias("latest")
+    )
+    return best.select("emp_no", F.col("latest.title").alias("title"), F.col("latest.to_date").alias("to_date"))
 
 
 def top_paid_with_latest_title(
@@ -177,10 +205,9 @@ def top_paid_with_latest_title(
 ) -> DataFrame:
     """The k best-paid employees that have titles, each with their latest title row.
 
-    The latest title row has the greatest to_date (null lowest), then the
-    greatest from_date, then the smallest title (null last). Titles are
-    narrowed to the k winners before the per-employee ranking, and the
-    winner list broadcast is bounded by k.
+    Titles are narrowed to the k winners with a broadcast of at most k
+    keys (no shuffle of the titles), then reduced per employee by an
+    arg-min aggregate.
     """
     best = salaries.groupBy("emp_no").agg(F.max("salary").alias("max_salary"))
     titled = titles.select("emp_no")
@@ -193,15 +220,7 @@ def top_paid_with_latest_title(
         candidates, [F.col("max_salary").desc_nulls_last(), F.col("emp_no").asc()], k
     )
     winner_titles = titles.join(F.broadcast(winners.select("emp_no")), "emp_no", "left_semi")
-    latest = latest_rows(
-        winner_titles,
-        "emp_no",
-        [
-            F.col("to_date").desc_nulls_last(),
-            F.col("from_date").desc_nulls_last(),
-            F.col("title").asc_nulls_last(),
-        ],
-    )
+    latest = latest_title_rows(winner_titles)
     return latest.join(F.broadcast(winners), "emp_no").select(
         "emp_no", "title", "to_date", "max_salary"
     )

@@ -152,3 +152,28 @@ def test_stream_ingest_resumes_without_loss_or_duplicates(spark, tmp_path):
         "symbol string, date date, price double",
     )
     assert same_rows(want, got).first()["same"]
+
+
+def test_latest_title_matches_sorting_rule(spark):
+    from tablekit.plans.hr import latest_title_rows
+
+    # Made-up title histories with null dates, null titles and exact repeats.
+    rows = [
+        (1, "B", D(2000, 1, 1), D(2001, 1, 1)), (1, "A", D(2000, 1, 1), D(2001, 1, 1)),
+        (1, "Z", D(1999, 1, 1), None),
+        (2, None, D(2000, 1, 1), None), (2, "X", D(1999, 1, 1), None),
+        (3, None, D(2000, 1, 1), D(2000, 6, 1)), (3, None, D(2000, 1, 1), D(2000, 6, 1)),
+        (4, "Q", None, D(2001, 1, 1)), (4, "P", D(1990, 1, 1), D(2001, 1, 1)),
+    ]
+    df = spark.createDataFrame(rows, "emp_no bigint, title string, from_date date, to_date date")
+    got = {r.emp_no: (r.title, r.to_date) for r in latest_title_rows(df).collect()}
+
+    def key(r):
+        _, title, frm, to = r
+        return (to is None, -(to.toordinal() if to else 0), frm is None, -(frm.toordinal() if frm else 0), title is None, title or "")
+
+    want = {}
+    for emp in {r[0] for r in rows}:
+        best = min((r for r in rows if r[0] == emp), key=key)
+        want[emp] = (best[1], best[3])
+    assert got == want
