@@ -54,3 +54,15 @@ def test_boolean_flag_and_negation_leave_nulls_out(spark):
     flagged = df.select("id", (F.col("v") > 5).alias("big"))
     assert [r.id for r in flagged.where("big").collect()] == [1]
     assert [r.id for r in flagged.where(~F.col("big")).collect()] == [3]
+
+
+def test_command_line_runner_writes_a_job_result(spark, data_dir, tmp_path):
+    import os
+
+    from tablekit.__main__ import main
+
+    out = str(tmp_path / "best")
+    main(["tablekit.plans.hr:cohort_best_department_job", os.path.join(data_dir, "sf0.001"), "--out", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["dept_name", "avg_salary"]
+    assert written.count() == 1
