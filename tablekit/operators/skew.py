@@ -49,6 +49,7 @@ def salted_join(
     how: str = "inner",
     min_share: float = 0.01,
     buckets: int = 32,
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join on shared key names that splits heavy keys of ``big``.
 
@@ -56,13 +57,16 @@ def salted_join(
     hash of the whole row (stable when a task is retried); ``other``'s rows
     of those keys are repeated once per salt. Every pair still meets exactly
     once, so the result equals ``big.join(other, on, how)``. Only join types
-    that keep or test ``big``'s rows are allowed.
+    that keep or test ``big``'s rows are allowed. ``heavy`` may supply the
+    key values to split (a small DataFrame of the key columns, for example
+    kept from an earlier run) and skips the detection pass.
     """
     how = how.lower()
     if how not in {"inner", "left", "left_outer", "leftouter", "left_semi", "semi", "left_anti", "anti"}:
         raise ValueError(f"salted_join keeps the big side; unsupported join type {how!r}")
     on = list(on)
-    hot = F.broadcast(heavy_keys(big, on, min_share).withColumn(_HOT, F.lit(True)))
+    keys = heavy.select(*on).distinct() if heavy is not None else heavy_keys(big, on, min_share)
+    hot = F.broadcast(keys.withColumn(_HOT, F.lit(True)))
     big_cols = big.columns
     salted_big = (
         big.join(hot, on, "left")
