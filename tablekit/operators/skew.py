@@ -5,18 +5,19 @@ third of a fact table makes one task do a third of the work. The join
 below finds such heavy keys exactly, spreads their rows over several
 buckets with a deterministic salt, and copies only the other side's rows
 of those keys into every bucket. Light keys join as usual. The heavy-key
-list is at most ``1 / min_share`` rows, so broadcasting it is bounded.
+list is at most ``1 / min_share`` values, so holding it on the driver and
+in the plan is bounded.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_HOT = "__tablekit_hot"
 _SALT = "__tablekit_salt"
 
 
@@ -42,6 +43,17 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01) -> D
     )
 
 
+def _is_heavy(on: Sequence[str], values: list[tuple]) -> Column:
+    """True for rows whose key equals one of the (few) heavy key values."""
+    if len(on) == 1:
+        return F.col(on[0]).isin([v[0] for v in values])
+    return reduce(
+        lambda a, b: a | b,
+        [reduce(lambda x, y: x & y, [F.col(c) == F.lit(v) for c, v in zip(on, vals)]) for vals in values],
+        F.lit(False),
+    )
+
+
 def salted_join(
     big: DataFrame,
     other: DataFrame,
@@ -50,6 +62,7 @@ def salted_join(
     min_share: float = 0.01,
     buckets: int = 32,
     heavy: DataFrame | None = None,
+    max_heavy: int = 10_000,
 ) -> DataFrame:
     """Equi-join on shared key names that splits heavy keys of ``big``.
 
@@ -57,37 +70,34 @@ def salted_join(
     hash of the whole row (stable when a task is retried); ``other``'s rows
     of those keys are repeated once per salt. Every pair still meets exactly
     once, so the result equals ``big.join(other, on, how)``. Only join types
-    that keep or test ``big``'s rows are allowed. ``heavy`` may supply the
-    key values to split (a small DataFrame of the key columns, for example
-    kept from an earlier run) and skips the detection pass.
+    that keep or test ``big``'s rows are allowed.
+
+    The heavy keys are found exactly (``heavy_keys``) unless ``heavy``
+    supplies them, for example kept from an earlier run. Their list is at
+    most ``1 / min_share`` values (``max_heavy`` for a supplied one), so it
+    is brought to the driver and becomes an ``isin`` test inside generated
+    code; with no heavy key the join is a plain equi-join.
     """
     how = how.lower()
     if how not in {"inner", "left", "left_outer", "leftouter", "left_semi", "semi", "left_anti", "anti"}:
         raise ValueError(f"salted_join keeps the big side; unsupported join type {how!r}")
     on = list(on)
-    keys = heavy.select(*on).distinct() if heavy is not None else heavy_keys(big, on, min_share)
-    hot = F.broadcast(keys.withColumn(_HOT, F.lit(True)))
-    big_cols = big.columns
-    salted_big = (
-        big.join(hot, on, "left")
-        .withColumn(
-            _SALT,
-            F.when(F.col(_HOT), F.pmod(F.xxhash64(*[F.col(c) for c in big_cols]), F.lit(buckets)))
-            .otherwise(F.lit(0))
-            .cast("int"),
-        )
-        .drop(_HOT)
+    if heavy is not None:
+        keys, bound = heavy.select(*on).distinct(), max_heavy
+    else:
+        keys, bound = heavy_keys(big, on, min_share), math.floor(1 / min_share)
+    values = [tuple(r) for r in keys.limit(bound + 1).collect()]
+    if len(values) > bound:
+        raise ValueError(f"more than {bound} heavy keys; raise min_share or pass fewer keys")
+    if not values:
+        return big.join(other, on, how)
+    hot = _is_heavy(on, values)
+    salted_big = big.withColumn(
+        _SALT,
+        F.when(hot, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))).otherwise(F.lit(0)).cast("int"),
     )
-    spread_other = (
-        other.join(hot, on, "left")
-        .withColumn(
-            _SALT,
-            F.explode(
-                F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
-                    F.array(F.lit(0))
-                )
-            ),
-        )
-        .drop(_HOT)
+    spread_other = other.withColumn(
+        _SALT,
+        F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
     )
     return salted_big.join(spread_other, on + [_SALT], how).drop(_SALT)
