@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablekit.functions.text import java_regex_literal
 from tablekit.operators.records import SchemaMismatch, conform_schema
 
 JSON_CODECS = ("none", "bzip2", "gzip", "lz4", "snappy", "deflate")
@@ -253,7 +254,7 @@ def text_to_records(
     value = F.col("value")
     if header_line is not None:
         lines = lines.where(value != header_line)
-    parts = F.split(value, _regex_quote(sep), -1)
+    parts = F.split(value, java_regex_literal(sep), -1)
     cols = [
         _typed_field(F.get(parts, i), f.dataType, date_format).alias(f.name)
         for i, f in enumerate(schema.fields)
@@ -261,10 +262,6 @@ def text_to_records(
     return lines.select(*cols)
 
 
-def _regex_quote(text: str) -> str:
-    return "".join(ch if ch.isalnum() else "\\" + ch for ch in text)
-
-
 # ------------------------------------------------------------- Parquet
 
 
