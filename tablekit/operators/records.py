@@ -1,4 +1,4 @@
-"""Binding a DataFrame to a record type, with clear errors on contract breaks.
+"""Binding a DataFrame to a record type, with clear errors when the data does not fit it.
 
 ``conform_schema`` is what a typed Dataset's ``.as[T]`` does in Scala:
 columns are matched by name, reordered and cast to the declared types; a
