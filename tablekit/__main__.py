@@ -23,6 +23,7 @@ def _resolve(target: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the named job, then show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m tablekit", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module:function taking (spark, tables_dir)")
     parser.add_argument("tables_dir", help="folder holding one <table>.parquet per table")

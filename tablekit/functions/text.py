@@ -33,10 +33,12 @@ def title_case(text: str | Column) -> Column:
 
 
 def upper(text: str | Column) -> Column:
+    """Upper case by Unicode rules (accents kept)."""
     return F.upper(_col(text))
 
 
 def lower(text: str | Column) -> Column:
+    """Lower case by Unicode rules."""
     return F.lower(_col(text))
 
 

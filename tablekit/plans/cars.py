@@ -47,10 +47,12 @@ def maker_rename(cars: DataFrame, pattern: str = DEFAULT_MAKER_PATTERN, replacem
 
 
 def title_cased_names(cars: DataFrame) -> DataFrame:
+    """Each car name beside its title-cased form."""
     return cars.select("Name", text.title_case("Name").alias("Name_title"))
 
 
 def origin_counts(cars: DataFrame) -> DataFrame:
+    """Car rows per origin; a missing origin is its own group."""
     return cars.groupBy("Origin").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -68,6 +70,7 @@ def summary_stats(cars: DataFrame, powerful_hp: int = POWERFUL_HP) -> DataFrame:
 
 
 def weight_kg(cars: DataFrame) -> DataFrame:
+    """Each car's weight in pounds and in kilograms (pounds / 2.2, fractional)."""
     return cars.select(
         "Name",
         "Weight_in_lbs",
@@ -100,6 +103,7 @@ def american_names_sql(spark: SparkSession, cars: DataFrame) -> DataFrame:
 
 
 def distinct_origins(cars: DataFrame) -> DataFrame:
+    """The distinct origins among cars; a missing origin appears once."""
     return cars.select("Origin").distinct()
 
 
@@ -126,42 +130,52 @@ def _cars(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def maker_filter_contains_job(spark: SparkSession, sf_dir: str, makers: Sequence[str] = DEFAULT_MAKERS) -> DataFrame:
+    """Cars whose name mentions one of the makers (substring form)."""
     return with_any_maker(_cars(spark, sf_dir), makers)
 
 
 def maker_filter_regex_job(spark: SparkSession, sf_dir: str, makers: Sequence[str] = DEFAULT_MAKERS) -> DataFrame:
+    """Cars whose name mentions one of the makers (one quoted alternation)."""
     return with_any_maker_regex(_cars(spark, sf_dir), makers)
 
 
 def regex_rename_job(spark: SparkSession, sf_dir: str, pattern: str = DEFAULT_MAKER_PATTERN, replacement: str = DEFAULT_REPLACEMENT) -> DataFrame:
+    """Cars matching the maker pattern, with the first match and the rewritten name."""
     return maker_rename(_cars(spark, sf_dir), pattern, replacement)
 
 
 def title_case_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Car names with each space-separated word capitalised."""
     return title_cased_names(_cars(spark, sf_dir))
 
 
 def origin_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Car rows per origin."""
     return origin_counts(_cars(spark, sf_dir))
 
 
 def summary_stats_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Car count, powerful-car count and horsepower mean and extremes."""
     return summary_stats(_cars(spark, sf_dir))
 
 
 def weight_kg_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Car weights converted to kilograms."""
     return weight_kg(_cars(spark, sf_dir))
 
 
 def american_names_sql_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Names of American cars, by SQL over a view of the cars table."""
     return american_names_sql(spark, _cars(spark, sf_dir))
 
 
 def cars_per_maker_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Car rows per maker, short maker names resolved."""
     return cars_per_maker(_cars(spark, sf_dir))
 
 
 def distinct_origins_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The distinct car origins."""
     return distinct_origins(_cars(spark, sf_dir))
 
 

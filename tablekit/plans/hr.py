@@ -40,6 +40,7 @@ def hire_cohort(employees: DataFrame, lo=COHORT_START, hi=COHORT_END, inclusive=
 
 
 def cohort_count(employees: DataFrame, lo=COHORT_START, hi=COHORT_END, inclusive=True) -> DataFrame:
+    """Number of employees hired in the range (one row, ``n_hired``)."""
     return hire_cohort(employees, lo, hi, inclusive).agg(F.count(F.lit(1)).alias("n_hired"))
 
 
@@ -163,6 +164,7 @@ def max_salary_per_employee(employees: DataFrame, salaries: DataFrame) -> DataFr
 
 
 def never_managers(employees: DataFrame, dept_manager: DataFrame) -> DataFrame:
+    """Employees whose number appears in no manager row (anti join)."""
     return employees.join(dept_manager.select("emp_no"), "emp_no", "left_anti")
 
 
@@ -227,6 +229,7 @@ def top_paid_with_latest_title(
 
 
 def membership_with_names(employees: DataFrame, dept_emp: DataFrame, departments: DataFrame) -> DataFrame:
+    """Each membership row with the employee's name and hire date and the department name."""
     return (
         dept_emp.join(employees, "emp_no")
         .join(departments, "dept_no")
@@ -254,10 +257,12 @@ def _t(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def hires_cohort_count_job(spark: SparkSession, sf_dir: str, lo=COHORT_START, hi=COHORT_END, inclusive=True) -> DataFrame:
+    """Employees hired in the cohort range, counted."""
     return cohort_count(_t(spark, sf_dir, "employees"), lo, hi, inclusive)
 
 
 def cohort_department_avg_salary_job(spark: SparkSession, sf_dir: str, lo=COHORT_START, hi=COHORT_END, inclusive=True) -> DataFrame:
+    """Mean salary per department for the hire cohort."""
     return cohort_department_pay(
         _t(spark, sf_dir, "employees"),
         _t(spark, sf_dir, "dept_emp"),
@@ -268,14 +273,17 @@ def cohort_department_avg_salary_job(spark: SparkSession, sf_dir: str, lo=COHORT
 
 
 def cohort_best_department_job(spark: SparkSession, sf_dir: str, lo=COHORT_START, hi=COHORT_END, inclusive=True) -> DataFrame:
+    """The best-paying department for the hire cohort."""
     return best_department(cohort_department_avg_salary_job(spark, sf_dir, lo, hi, inclusive))
 
 
 def hires_cohort_count_sql_job(spark: SparkSession, sf_dir: str, lo=COHORT_START, hi=COHORT_END, inclusive=True) -> DataFrame:
+    """The cohort count in SQL."""
     return cohort_count_sql(spark, _t(spark, sf_dir, "employees"), lo, hi, inclusive)
 
 
 def cohort_department_avg_salary_sql_job(spark: SparkSession, sf_dir: str, lo=COHORT_START, hi=COHORT_END) -> DataFrame:
+    """The cohort pay report in SQL."""
     return cohort_department_pay_sql(
         spark,
         _t(spark, sf_dir, "employees"),
@@ -287,34 +295,41 @@ def cohort_department_avg_salary_sql_job(spark: SparkSession, sf_dir: str, lo=CO
 
 
 def hires_per_year_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Employees hired per calendar year."""
     return hires_per_year(_t(spark, sf_dir, "employees"))
 
 
 def current_headcount_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Current distinct members per department."""
     return current_headcount(_t(spark, sf_dir, "dept_emp"), _t(spark, sf_dir, "departments"))
 
 
 def employee_max_salary_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each employee with salary rows and their highest salary."""
     return max_salary_per_employee(_t(spark, sf_dir, "employees"), _t(spark, sf_dir, "salaries"))
 
 
 def employees_never_managers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Employees who were never department managers."""
     return never_managers(_t(spark, sf_dir, "employees"), _t(spark, sf_dir, "dept_manager"))
 
 
 def top_paid_latest_title_job(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """The k best-paid employees with their latest title."""
     return top_paid_with_latest_title(
         _t(spark, sf_dir, "employees"), _t(spark, sf_dir, "salaries"), _t(spark, sf_dir, "titles"), k
     )
 
 
 def employee_department_names_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Membership rows with employee and department names."""
     return membership_with_names(
         _t(spark, sf_dir, "employees"), _t(spark, sf_dir, "dept_emp"), _t(spark, sf_dir, "departments")
     )
 
 
 def employee_salary_rows_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Salary rows joined to their employees."""
     return salary_rows_with_employee(_t(spark, sf_dir, "employees"), _t(spark, sf_dir, "salaries"))
 
 

@@ -29,6 +29,7 @@ AS_OF = "2025-01-01"
 
 
 def total_gross_column(movies: DataFrame) -> DataFrame:
+    """Movies with Total_profit = US gross + worldwide gross (null if either is missing)."""
     return movies.select(
         "Title", "US_Gross", "Worldwide_Gross", "US_DVD_Sales",
         (F.col("US_Gross") + F.col("Worldwide_Gross")).alias("Total_profit"),
@@ -43,6 +44,7 @@ def combined_rating(movies: DataFrame) -> DataFrame:
 
 
 def rating_coalesce(movies: DataFrame) -> DataFrame:
+    """One rating per movie: Rotten Tomatoes if present, else ten times IMDB."""
     rt = F.col("Rotten_Tomatoes_Rating").cast("double")
     return movies.select(
         "Title", "Rotten_Tomatoes_Rating", "IMDB_Rating",
@@ -51,6 +53,7 @@ def rating_coalesce(movies: DataFrame) -> DataFrame:
 
 
 def sorted_by_rating(movies: DataFrame) -> DataFrame:
+    """Titles and IMDB ratings, best first, unrated last, totally ordered."""
     return sort_descending_nulls_last(movies.select("Title", "IMDB_Rating"), "IMDB_Rating")
 
 
@@ -65,6 +68,7 @@ def fill_defaults(
     rotten_tomatoes: int = DEFAULT_ROTTEN_TOMATOES,
     imdb: float = DEFAULT_IMDB,
 ) -> DataFrame:
+    """Director, Rotten Tomatoes and IMDB ratings with per-column defaults for missing values."""
     filled = movies.na.fill(
         {"Director": director, "Rotten_Tomatoes_Rating": rotten_tomatoes, "IMDB_Rating": imdb}
     )
@@ -94,19 +98,23 @@ def cleaned_ratings(movies: DataFrame) -> DataFrame:
 
 
 def genre_average_filled(movies: DataFrame) -> DataFrame:
+    """Mean rating per genre after filling missing ratings and genres."""
     return cleaned_ratings(movies).groupBy("genre").agg(F.avg("rating").cast("double").alias("rating"))
 
 
 def distinct_genres_filled(movies: DataFrame) -> DataFrame:
+    """Distinct genres after filling missing genres."""
     return cleaned_ratings(movies).select("genre").distinct()
 
 
 def dramas_above(movies: DataFrame, genre: str = "Drama", threshold: float = 6.0) -> DataFrame:
+    """Movies of a genre rated above a threshold, after filling missing values."""
     cleaned = cleaned_ratings(movies)
     return cleaned.where((F.col("genre") == genre) & (F.col("rating") > threshold))
 
 
 def good_comedies(movies: DataFrame, threshold: float = 6.0) -> DataFrame:
+    """Comedies with an IMDB rating above a threshold (missing values fail the test)."""
     return movies.where((F.col("Major_Genre") == "Comedy") & (F.col("IMDB_Rating") > threshold)).select(
         "Title", "IMDB_Rating"
     )
@@ -128,10 +136,12 @@ def us_gross_mean_missing_zero(movies: DataFrame) -> DataFrame:
 
 
 def distinct_directors(movies: DataFrame) -> DataFrame:
+    """Number of distinct directors (exact)."""
     return movies.agg(F.count_distinct(F.col("Director")).cast("long").alias("n_directors"))
 
 
 def us_gross_mean_stddev(movies: DataFrame) -> DataFrame:
+    """Mean and sample standard deviation of US gross."""
     return movies.agg(
         F.avg("US_Gross").cast("double").alias("mean_us_gross"),
         F.stddev_samp("US_Gross").cast("double").alias("stddev_us_gross"),
@@ -139,6 +149,7 @@ def us_gross_mean_stddev(movies: DataFrame) -> DataFrame:
 
 
 def director_rating_gross(movies: DataFrame) -> DataFrame:
+    """Mean rating and US gross per director, best-rated first."""
     return (
         movies.groupBy("Director")
         .agg(
@@ -163,6 +174,7 @@ def null_functions(movies: DataFrame) -> DataFrame:
 
 
 def title_words(movies: DataFrame, word: str = "Love,") -> DataFrame:
+    """Title words (split at single spaces), the first word, the count and whether a word is present."""
     words = text.split_words("Title", " ")
     return (
         movies.select("Title", words.alias("Title_Words"))
@@ -173,16 +185,19 @@ def title_words(movies: DataFrame, word: str = "Love,") -> DataFrame:
 
 
 def profit_struct(movies: DataFrame) -> DataFrame:
+    """The two gross figures nested in one struct, and a field read back out."""
     return movies.select(
         "Title", F.struct("US_Gross", "Worldwide_Gross").alias("Profit")
     ).withColumn("US_Profit", F.col("Profit").getField("US_Gross"))
 
 
 def titles_upper(movies: DataFrame) -> DataFrame:
+    """Titles in upper case."""
     return movies.select(text.upper("Title").alias("Title_upper"))
 
 
 def top_worldwide_gross(movies: DataFrame, k: int = 10) -> DataFrame:
+    """The k rows with the highest worldwide gross, numbered, ties by title."""
     ranked = top_k_with_position(
         movies.where(F.col("Worldwide_Gross").isNotNull()).select("Title", "Worldwide_Gross"),
         [F.col("Worldwide_Gross").desc(), F.col("Title").asc()],
@@ -198,10 +213,12 @@ def releases_per_year(movies: DataFrame) -> DataFrame:
 
 
 def missing_rotten_rating(movies: DataFrame) -> DataFrame:
+    """Movies without a Rotten Tomatoes rating."""
     return movies.where(F.col("Rotten_Tomatoes_Rating").isNull()).select("Title", "IMDB_Rating", "Major_Genre")
 
 
 def genre_summary(movies: DataFrame) -> DataFrame:
+    """Movies and mean rating per genre, ordered by the mean."""
     return (
         movies.groupBy("Major_Genre")
         .agg(F.count(F.lit(1)).alias("All_movies"), F.avg("IMDB_Rating").cast("double").alias("Avg_Rating"))
@@ -210,10 +227,12 @@ def genre_summary(movies: DataFrame) -> DataFrame:
 
 
 def genre_counts(movies: DataFrame) -> DataFrame:
+    """Movie rows per genre; a missing genre is its own group."""
     return movies.groupBy("Major_Genre").agg(F.count(F.lit(1)).alias("count"))
 
 
 def rating_correlation(movies: DataFrame) -> DataFrame:
+    """Pearson correlation of the two ratings, missing as zero and skipped."""
     return movies.agg(
         correlation("Rotten_Tomatoes_Rating", "IMDB_Rating", nulls="zero").alias("corr_nulls_zero"),
         correlation("Rotten_Tomatoes_Rating", "IMDB_Rating", nulls="skip").alias("corr_skip_nulls"),
@@ -271,6 +290,7 @@ us_gross_mean_missing_zero_job = _job(us_gross_mean_missing_zero)
 
 
 def approx_distinct_job(spark: SparkSession, sf_dir: str, column: str = "Major_Genre", rsd: float = 0.05) -> DataFrame:
+    """Estimated and exact distinct values of one movies column."""
     return distinct_estimate(_movies(spark, sf_dir), column, rsd)
 
 

@@ -35,6 +35,7 @@ def players_with_bands(players: DataFrame, bands: DataFrame, how: str) -> DataFr
 
 
 def players_in_known_band(players: DataFrame, bands: DataFrame) -> DataFrame:
+    """Players whose band exists (semi join)."""
     return players.join(bands, players["band"] == bands["id"], "left_semi")
 
 
@@ -44,6 +45,7 @@ def players_without_known_band(players: DataFrame, bands: DataFrame) -> DataFram
 
 
 def player_band_pairs(players: DataFrame, bands: DataFrame) -> DataFrame:
+    """Whole player and band records paired where the player's band matches."""
     return join_pairs(players, bands, "band", "id", "inner")
 
 
@@ -54,6 +56,7 @@ def player_guitar_matches(players: DataFrame, guitars: DataFrame) -> DataFrame:
 
 
 def player_guitar_full_pairs(players: DataFrame, guitars: DataFrame) -> DataFrame:
+    """Full outer pairing of player and guitar records by array membership."""
     return join_pairs_array_full(players, guitars, "id", "guitars", "id")
 
 
@@ -71,38 +74,47 @@ def _pb(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def band_inner_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Players joined to their bands."""
     return players_with_bands(*_pb(spark, sf_dir), "inner")
 
 
 def band_left_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Players with their band, players without a known band kept."""
     return players_with_bands(*_pb(spark, sf_dir), "left")
 
 
 def band_right_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bands with their players, bands without players kept."""
     return players_with_bands(*_pb(spark, sf_dir), "right")
 
 
 def band_full_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Players and bands matched where possible, both unmatched sides kept."""
     return players_with_bands(*_pb(spark, sf_dir), "full")
 
 
 def with_band_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Players whose band exists."""
     return players_in_known_band(*_pb(spark, sf_dir))
 
 
 def without_band_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Players whose band is missing or unknown."""
     return players_without_known_band(*_pb(spark, sf_dir))
 
 
 def band_pairs_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Player and band record pairs."""
     return player_band_pairs(*_pb(spark, sf_dir))
 
 
 def guitar_matches_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each player with each guitar in their list."""
     return player_guitar_matches(tables.load(spark, sf_dir, "guitar_players"), tables.load(spark, sf_dir, "guitars"))
 
 
 def guitar_full_pairs_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Full outer pairs of players and guitars by array membership."""
     return player_guitar_full_pairs(tables.load(spark, sf_dir, "guitar_players"), tables.load(spark, sf_dir, "guitars"))
 
 

@@ -30,6 +30,7 @@ def stock_date(text_col: str = "date"):
 
 
 def parse_dates(stocks: DataFrame) -> DataFrame:
+    """Quotes with the date text typed as a date."""
     return stocks.select("symbol", stock_date().alias("date"), "price")
 
 
@@ -42,6 +43,7 @@ def cheapest_quote(stocks: DataFrame) -> DataFrame:
 
 
 def distinct_symbols(stocks: DataFrame) -> DataFrame:
+    """The distinct stock symbols."""
     return stocks.select("symbol").distinct()
 
 
@@ -141,6 +143,7 @@ def text_lines_to_quotes(lines: DataFrame) -> DataFrame:
 
 
 def load_text_records(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Quotes from CSV files read as plain text lines."""
     return text_lines_to_quotes(files.read_text(spark, path))
 
 
@@ -152,34 +155,42 @@ def _stocks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def parse_dates_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stock quotes with typed dates."""
     return parse_dates(_stocks(spark, sf_dir))
 
 
 def symbol_price_summary_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-symbol quote counts, date span and price statistics."""
     return symbol_price_summary(_stocks(spark, sf_dir))
 
 
 def cheapest_quote_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The single cheapest quote."""
     return cheapest_quote(_stocks(spark, sf_dir))
 
 
 def distinct_symbols_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The distinct stock symbols."""
     return distinct_symbols(_stocks(spark, sf_dir))
 
 
 def symbol_histories_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each symbol with all its quotes in date order."""
     return symbol_histories(_stocks(spark, sf_dir))
 
 
 def repartition_write_job(spark: SparkSession, sf_dir: str, n: int = 30) -> DataFrame:
+    """Stocks rewritten as Parquet spread evenly over n files."""
     return repartition_rewrite(spark, _stocks(spark, sf_dir), n)
 
 
 def coalesce_write_job(spark: SparkSession, sf_dir: str, n: int = 15) -> DataFrame:
+    """Stocks rewritten as at most n Parquet files without a shuffle."""
     return coalesce_rewrite(spark, _stocks(spark, sf_dir), n)
 
 
 def save_mode_semantics_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each save mode does to a folder that already holds the table."""
     return save_mode_report(spark, _stocks(spark, sf_dir))
 
 
