@@ -58,9 +58,21 @@ def start_quote_ingest(
     return writer.start()
 
 
-def ingest_available(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str) -> None:
-    """Ingest every file that has arrived and not been taken yet; returns when done."""
-    query = start_quote_ingest(spark, source_dir, target_dir, checkpoint_dir, available_now=True)
+def ingest_available(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str,
+    checkpoint_dir: str,
+    max_files_per_batch: int | None = None,
+) -> None:
+    """Ingest every file that has arrived and not been taken yet; returns when done.
+
+    ``max_files_per_batch`` splits a large backlog into several committed
+    batches, so a stop loses at most one batch of work.
+    """
+    query = start_quote_ingest(
+        spark, source_dir, target_dir, checkpoint_dir, available_now=True, max_files_per_batch=max_files_per_batch
+    )
     query.awaitTermination()
 
 
