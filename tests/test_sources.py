@@ -186,3 +186,17 @@ def test_exports_replace_only_when_asked(spark, tmp_path):
     tsv = str(tmp_path / "tsv")
     exports.export_tsv(spark, df, tsv)
     assert same_rows(df, exports.export_tsv(spark, df, tsv, mode="overwrite")).first()["same"]
+
+
+def test_transfer_after_a_stop_part_way(spark):
+    conn = jdbc.embedded_connection(f"t_{uuid.uuid4().hex[:8]}")
+    a = spark.createDataFrame([(1, "x"), (2, None)], "emp_no bigint, name string")
+    b = spark.createDataFrame([("d1", "One")], "dept_no string, dept_name string")
+    jdbc.write_table(a, conn, "emps")
+    jdbc.write_table(b, conn, "depts")
+    db = f"hr_{uuid.uuid4().hex[:8]}"
+    # The first run stops after one table; the second copies everything again.
+    warehouse.transfer_tables(spark, conn, ["emps"], db)
+    counts = {(r.table_name, r.rows) for r in warehouse.transfer_tables(spark, conn, ["emps", "depts"], db).collect()}
+    assert counts == {("emps", 2), ("depts", 1)}
+    assert {r.table_name for r in warehouse.list_tables(spark, db).collect()} == {"emps", "depts"}
