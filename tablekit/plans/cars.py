@@ -96,6 +96,16 @@ def cars_per_maker(cars: DataFrame) -> DataFrame:
     return cars.groupBy(maker_of().alias("make")).agg(F.count(F.lit(1)).alias("n_cars"))
 
 
+def american_powerful(cars: DataFrame, min_hp: int = 150) -> DataFrame:
+    """American cars above a horsepower, as a conjunction of column predicates."""
+    return cars.where((F.col("Origin") == "USA") & (F.col("Horsepower") > min_hp))
+
+
+def american_powerful_sql_filter(cars: DataFrame, min_hp: int = 150) -> DataFrame:
+    """The same rows selected by one SQL predicate string."""
+    return cars.where(f"Origin = 'USA' AND Horsepower > {int(min_hp)}")
+
+
 def american_names_sql(spark: SparkSession, cars: DataFrame) -> DataFrame:
     """Names of cars from the USA, by SQL over a view named ``cars``."""
     cars.createOrReplaceTempView("cars")
@@ -174,6 +184,11 @@ def cars_per_maker_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cars_per_maker(_cars(spark, sf_dir))
 
 
+def american_powerful_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """American cars with more than 150 horsepower."""
+    return american_powerful(_cars(spark, sf_dir))
+
+
 def distinct_origins_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct car origins."""
     return distinct_origins(_cars(spark, sf_dir))
@@ -220,3 +235,5 @@ SELECT CASE WHEN m = 'bk' THEN 'brekka' ELSE m END AS make, count(*) AS n_cars
 FROM (SELECT lower(regexp_split_to_array(regexp_replace(Name, '^\\s+|\\s+$', '', 'g'), '\\s+')[1]) AS m FROM cars)
 GROUP BY 1
 """
+
+CARS_AMERICAN_POWERFUL_SQL = "SELECT * FROM cars WHERE Origin = 'USA' AND Horsepower > 150"

@@ -135,6 +135,21 @@ def us_gross_mean_missing_zero(movies: DataFrame) -> DataFrame:
     )
 
 
+def overview(movies: DataFrame) -> DataFrame:
+    """One-row catalog overview: rows, rows with a genre, distinct genres, rating extremes,
+    total US gross and the mean and sample deviation of the Rotten Tomatoes rating."""
+    return movies.agg(
+        F.count(F.lit(1)).alias("n_movies"),
+        F.count("Major_Genre").alias("n_with_genre"),
+        F.count_distinct("Major_Genre").alias("n_genres"),
+        F.min("IMDB_Rating").alias("min_imdb"),
+        F.max("IMDB_Rating").alias("max_imdb"),
+        F.sum("US_Gross").cast("long").alias("sum_us_gross"),
+        F.avg("Rotten_Tomatoes_Rating").cast("double").alias("avg_rotten_tomatoes"),
+        F.stddev_samp("Rotten_Tomatoes_Rating").cast("double").alias("stddev_rotten_tomatoes"),
+    )
+
+
 def distinct_directors(movies: DataFrame) -> DataFrame:
     """Number of distinct directors (exact)."""
     return movies.agg(F.count_distinct(F.col("Director")).cast("long").alias("n_directors"))
@@ -287,6 +302,7 @@ genre_counts_job = _job(genre_counts)
 rating_correlation_job = _job(rating_correlation)
 releases_per_year_job = _job(releases_per_year)
 us_gross_mean_missing_zero_job = _job(us_gross_mean_missing_zero)
+overview_job = _job(overview)
 
 
 def approx_distinct_job(spark: SparkSession, sf_dir: str, column: str = "Major_Genre", rsd: float = 0.05) -> DataFrame:
@@ -406,3 +422,9 @@ MOVIES_US_GROSS_MISSING_ZERO_SQL = """
 SELECT count(*) AS n_movies, count(US_Gross) AS n_with_gross, avg(US_Gross) AS mean_present,
        avg(coalesce(US_Gross, 0)) AS mean_missing_zero FROM movies
 """
+MOVIES_OVERVIEW_SQL = """
+SELECT count(*) AS n_movies, count(Major_Genre) AS n_with_genre, count(DISTINCT Major_Genre) AS n_genres,
+       min(IMDB_Rating) AS min_imdb, max(IMDB_Rating) AS max_imdb, CAST(sum(US_Gross) AS BIGINT) AS sum_us_gross,
+       avg(Rotten_Tomatoes_Rating) AS avg_rotten_tomatoes, stddev_samp(Rotten_Tomatoes_Rating) AS stddev_rotten_tomatoes
+FROM movies
+"""

@@ -66,3 +66,14 @@ def test_command_line_runner_writes_a_job_result(spark, data_dir, tmp_path):
     written = spark.read.parquet(out)
     assert written.columns == ["dept_name", "avg_salary"]
     assert written.count() == 1
+
+
+def test_predicate_string_and_columns_select_the_same_cars(spark, data_dir):
+    import os
+
+    from tablekit import tables
+    from tablekit.operators.compare import same_rows
+    from tablekit.plans import cars
+
+    car_rows = tables.load(spark, os.path.join(data_dir, "odd"), "cars")
+    assert same_rows(cars.american_powerful(car_rows), cars.american_powerful_sql_filter(car_rows)).first()["same"]
