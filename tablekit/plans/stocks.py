@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit import tables
@@ -84,6 +84,51 @@ def symbol_price_summary(stocks: DataFrame) -> DataFrame:
     )
 
 
+def daily_closes(stocks: DataFrame) -> DataFrame:
+    """One price per symbol and trading day: the mean of that day's priced quotes.
+
+    Quotes without a readable date or a price are left out; a line sent
+    twice counts twice but leaves the mean unchanged.
+    """
+    quotes = parse_dates(stocks).where(F.col("date").isNotNull() & F.col("price").isNotNull())
+    return quotes.groupBy("symbol", "date").agg(F.avg("price").cast("double").alias("close"))
+
+
+def trading_calendar(daily: DataFrame) -> DataFrame:
+    """Every trading day with the trading day before it (null for the first).
+
+    The calendar has one row per distinct day, so its size is bounded by
+    the date range (about 250 rows a year), not by the number of quotes;
+    numbering it in one ordered window is therefore cheap.
+    """
+    days = daily.select("date").distinct()
+    return days.withColumn("prev_date", F.lag("date").over(Window.orderBy("date")))
+
+
+def daily_returns(stocks: DataFrame) -> DataFrame:
+    """Each symbol's close per trading day against its close on the previous trading day.
+
+    ``daily_return`` is close / prev_close - 1, null when the symbol has no
+    close on the previous trading day (its first day, or a gap). No window
+    is partitioned by symbol: the previous day comes from the bounded
+    trading calendar (broadcast), and the previous close from an equi-join
+    on (symbol, day), whose keys spread a long history over many tasks.
+    """
+    daily = daily_closes(stocks)
+    calendar = trading_calendar(daily)
+    with_prev = daily.join(F.broadcast(calendar), "date")
+    previous = daily.select(
+        "symbol", F.col("date").alias("prev_date"), F.col("close").alias("prev_close")
+    )
+    return (
+        with_prev.join(previous, ["symbol", "prev_date"], "left")
+        .select(
+            "symbol", "date", "close", "prev_date", "prev_close",
+            (F.try_divide(F.col("close"), F.col("prev_close")) - F.lit(1.0)).alias("daily_return"),
+        )
+    )
+
+
 def repartition_rewrite(
     spark: SparkSession, stocks: DataFrame, n: int, path: str | None = None, mode: str = "errorifexists"
 ) -> DataFrame:
@@ -164,6 +209,11 @@ def symbol_price_summary_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return symbol_price_summary(_stocks(spark, sf_dir))
 
 
+def daily_returns_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per symbol and trading day, the close and its change from the previous trading day."""
+    return daily_returns(_stocks(spark, sf_dir))
+
+
 def cheapest_quote_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The single cheapest quote."""
     return cheapest_quote(_stocks(spark, sf_dir))
@@ -222,3 +272,12 @@ UNION ALL SELECT 'append', false, 2 * count(*) FROM stocks
 UNION ALL SELECT 'ignore', false, count(*) FROM stocks
 UNION ALL SELECT 'errorifexists', true, count(*) FROM stocks
 """
+STOCKS_DAILY_RETURNS_SQL = f"""
+WITH q AS (SELECT symbol, {_DUCK_STOCK_DATE} AS d, price FROM stocks),
+daily AS (SELECT symbol, d, avg(price) AS close FROM q WHERE d IS NOT NULL AND price IS NOT NULL GROUP BY symbol, d),
+cal AS (SELECT d, lag(d) OVER (ORDER BY d) AS prev_d FROM (SELECT DISTINCT d FROM daily))
+SELECT a.symbol, a.d AS date, a.close, c.prev_d AS prev_date, b.close AS prev_close,
+       CASE WHEN b.close <> 0 THEN a.close / b.close - 1 END AS daily_return
+FROM daily a JOIN cal c ON a.d = c.d
+LEFT JOIN daily b ON b.symbol = a.symbol AND b.d = c.prev_d
+"""

@@ -177,3 +177,24 @@ def test_latest_title_matches_sorting_rule(spark):
         best = min((r for r in rows if r[0] == emp), key=key)
         want[emp] = (best[1], best[3])
     assert got == want
+
+
+def test_daily_returns_on_built_quotes(spark):
+    rows = [
+        ("AAAAA", "Jan 03 2000", 10.0), ("AAAAA", "Jan 03 2000", 10.0),  # a line sent twice
+        ("AAAAA", "Jan 05 2000", 11.0),                                  # no quote on Jan 04: a gap
+        ("BBBBB", "Jan 04 2000", 4.0), ("BBBBB", "Jan 05 2000", 5.0),
+        ("BBBBB", "Jan 03 2000", 2.0),                                   # arrives late
+        ("BBBBB", "Jan 06 2000", None), ("CCCCC", "", 1.0),
+    ]
+    df = spark.createDataFrame(rows, "symbol string, date string, price double")
+    got = {(r.symbol, r.date): (r.close, r.prev_date, r.prev_close, r.daily_return) for r in stocks.daily_returns(df).collect()}
+    assert got == {
+        ("AAAAA", D(2000, 1, 3)): (10.0, None, None, None),
+        ("AAAAA", D(2000, 1, 5)): (11.0, D(2000, 1, 4), None, None),
+        ("BBBBB", D(2000, 1, 3)): (2.0, None, None, None),
+        ("BBBBB", D(2000, 1, 4)): (4.0, D(2000, 1, 3), 2.0, 1.0),
+        ("BBBBB", D(2000, 1, 5)): (5.0, D(2000, 1, 4), 4.0, 0.25),
+    }
+    plan = stocks.daily_returns(df)._jdf.queryExecution().executedPlan().toString()
+    assert "partitionBy" not in plan and "windowspecdefinition(symbol" not in plan

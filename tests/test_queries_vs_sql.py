@@ -45,6 +45,7 @@ CASES = [
     (hr.hires_per_year_job, hr.EMPLOYEES_HIRED_PER_YEAR_SQL),
     (hr.current_headcount_job, hr.DEPARTMENT_CURRENT_HEADCOUNT_SQL),
     (stocks.symbol_price_summary_job, stocks.STOCKS_SYMBOL_PRICE_SUMMARY_SQL),
+    (stocks.daily_returns_job, stocks.STOCKS_DAILY_RETURNS_SQL),
     (movies.releases_per_year_job, movies.MOVIES_PER_RELEASE_YEAR_SQL),
     (cars.cars_per_maker_job, cars.CARS_PER_MAKE_SQL),
     (cars.american_powerful_job, cars.CARS_AMERICAN_POWERFUL_SQL),
