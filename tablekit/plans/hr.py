@@ -10,6 +10,7 @@ aggregation instead of landing in one join task.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ COHORT_START = "1999-01-01"
 COHORT_END = "2000-01-01"
 
 
+def _view(df: DataFrame, stem: str) -> str:
+    """Register ``df`` as a temporary view under a fresh name and return the name."""
+    name = f"{stem}_{uuid.uuid4().hex[:12]}"
+    df.createOrReplaceTempView(name)
+    return name
+
+
 def _date(value: str | dt.date) -> Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
 
@@ -45,11 +53,14 @@ def cohort_count(employees: DataFrame, lo=COHORT_START, hi=COHORT_END, inclusive
 
 
 def cohort_count_sql(spark: SparkSession, employees: DataFrame, lo=COHORT_START, hi=COHORT_END, inclusive=True) -> DataFrame:
-    """The same count in SQL over a view named ``employees``; agrees with ``cohort_count``."""
-    employees.createOrReplaceTempView("employees")
+    """The same count in SQL over a temporary view of the employees; agrees with ``cohort_count``.
+
+    The view gets a unique name, so views a caller registered are left alone.
+    """
+    view = _view(employees, "employees")
     lower, upper = (">=", "<=") if inclusive else (">", "<")
     return spark.sql(
-        "SELECT count(*) AS n_hired FROM employees "
+        f"SELECT count(*) AS n_hired FROM {view} "
         f"WHERE hire_date {lower} DATE '{lo}' AND hire_date {upper} DATE '{hi}'"
     )
 
@@ -116,21 +127,21 @@ def cohort_department_pay_sql(
     lo=COHORT_START,
     hi=COHORT_END,
 ) -> DataFrame:
-    """The cohort pay report in SQL over named views, with comma joins in WHERE.
+    """The cohort pay report in SQL over temporary views, with comma joins in WHERE.
 
     Salaries are summed per employee in a subquery first, the same shape
     as ``cohort_department_pay``, so the two forms agree row for row.
     """
-    for name, df in (("employees", employees), ("dept_emp", dept_emp), ("departments", departments), ("salaries", salaries)):
-        df.createOrReplaceTempView(name)
+    e_view, de_view = _view(employees, "employees"), _view(dept_emp, "dept_emp")
+    d_view, s_view = _view(departments, "departments"), _view(salaries, "salaries")
     return spark.sql(
         f"""
         SELECT d.dept_name, CAST(sum(p.n_rows) AS BIGINT) AS n_rows,
                CAST(try_divide(sum(p.total_pay), sum(p.n_paid)) AS DOUBLE) AS avg_salary
-        FROM employees e, dept_emp de, departments d,
+        FROM {e_view} e, {de_view} de, {d_view} d,
              (SELECT emp_no, count(*) AS n_rows, count(salary) AS n_paid,
                      sum(CAST(salary AS BIGINT)) AS total_pay
-              FROM salaries GROUP BY emp_no) p
+              FROM {s_view} GROUP BY emp_no) p
         WHERE e.hire_date BETWEEN DATE '{lo}' AND DATE '{hi}'
           AND e.emp_no = de.emp_no AND de.dept_no = d.dept_no AND e.emp_no = p.emp_no
         GROUP BY d.dept_name
