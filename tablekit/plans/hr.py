@@ -168,6 +168,31 @@ def current_headcount(dept_emp: DataFrame, departments: DataFrame, open_end: str
     )
 
 
+def current_salaries(salaries: DataFrame, open_end: str = "9999-01-01") -> DataFrame:
+    """Each employee's current salary: among paid rows still open, the latest start (ties: higher pay).
+
+    Periods may overlap, so an employee can have several open rows; an
+    arg-max aggregate picks one, combining map-side.
+    """
+    open_rows = salaries.where((F.col("to_date") == _date(open_end)) & F.col("salary").isNotNull())
+    latest = open_rows.groupBy("emp_no").agg(F.max(F.struct("from_date", "salary")).alias("_m"))
+    return latest.select("emp_no", F.col("_m.salary").alias("salary"))
+
+
+def department_current_pay(
+    dept_emp: DataFrame, departments: DataFrame, salaries: DataFrame, open_end: str = "9999-01-01"
+) -> DataFrame:
+    """Per department: current members that have a current salary, and that salary's mean and range."""
+    members = dept_emp.where(F.col("to_date") == _date(open_end)).select("emp_no", "dept_no").distinct()
+    paid = members.join(current_salaries(salaries, open_end), "emp_no").join(departments, "dept_no")
+    return paid.groupBy("dept_name").agg(
+        F.count(F.lit(1)).alias("n_employees"),
+        F.avg("salary").cast("double").alias("avg_salary"),
+        F.min("salary").alias("min_salary"),
+        F.max("salary").alias("max_salary"),
+    )
+
+
 def max_salary_per_employee(employees: DataFrame, salaries: DataFrame) -> DataFrame:
     """Employees that have salary rows, with their highest salary (null if all null)."""
     best = salaries.groupBy("emp_no").agg(F.max("salary").alias("max_salary"))
@@ -315,6 +340,13 @@ def current_headcount_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return current_headcount(_t(spark, sf_dir, "dept_emp"), _t(spark, sf_dir, "departments"))
 
 
+def department_current_pay_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Current salary statistics per department."""
+    return department_current_pay(
+        _t(spark, sf_dir, "dept_emp"), _t(spark, sf_dir, "departments"), _t(spark, sf_dir, "salaries")
+    )
+
+
 def employee_max_salary_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each employee with salary rows and their highest salary."""
     return max_salary_per_employee(_t(spark, sf_dir, "employees"), _t(spark, sf_dir, "salaries"))
@@ -423,3 +455,14 @@ FROM departments d LEFT JOIN (
   SELECT dept_no, count(DISTINCT emp_no) AS n FROM dept_emp
   WHERE to_date = DATE '9999-01-01' GROUP BY dept_no) c ON d.dept_no = c.dept_no
 """
+
+DEPARTMENT_CURRENT_PAY_SQL = """
+WITH m AS (SELECT DISTINCT emp_no, dept_no FROM dept_emp WHERE to_date = DATE '9999-01-01'),
+s AS (SELECT emp_no, salary FROM (
+        SELECT emp_no, salary, row_number() OVER (PARTITION BY emp_no ORDER BY from_date DESC, salary DESC) AS rn
+        FROM salaries WHERE to_date = DATE '9999-01-01' AND salary IS NOT NULL) WHERE rn = 1)
+SELECT d.dept_name, count(*) AS n_employees, avg(s.salary) AS avg_salary,
+       min(s.salary) AS min_salary, max(s.salary) AS max_salary
+FROM m JOIN s ON m.emp_no = s.emp_no JOIN departments d ON m.dept_no = d.dept_no
+GROUP BY d.dept_name
+"""

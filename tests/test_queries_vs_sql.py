@@ -44,6 +44,7 @@ CASES = [
     (hr.cohort_department_avg_salary_sql_job, hr.COHORT_DEPARTMENT_AVG_SALARY_SQL),
     (hr.hires_per_year_job, hr.EMPLOYEES_HIRED_PER_YEAR_SQL),
     (hr.current_headcount_job, hr.DEPARTMENT_CURRENT_HEADCOUNT_SQL),
+    (hr.department_current_pay_job, hr.DEPARTMENT_CURRENT_PAY_SQL),
     (stocks.symbol_price_summary_job, stocks.STOCKS_SYMBOL_PRICE_SUMMARY_SQL),
     (stocks.daily_returns_job, stocks.STOCKS_DAILY_RETURNS_SQL),
     (movies.releases_per_year_job, movies.MOVIES_PER_RELEASE_YEAR_SQL),
