@@ -95,3 +95,27 @@ def test_title_case_matches_python_rule(spark, names):
     for i, n in enumerate(names):
         want = " ".join(w[:1].upper() + w[1:].lower() for w in n.split(" "))
         assert got[i] == want, repr(n)
+
+
+symbol = st.text(alphabet="ABCXYZ", min_size=0, max_size=5)
+quote_date = st.one_of(
+    st.builds(lambda m, d, y: f"{m} {d:02d} {y}", st.sampled_from(MONTHS), st.integers(0, 32), st.integers(1999, 2021)),
+    st.sampled_from(["", "Feb 30 2001", "jan 03 2000", "Jan 3 2000"]),
+)
+price = st.one_of(st.none(), st.floats(min_value=0, max_value=1e6, allow_nan=False).map(lambda x: round(x, 2)))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(st.lists(st.tuples(symbol, quote_date, price), min_size=1, max_size=60))
+def test_text_lines_and_csv_reader_agree(spark, tmp_path_factory, quotes):
+    """Raw-line splitting and the CSV reader type the same files identically."""
+    from tablekit.operators.compare import same_rows
+    from tablekit.plans import stocks
+
+    folder = tmp_path_factory.mktemp("quotes")
+    body = ["symbol,date,price"] + [f"{s},{d},{'' if p is None else p}" for s, d, p in quotes]
+    (folder / "a.csv").write_text("\n".join(body) + "\n")
+    (folder / "b.csv").write_text("symbol,date,price\n")
+    by_lines = stocks.load_text_records(spark, str(folder))
+    by_csv = stocks.load_csv(spark, str(folder))
+    assert same_rows(by_lines, by_csv).first()["same"]
