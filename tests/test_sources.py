@@ -200,3 +200,21 @@ def test_transfer_after_a_stop_part_way(spark):
     counts = {(r.table_name, r.rows) for r in warehouse.transfer_tables(spark, conn, ["emps", "depts"], db).collect()}
     assert counts == {("emps", 2), ("depts", 1)}
     assert {r.table_name for r in warehouse.list_tables(spark, db).collect()} == {"emps", "depts"}
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark):
+    db = f"bk_{uuid.uuid4().hex[:8]}"
+    warehouse.create_database(spark, db)
+    left = spark.range(0, 2000).selectExpr("id AS emp_no", "id % 7 AS v")
+    right = spark.range(0, 2000).selectExpr("id AS emp_no", "id % 5 AS w")
+    warehouse.save_table(left, db, "l", bucket_by=(8, ["emp_no"]))
+    warehouse.save_table(right, db, "r", bucket_by=(8, ["emp_no"]))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = warehouse.read_table(spark, db, "l").join(warehouse.read_table(spark, db, "r"), "emp_no")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 2000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
