@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablekit import tables
 from tablekit.operators.ordering import least_record
-from tablekit.session import fresh_folder
+from tablekit.session import fresh_folder, shared_root
 from tablekit.sources import files
 
 STOCK_HEADER = "symbol,date,price"
@@ -114,7 +114,11 @@ def daily_returns(stocks: DataFrame) -> DataFrame:
     trading calendar (broadcast), and the previous close from an equi-join
     on (symbol, day), whose keys spread a long history over many tasks.
     """
-    daily = daily_closes(stocks)
+    # The closes feed three branches (calendar, current day, previous day).
+    # A reliable checkpoint in the shared folder computes them once and
+    # cuts the lineage, so a lost executor does not recompute the parsing.
+    shared_root(stocks.sparkSession)
+    daily = daily_closes(stocks).checkpoint(eager=True)
     calendar = trading_calendar(daily)
     with_prev = daily.join(F.broadcast(calendar), "date")
     previous = daily.select(
