@@ -69,10 +69,13 @@ def fill_defaults(
     imdb: float = DEFAULT_IMDB,
 ) -> DataFrame:
     """Director, Rotten Tomatoes and IMDB ratings with per-column defaults for missing values."""
-    filled = movies.na.fill(
-        {"Director": director, "Rotten_Tomatoes_Rating": rotten_tomatoes, "IMDB_Rating": imdb}
+    # coalesce, not na.fill: na.fill also replaces NaN, which is a value here.
+    return movies.select(
+        "Title",
+        F.coalesce(F.col("Director"), F.lit(director)).alias("Director"),
+        F.coalesce(F.col("Rotten_Tomatoes_Rating"), F.lit(rotten_tomatoes).cast("long")).alias("Rotten_Tomatoes_Rating"),
+        F.coalesce(F.col("IMDB_Rating"), F.lit(float(imdb))).alias("IMDB_Rating"),
     )
-    return filled.select("Title", "Director", "Rotten_Tomatoes_Rating", "IMDB_Rating")
 
 
 def release_dates(movies: DataFrame, as_of: str | dt.date = AS_OF) -> DataFrame:

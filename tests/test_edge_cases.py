@@ -139,3 +139,15 @@ def test_distinct_estimate_is_close_and_ignores_repeats(spark):
     assert abs(r.approx_distinct - 1500) <= 3 * 0.05 * 1500
     empty = spark.createDataFrame([(None,)], "v long")
     assert tuple(distinct_estimate(empty, "v").first()) == (0, 0)
+
+
+def test_fill_defaults_replaces_only_missing_values(spark):
+    from tablekit.plans import movies
+
+    df = spark.createDataFrame(
+        [("a", None, None, float("nan")), ("b", "", 55, None), ("c", "X", None, 7.5)],
+        "Title string, Director string, Rotten_Tomatoes_Rating bigint, IMDB_Rating double",
+    )
+    got = {r.Title: (r.Director, r.Rotten_Tomatoes_Rating, r.IMDB_Rating) for r in movies.fill_defaults(df).collect()}
+    assert got["b"] == ("", 55, 0.0) and got["c"] == ("X", 10, 7.5)
+    assert got["a"][:2] == ("Unknown", 10) and got["a"][2] != got["a"][2]
