@@ -14,14 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def multiset_difference_count(a: DataFrame, b: DataFrame) -> DataFrame:
+MULTIPLICITY = "__n"
+
+
+def row_multiplicities(df: DataFrame) -> DataFrame:
+    """Each distinct row with how often it occurs (column ``__n``); repeats combine map-side."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(MULTIPLICITY))
+
+
+def multiset_difference_count(a: DataFrame, b: DataFrame, a_counts: DataFrame | None = None) -> DataFrame:
     """One row: ``differing``, the number of distinct rows whose multiplicity
-    differs, and the row counts of both sides (``rows_left``, ``rows_right``)."""
+    differs, and the row counts of both sides (``rows_left``, ``rows_right``).
+
+    ``a_counts`` may pass ``row_multiplicities(a)`` computed once (for
+    example checkpointed) when ``a`` is compared with several tables.
+    """
     if [f.name for f in a.schema.fields] != [f.name for f in b.schema.fields]:
         raise ValueError("DataFrames must have the same column names in the same order")
     cols = a.columns
-    ca = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("__na"))
-    cb = b.groupBy(*cols).agg(F.count(F.lit(1)).alias("__nb"))
+    ca = (a_counts if a_counts is not None else row_multiplicities(a)).withColumnRenamed(MULTIPLICITY, "__na")
+    cb = row_multiplicities(b).withColumnRenamed(MULTIPLICITY, "__nb")
     ra = ca.select(*[F.col(c).alias(f"__a{i}") for i, c in enumerate(cols)], "__na")
     rb = cb.select(*[F.col(c).alias(f"__b{i}") for i, c in enumerate(cols)], "__nb")
     cond = reduce(
@@ -39,8 +51,8 @@ def multiset_difference_count(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+def same_rows(a: DataFrame, b: DataFrame, a_counts: DataFrame | None = None) -> DataFrame:
     """One row, ``same``: true when both hold the same rows equally often."""
-    return multiset_difference_count(a, b).select(
+    return multiset_difference_count(a, b, a_counts).select(
         (F.col("differing") == 0).alias("same"), "rows_left", "rows_right"
     )
