@@ -43,6 +43,14 @@ TITLES = _schema("emp_no bigint, title string, from_date date, to_date date")
 SALARIES = _schema("emp_no bigint, salary int, from_date date, to_date date")
 
 HR_TABLES = ("employees", "departments", "dept_emp", "dept_manager", "titles", "salaries")
+HR_SCHEMAS = {
+    "employees": EMPLOYEES,
+    "departments": DEPARTMENTS,
+    "dept_emp": DEPT_EMP,
+    "dept_manager": DEPT_MANAGER,
+    "titles": TITLES,
+    "salaries": SALARIES,
+}
 
 MOVIES = _schema(
     "Title string, US_Gross bigint, Worldwide_Gross bigint, US_DVD_Sales bigint, "
