@@ -270,8 +270,10 @@ def _movies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _job(fn):
-    def job(spark: SparkSession, sf_dir: str) -> DataFrame:
-        return fn(_movies(spark, sf_dir))
+    """A job that loads the movies table and runs ``fn``; keyword parameters pass through."""
+
+    def job(spark: SparkSession, sf_dir: str, **params) -> DataFrame:
+        return fn(_movies(spark, sf_dir), **params)
 
     job.__name__ = fn.__name__ + "_job"
     job.__doc__ = fn.__doc__

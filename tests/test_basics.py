@@ -77,3 +77,15 @@ def test_predicate_string_and_columns_select_the_same_cars(spark, data_dir):
 
     car_rows = tables.load(spark, os.path.join(data_dir, "odd"), "cars")
     assert same_rows(cars.american_powerful(car_rows), cars.american_powerful_sql_filter(car_rows)).first()["same"]
+
+
+def test_job_parameters_pass_through(spark, data_dir):
+    import os
+
+    from tablekit.plans import movies
+
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    assert movies.top_worldwide_gross_job(spark, tables_dir, k=3).count() == 3
+    ages = movies.release_dates_job(spark, tables_dir, as_of="2030-01-01").where("Movie_age IS NOT NULL")
+    later = movies.release_dates_job(spark, tables_dir).where("Movie_age IS NOT NULL")
+    assert ages.agg({"Movie_age": "min"}).first()[0] > later.agg({"Movie_age": "min"}).first()[0]
