@@ -53,6 +53,11 @@ def symbol_histories(stocks: DataFrame) -> DataFrame:
     Quotes are first collected and sorted per (symbol, year), so a long
     history is sorted in parallel pieces; the per-symbol step then only
     concatenates the yearly pieces in year order (null dates first).
+
+    The output row holds a symbol's whole history, so its size is set by
+    the trading calendar (about 250 quotes a year per symbol, plus lines
+    sent twice), not by the size of the table: more data means more
+    symbols, each still one bounded row.
     """
     quotes = stocks.select("symbol", stock_date().alias("date"), "price")
     yearly = quotes.groupBy("symbol", F.year("date").alias("yr")).agg(
