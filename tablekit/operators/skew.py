@@ -70,7 +70,9 @@ def salted_join(
     hash of the whole row (stable when a task is retried); ``other``'s rows
     of those keys are repeated once per salt. Every pair still meets exactly
     once, so the result equals ``big.join(other, on, how)``. Only join types
-    that keep or test ``big``'s rows are allowed.
+    that keep or test ``big``'s rows are allowed. ``other`` is meant to be
+    the lighter, dimension-like side: its rows of heavy keys are copied
+    ``buckets`` times.
 
     The heavy keys are found exactly (``heavy_keys``) unless ``heavy``
     supplies them, for example kept from an earlier run. Their list is at
