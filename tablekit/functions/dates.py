@@ -64,13 +64,3 @@ def age_in_years(date: str | Column, as_of: str | dt.date) -> Column:
     """Days from ``date`` to ``as_of`` divided by 365, fractional, no leap-year correction."""
     day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
     return (F.datediff(F.lit(day), _col(date)) / F.lit(365.0)).cast("double")
-
-
-def shift_date(date: str | Column, days: int) -> Column:
-    """The date moved by a number of days, forward or back."""
-    return F.date_add(_col(date), days) if days >= 0 else F.date_sub(_col(date), -days)
-
-
-def query_clock() -> tuple[Column, Column]:
-    """The query's start date and instant; one value for the whole query."""
-    return F.current_date(), F.current_timestamp()

@@ -32,16 +32,6 @@ def title_case(text: str | Column) -> Column:
     return F.array_join(capitalised, " ")
 
 
-def upper(text: str | Column) -> Column:
-    """Upper case by Unicode rules (accents kept)."""
-    return F.upper(_col(text))
-
-
-def lower(text: str | Column) -> Column:
-    """Lower case by Unicode rules."""
-    return F.lower(_col(text))
-
-
 def contains_any(text: str | Column, words: Iterable[str]) -> Column:
     """True when the text contains one of the lower-cased words; an empty list matches nothing."""
     tests = [_col(text).contains(F.lit(w.lower())) for w in words]

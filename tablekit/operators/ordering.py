@@ -61,11 +61,6 @@ def sort_descending(df: DataFrame, column: str) -> DataFrame:
     return df.orderBy(F.col(column).desc(), spread_ties(df))
 
 
-def limit_rows(df: DataFrame, n: int) -> DataFrame:
-    """Any n rows: a preview, not a ranking."""
-    return df.limit(n)
-
-
 def least_record(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """The whole record that sorts first under ``order`` (one row, or none)."""
     return top_k(df, order, 1)

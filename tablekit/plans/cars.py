@@ -129,7 +129,7 @@ def read_modes_report(spark: SparkSession, path: str | Sequence[str]) -> DataFra
 
 def load_parquet_catalog(spark: SparkSession, *paths: str) -> DataFrame:
     """Several Parquet folders of cars as one table bound to the car record type."""
-    return conform_schema(files.read_parquet(spark, *paths), tables.CARS)
+    return conform_schema(spark.read.parquet(*paths), tables.CARS)
 
 
 # ---------------------------------------------------------------- jobs

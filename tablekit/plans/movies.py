@@ -211,7 +211,7 @@ def profit_struct(movies: DataFrame) -> DataFrame:
 
 def titles_upper(movies: DataFrame) -> DataFrame:
     """Titles in upper case."""
-    return movies.select(text.upper("Title").alias("Title_upper"))
+    return movies.select(F.upper("Title").alias("Title_upper"))
 
 
 def top_worldwide_gross(movies: DataFrame, k: int = 10) -> DataFrame:

@@ -198,7 +198,7 @@ def text_lines_to_quotes(lines: DataFrame) -> DataFrame:
 
 def load_text_records(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Quotes from CSV files read as plain text lines."""
-    return text_lines_to_quotes(files.read_text(spark, path))
+    return text_lines_to_quotes(spark.read.text(path))
 
 
 # ---------------------------------------------------------------- jobs

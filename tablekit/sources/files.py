@@ -223,11 +223,6 @@ def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", mod
 # ---------------------------------------------------------- plain text
 
 
-def read_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """One row per line, in a column named ``value``."""
-    return spark.read.text(path)
-
-
 def _typed_field(raw: Column, dtype: T.DataType, date_format: str | None) -> Column:
     value = F.when(raw != "", raw)
     if isinstance(dtype, T.StringType):
@@ -265,11 +260,6 @@ def text_to_records(
 # ------------------------------------------------------------- Parquet
 
 
-def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
-    """One or several Parquet folders as one table; rows of every folder stay."""
-    return spark.read.parquet(*paths)
-
-
 def write_parquet(
     df: DataFrame, path: str, mode: str = "errorifexists", codec: str = "snappy", max_records_per_file: int | None = None
 ) -> None:

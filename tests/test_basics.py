@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tablekit.functions import dates
 from tablekit.sources import files
 
 
@@ -41,12 +40,11 @@ def test_csv_inference_reads_header_names(spark, tmp_path):
     assert sorted(r.numbers for r in df.collect() if r.numbers is not None) == [1, 2, 3]
 
 
-def test_shift_date_and_query_clock(spark):
+def test_date_shifts_and_query_clock(spark):
     df = spark.createDataFrame([(dt.date(2000, 3, 1),)], "d date")
-    today, now = dates.query_clock()
-    r = df.select(dates.shift_date("d", -1), dates.shift_date("d", 30), today, now).first()
+    r = df.select(F.date_sub("d", 1), F.date_add("d", 30), F.current_date(), F.current_timestamp()).first()
     assert r[0] == dt.date(2000, 2, 29) and r[1] == dt.date(2000, 3, 31)
-    assert r[2] == r[3].date() or abs((r[3].date() - r[2]).days) <= 1
+    assert abs((r[3].date() - r[2]).days) <= 1
 
 
 def test_boolean_flag_and_negation_leave_nulls_out(spark):

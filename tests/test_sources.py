@@ -167,7 +167,7 @@ def test_parquet_folders_read_as_one_table(spark, tmp_path):
     a, b = str(tmp_path / "a"), str(tmp_path / "b")
     files.write_parquet(df, a, codec="snappy")
     files.write_parquet(df, b, codec="gzip")
-    assert files.read_parquet(spark, a, b).count() == 6
+    assert spark.read.parquet(a, b).count() == 6
 
 
 def test_stock_schema_constants():
