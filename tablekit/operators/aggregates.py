@@ -41,11 +41,6 @@ def mean_with_default(c: str | Column, default=0) -> Column:
     return F.avg(F.coalesce(_col(c), F.lit(default))).cast("double")
 
 
-def count_where(cond: Column) -> Column:
-    """Rows where the condition holds (null counts as false)."""
-    return F.count_if(F.coalesce(cond, F.lit(False)))
-
-
 def distinct_estimate(df: DataFrame, column: str, rsd: float = 0.05) -> DataFrame:
     """HyperLogLog++ estimate and exact count of distinct non-null values, one row."""
     return df.agg(

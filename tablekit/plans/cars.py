@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tablekit import tables
 from tablekit.functions import text
-from tablekit.operators.aggregates import count_where
 from tablekit.operators.records import conform_schema
 from tablekit.sources import files
 
@@ -61,7 +60,7 @@ def summary_stats(cars: DataFrame, powerful_hp: int = POWERFUL_HP) -> DataFrame:
     hp = F.col("Horsepower")
     return cars.agg(
         F.count(F.lit(1)).alias("n_cars"),
-        count_where(F.coalesce(hp, F.lit(0)) > powerful_hp).alias("n_powerful"),
+        F.count_if(F.coalesce(hp, F.lit(0)) > powerful_hp).alias("n_powerful"),
         F.try_divide(F.sum(F.coalesce(hp, F.lit(0))), F.count(F.lit(1))).cast("double").alias("avg_hp_missing_zero"),
         F.avg(hp).cast("double").alias("avg_hp"),
         F.min(hp).alias("min_hp"),
