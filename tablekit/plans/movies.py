@@ -28,6 +28,11 @@ UNKNOWN_GENRE = "unknown"
 AS_OF = "2025-01-01"
 
 
+def title_and_release(movies: DataFrame) -> DataFrame:
+    """Each movie's title and release-date text, projected (only these columns are read)."""
+    return movies.select("Title", "Release_Date")
+
+
 def total_gross_column(movies: DataFrame) -> DataFrame:
     """Movies with Total_profit = US gross + worldwide gross (null if either is missing)."""
     return movies.select(
@@ -308,6 +313,7 @@ rating_correlation_job = _job(rating_correlation)
 releases_per_year_job = _job(releases_per_year)
 us_gross_mean_missing_zero_job = _job(us_gross_mean_missing_zero)
 overview_job = _job(overview)
+title_and_release_job = _job(title_and_release)
 
 
 def approx_distinct_job(spark: SparkSession, sf_dir: str, column: str = "Major_Genre", rsd: float = 0.05) -> DataFrame:
@@ -433,3 +439,4 @@ SELECT count(*) AS n_movies, count(Major_Genre) AS n_with_genre, count(DISTINCT
        avg(Rotten_Tomatoes_Rating) AS avg_rotten_tomatoes, stddev_samp(Rotten_Tomatoes_Rating) AS stddev_rotten_tomatoes
 FROM movies
 """
+MOVIES_TITLE_RELEASE_SQL = "SELECT Title, Release_Date FROM movies"

@@ -87,3 +87,15 @@ def test_job_parameters_pass_through(spark, data_dir):
     ages = movies.release_dates_job(spark, tables_dir, as_of="2030-01-01").where("Movie_age IS NOT NULL")
     later = movies.release_dates_job(spark, tables_dir).where("Movie_age IS NOT NULL")
     assert ages.agg({"Movie_age": "min"}).first()[0] > later.agg({"Movie_age": "min"}).first()[0]
+
+
+def test_projection_forms_agree(spark, data_dir):
+    import os
+
+    from tablekit import tables
+    from tablekit.plans import movies
+
+    m = tables.load(spark, os.path.join(data_dir, "odd"), "movies")
+    forms = [movies.title_and_release(m), m.select(m["Title"], F.col("Release_Date")), m.selectExpr("Title", "Release_Date")]
+    rows = [sorted(map(tuple, f.collect()), key=str) for f in forms]
+    assert rows[0] == rows[1] == rows[2]

@@ -51,6 +51,7 @@ CASES = [
     (cars.cars_per_maker_job, cars.CARS_PER_MAKE_SQL),
     (cars.american_powerful_job, cars.CARS_AMERICAN_POWERFUL_SQL),
     (movies.overview_job, movies.MOVIES_OVERVIEW_SQL),
+    (movies.title_and_release_job, movies.MOVIES_TITLE_RELEASE_SQL),
     (movies.us_gross_mean_missing_zero_job, movies.MOVIES_US_GROSS_MISSING_ZERO_SQL),
     (movies.genre_summary_job, movies.GENRE_SUMMARY_SQL),
     (movies.genre_counts_job, movies.GENRE_MOVIE_COUNTS_SQL),
