@@ -218,3 +218,12 @@ def test_bucketed_tables_join_without_a_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_catalog_listing_reports_every_table_of_the_database(spark):
+    db = f"catalog_{uuid.uuid4().hex[:8]}"
+    warehouse.create_database(spark, db)
+    warehouse.save_table(spark.createDataFrame([(1,)], "z int"), db, "earlier")
+    a = spark.createDataFrame([(1,), (2,)], "x int")
+    listing = {(r.table_name, r.rows) for r in exports.catalog_listing(spark, {"cars": a}, db).collect()}
+    assert listing == {("earlier", 1), ("cars", 2)}
