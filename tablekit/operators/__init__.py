@@ -1,0 +1 @@
+"""DataFrame operators: joins, skew handling, ordering, aggregates, record binding, comparison."""

@@ -1,0 +1 @@
+"""Reading and writing: files, JDBC databases and the warehouse catalog."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: incremental ingestion with checkpointed progress."""
