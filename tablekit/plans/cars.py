@@ -95,6 +95,15 @@ def cars_per_maker(cars: DataFrame) -> DataFrame:
     return cars.groupBy(maker_of().alias("make")).agg(F.count(F.lit(1)).alias("n_cars"))
 
 
+def mpg_by_origin_year(cars: DataFrame) -> DataFrame:
+    """Cars and mean miles per gallon (of cars that report it) per origin and model year."""
+    year = F.year(F.try_to_date(F.col("Year"), "yyyy-MM-dd")).alias("model_year")
+    return cars.groupBy("Origin", year).agg(
+        F.count(F.lit(1)).alias("n_cars"),
+        F.avg("Miles_per_Gallon").cast("double").alias("avg_mpg"),
+    )
+
+
 def american_powerful(cars: DataFrame, min_hp: int = 150) -> DataFrame:
     """American cars above a horsepower, as a conjunction of column predicates."""
     return cars.where((F.col("Origin") == "USA") & (F.col("Horsepower") > min_hp))
@@ -188,6 +197,11 @@ def american_powerful_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return american_powerful(_cars(spark, sf_dir))
 
 
+def mpg_by_origin_year_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean fuel economy per origin and model year."""
+    return mpg_by_origin_year(_cars(spark, sf_dir))
+
+
 def distinct_origins_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct car origins."""
     return distinct_origins(_cars(spark, sf_dir))
@@ -236,3 +250,8 @@ GROUP BY 1
 """
 
 CARS_AMERICAN_POWERFUL_SQL = "SELECT * FROM cars WHERE Origin = 'USA' AND Horsepower > 150"
+
+CARS_MPG_BY_ORIGIN_YEAR_SQL = """
+SELECT Origin, year(try_strptime(Year, '%Y-%m-%d')) AS model_year, count(*) AS n_cars, avg(Miles_per_Gallon) AS avg_mpg
+FROM cars GROUP BY 1, 2
+"""

@@ -193,6 +193,27 @@ def department_current_pay(
     )
 
 
+def salary_growth(salaries: DataFrame) -> DataFrame:
+    """Per employee with a paid row: the first and the latest salary and their ratio.
+
+    First is the earliest start (ties: the lower salary), latest the latest
+    start (ties: the higher salary); growth is latest / first (null when
+    first is 0). Both ends are arg-min/arg-max aggregates, combined
+    map-side, so a payroll number with many rows is reduced in every task.
+    """
+    paid = salaries.where(F.col("salary").isNotNull())
+    ends = paid.groupBy("emp_no").agg(
+        F.min(F.struct("from_date", "salary")).alias("_first"),
+        F.max(F.struct("from_date", "salary")).alias("_last"),
+    )
+    return ends.select(
+        "emp_no",
+        F.col("_first.salary").alias("first_salary"),
+        F.col("_last.salary").alias("last_salary"),
+        F.try_divide(F.col("_last.salary").cast("double"), F.col("_first.salary").cast("double")).alias("growth"),
+    )
+
+
 def max_salary_per_employee(employees: DataFrame, salaries: DataFrame) -> DataFrame:
     """Employees that have salary rows, with their highest salary (null if all null)."""
     best = salaries.groupBy("emp_no").agg(F.max("salary").alias("max_salary"))
@@ -347,6 +368,11 @@ def department_current_pay_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def salary_growth_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """First and latest salary per employee and their ratio."""
+    return salary_growth(_t(spark, sf_dir, "salaries"))
+
+
 def employee_max_salary_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each employee with salary rows and their highest salary."""
     return max_salary_per_employee(_t(spark, sf_dir, "employees"), _t(spark, sf_dir, "salaries"))
@@ -466,3 +492,16 @@ SELECT d.dept_name, count(*) AS n_employees, avg(s.salary) AS avg_salary,
 FROM m JOIN s ON m.emp_no = s.emp_no JOIN departments d ON m.dept_no = d.dept_no
 GROUP BY d.dept_name
 """
+
+EMPLOYEE_SALARY_GROWTH_SQL = """
+WITH ranked AS (
+  SELECT emp_no, salary,
+         row_number() OVER (PARTITION BY emp_no ORDER BY from_date ASC, salary ASC) AS first_rn,
+         row_number() OVER (PARTITION BY emp_no ORDER BY from_date DESC, salary DESC) AS last_rn
+  FROM salaries WHERE salary IS NOT NULL)
+SELECT emp_no, max(CASE WHEN first_rn = 1 THEN salary END) AS first_salary,
+       max(CASE WHEN last_rn = 1 THEN salary END) AS last_salary,
+       CASE WHEN max(CASE WHEN first_rn = 1 THEN salary END) <> 0
+            THEN max(CASE WHEN last_rn = 1 THEN salary END)::DOUBLE / max(CASE WHEN first_rn = 1 THEN salary END) END AS growth
+FROM ranked GROUP BY emp_no
+"""

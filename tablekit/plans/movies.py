@@ -158,6 +158,20 @@ def overview(movies: DataFrame) -> DataFrame:
     )
 
 
+def best_movie_per_director(movies: DataFrame) -> DataFrame:
+    """Each director's highest-rated movie (ties: the smallest title); unrated movies are left out.
+
+    An arg-max aggregate rather than a window per director, so a prolific
+    director's rows are reduced in every task before the shuffle.
+    """
+    rated = movies.where(F.col("Director").isNotNull() & F.col("IMDB_Rating").isNotNull())
+    # Ratings high first, then titles small first: negate the rating, keep the title.
+    best = rated.groupBy("Director").agg(
+        F.min(F.struct((-F.col("IMDB_Rating")).alias("neg"), F.col("Title").alias("t"))).alias("_b")
+    )
+    return best.select("Director", F.col("_b.t").alias("Title"), (-F.col("_b.neg")).alias("IMDB_Rating"))
+
+
 def distinct_directors(movies: DataFrame) -> DataFrame:
     """Number of distinct directors (exact)."""
     return movies.agg(F.count_distinct(F.col("Director")).cast("long").alias("n_directors"))
@@ -314,6 +328,7 @@ releases_per_year_job = _job(releases_per_year)
 us_gross_mean_missing_zero_job = _job(us_gross_mean_missing_zero)
 overview_job = _job(overview)
 title_and_release_job = _job(title_and_release)
+best_movie_per_director_job = _job(best_movie_per_director)
 
 
 def approx_distinct_job(spark: SparkSession, sf_dir: str, column: str = "Major_Genre", rsd: float = 0.05) -> DataFrame:
@@ -440,3 +455,10 @@ SELECT count(*) AS n_movies, count(Major_Genre) AS n_with_genre, count(DISTINCT
 FROM movies
 """
 MOVIES_TITLE_RELEASE_SQL = "SELECT Title, Release_Date FROM movies"
+BEST_MOVIE_PER_DIRECTOR_SQL = """
+SELECT Director, Title, IMDB_Rating FROM (
+  SELECT Director, Title, IMDB_Rating,
+         row_number() OVER (PARTITION BY Director ORDER BY IMDB_Rating DESC, Title ASC) AS rn
+  FROM movies WHERE Director IS NOT NULL AND IMDB_Rating IS NOT NULL)
+WHERE rn = 1
+"""

@@ -52,6 +52,9 @@ CASES = [
     (cars.american_powerful_job, cars.CARS_AMERICAN_POWERFUL_SQL),
     (movies.overview_job, movies.MOVIES_OVERVIEW_SQL),
     (movies.title_and_release_job, movies.MOVIES_TITLE_RELEASE_SQL),
+    (hr.salary_growth_job, hr.EMPLOYEE_SALARY_GROWTH_SQL),
+    (movies.best_movie_per_director_job, movies.BEST_MOVIE_PER_DIRECTOR_SQL),
+    (cars.mpg_by_origin_year_job, cars.CARS_MPG_BY_ORIGIN_YEAR_SQL),
     (movies.us_gross_mean_missing_zero_job, movies.MOVIES_US_GROSS_MISSING_ZERO_SQL),
     (movies.genre_summary_job, movies.GENRE_SUMMARY_SQL),
     (movies.genre_counts_job, movies.GENRE_MOVIE_COUNTS_SQL),
