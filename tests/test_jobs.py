@@ -198,3 +198,13 @@ def test_daily_returns_on_built_quotes(spark):
     }
     plan = stocks.daily_returns(df)._jdf.queryExecution().executedPlan().toString()
     assert "partitionBy" not in plan and "windowspecdefinition(symbol" not in plan
+
+
+def test_best_department_sql_and_dataframe_forms_agree(spark, hr_rows):
+    employees, dept_emp, departments, salaries = hr_rows
+    by_df = hr.best_department(hr.cohort_department_pay(employees, dept_emp, departments, salaries)).collect()
+    by_sql = hr.best_department(hr.cohort_department_pay_sql(spark, employees, dept_emp, departments, salaries)).collect()
+    assert [tuple(r) for r in by_df] == [tuple(r) for r in by_sql]
+    full_df = sorted(map(tuple, hr.cohort_department_pay(employees, dept_emp, departments, salaries).collect()))
+    full_sql = sorted(map(tuple, hr.cohort_department_pay_sql(spark, employees, dept_emp, departments, salaries).collect()))
+    assert full_df == full_sql
