@@ -126,12 +126,14 @@ def cohort_department_pay_sql(
     salaries: DataFrame,
     lo=COHORT_START,
     hi=COHORT_END,
+    inclusive=True,
 ) -> DataFrame:
     """The cohort pay report in SQL over temporary views, with comma joins in WHERE.
 
     Salaries are summed per employee in a subquery first, the same shape
     as ``cohort_department_pay``, so the two forms agree row for row.
     """
+    lower, upper = (">=", "<=") if inclusive else (">", "<")
     e_view, de_view = _view(employees, "employees"), _view(dept_emp, "dept_emp")
     d_view, s_view = _view(departments, "departments"), _view(salaries, "salaries")
     return spark.sql(
@@ -142,7 +144,7 @@ def cohort_department_pay_sql(
              (SELECT emp_no, count(*) AS n_rows, count(salary) AS n_paid,
                      sum(CAST(salary AS BIGINT)) AS total_pay
               FROM {s_view} GROUP BY emp_no) p
-        WHERE e.hire_date BETWEEN DATE '{lo}' AND DATE '{hi}'
+        WHERE e.hire_date {lower} DATE '{lo}' AND e.hire_date {upper} DATE '{hi}'
           AND e.emp_no = de.emp_no AND de.dept_no = d.dept_no AND e.emp_no = p.emp_no
         GROUP BY d.dept_name
         """
@@ -339,7 +341,7 @@ def hires_cohort_count_sql_job(spark: SparkSession, sf_dir: str, lo=COHORT_START
     return cohort_count_sql(spark, _t(spark, sf_dir, "employees"), lo, hi, inclusive)
 
 
-def cohort_department_avg_salary_sql_job(spark: SparkSession, sf_dir: str, lo=COHORT_START, hi=COHORT_END) -> DataFrame:
+def cohort_department_avg_salary_sql_job(spark: SparkSession, sf_dir: str, lo=COHORT_START, hi=COHORT_END, inclusive=True) -> DataFrame:
     """The cohort pay report in SQL."""
     return cohort_department_pay_sql(
         spark,
@@ -347,7 +349,7 @@ def cohort_department_avg_salary_sql_job(spark: SparkSession, sf_dir: str, lo=CO
         _t(spark, sf_dir, "dept_emp"),
         _t(spark, sf_dir, "departments"),
         _t(spark, sf_dir, "salaries"),
-        lo, hi,
+        lo, hi, inclusive,
     )
 
 

@@ -208,3 +208,10 @@ def test_best_department_sql_and_dataframe_forms_agree(spark, hr_rows):
     full_df = sorted(map(tuple, hr.cohort_department_pay(employees, dept_emp, departments, salaries).collect()))
     full_sql = sorted(map(tuple, hr.cohort_department_pay_sql(spark, employees, dept_emp, departments, salaries).collect()))
     assert full_df == full_sql
+
+
+def test_open_range_forms_agree(spark, hr_rows):
+    employees, dept_emp, departments, salaries = hr_rows
+    by_df = sorted(map(tuple, hr.cohort_department_pay(employees, dept_emp, departments, salaries, inclusive=False).collect()))
+    by_sql = sorted(map(tuple, hr.cohort_department_pay_sql(spark, employees, dept_emp, departments, salaries, inclusive=False).collect()))
+    assert by_df == by_sql
