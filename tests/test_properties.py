@@ -119,3 +119,33 @@ def test_text_lines_and_csv_reader_agree(spark, tmp_path_factory, quotes):
     by_lines = stocks.load_text_records(spark, str(folder))
     by_csv = stocks.load_csv(spark, str(folder))
     assert same_rows(by_lines, by_csv).first()["same"]
+
+
+row = st.tuples(st.one_of(st.none(), st.integers(-50, 250)), st.one_of(st.none(), st.integers(-1000, 1000)))
+
+
+@settings(max_examples=60, deadline=None)
+@given(
+    st.lists(row, min_size=0, max_size=80),
+    st.integers(-20, 100),
+    st.integers(-20, 300),
+    st.integers(1, 12),
+    st.lists(st.integers(-50, 250), max_size=3),
+    st.integers(1, 6),
+)
+def test_slice_predicates_partition_every_row_once(rows, lower, upper, slices, heavy, ways):
+    """Evaluated by DuckDB, the WHERE clauses put each row in exactly one slice."""
+    import duckdb
+
+    from tablekit.sources.jdbc import slice_predicates
+
+    con = duckdb.connect()
+    con.execute('CREATE TABLE t (rid INTEGER, "emp_no" BIGINT, "salary" INTEGER)')
+    if rows:
+        con.executemany("INSERT INTO t VALUES (?, ?, ?)", [(i, k, v) for i, (k, v) in enumerate(rows)])
+    preds = slice_predicates("emp_no", lower, upper, slices, heavy, "salary", ways)
+    hits = {}
+    for p in preds:
+        for (rid,) in con.execute(f"SELECT rid FROM t WHERE {p}").fetchall():
+            hits[rid] = hits.get(rid, 0) + 1
+    assert hits == {i: 1 for i in range(len(rows))}
