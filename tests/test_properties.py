@@ -149,3 +149,27 @@ def test_slice_predicates_partition_every_row_once(rows, lower, upper, slices, h
         for (rid,) in con.execute(f"SELECT rid FROM t WHERE {p}").fetchall():
             hits[rid] = hits.get(rid, 0) + 1
     assert hits == {i: 1 for i in range(len(rows))}
+
+
+cell = st.one_of(st.none(), st.sampled_from(["", "a", "b", " a"]))
+num = st.one_of(st.none(), st.sampled_from([0.0, -0.0, 1.5, float("nan")]))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(st.lists(st.tuples(cell, num), max_size=25), st.lists(st.tuples(cell, num), max_size=25))
+def test_multiset_comparison_matches_counting(spark, left, right):
+    """Equal exactly when each row occurs equally often (NaN equals NaN, -0.0 equals 0.0)."""
+    from collections import Counter
+
+    from tablekit.operators.compare import multiset_difference_count
+
+    def key(r):
+        s, x = r
+        return (s, None if x is None else ("nan" if x != x else x + 0.0))
+
+    a = spark.createDataFrame(left, "s string, x double")
+    b = spark.createDataFrame(right, "s string, x double")
+    got = multiset_difference_count(a, b).first()
+    ca, cb = Counter(map(key, left)), Counter(map(key, right))
+    assert got["differing"] == sum(1 for k in set(ca) | set(cb) if ca[k] != cb[k])
+    assert (got["rows_left"] or 0, got["rows_right"] or 0) == (len(left), len(right))
