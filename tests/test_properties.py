@@ -173,3 +173,25 @@ def test_multiset_comparison_matches_counting(spark, left, right):
     ca, cb = Counter(map(key, left)), Counter(map(key, right))
     assert got["differing"] == sum(1 for k in set(ca) | set(cb) if ca[k] != cb[k])
     assert (got["rows_left"] or 0, got["rows_right"] or 0) == (len(left), len(right))
+
+
+fact_key = st.one_of(st.none(), st.integers(0, 6), st.just(1))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(
+    st.lists(st.tuples(fact_key, st.integers(0, 3)), min_size=1, max_size=60),
+    st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 8)), st.sampled_from(["x", "y"])), max_size=10),
+    st.sampled_from([0.05, 0.2, 0.5]),
+    st.integers(2, 9),
+)
+def test_salted_join_equals_plain_join(spark, facts, dims, share, buckets):
+    """Salting heavy keys never changes a join's result, for every supported join type."""
+    from tablekit.operators.skew import salted_join
+
+    big = spark.createDataFrame(facts, "k int, v int")
+    other = spark.createDataFrame(dims, "k int, d string")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plain = sorted(map(tuple, big.join(other, ["k"], how).collect()), key=repr)
+        salted = sorted(map(tuple, salted_join(big, other, ["k"], how, min_share=share, buckets=buckets).collect()), key=repr)
+        assert salted == plain, how
