@@ -195,3 +195,30 @@ def test_salted_join_equals_plain_join(spark, facts, dims, share, buckets):
         plain = sorted(map(tuple, big.join(other, ["k"], how).collect()), key=repr)
         salted = sorted(map(tuple, salted_join(big, other, ["k"], how, min_share=share, buckets=buckets).collect()), key=repr)
         assert salted == plain, how
+
+
+ids_array = st.one_of(st.none(), st.lists(st.one_of(st.none(), st.integers(0, 7)), max_size=5))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(st.lists(ids_array, min_size=1, max_size=15), st.sets(st.integers(0, 9), max_size=8))
+def test_array_joins_match_brute_force(spark, arrays, keys):
+    """Inner and full outer array-membership pairings against nested Python loops."""
+    from tablekit.operators.joins import join_array_member, join_pairs_array_full
+
+    left = spark.createDataFrame(list(enumerate(arrays)), "lid int, ids array<int>")
+    right = spark.createDataFrame([(k, f"g{k}") for k in sorted(keys)], "key int, tag string")
+    inner = sorted((r.lid, r.tag) for r in join_array_member(left, right, "ids", "key").collect())
+    want_inner = sorted((i, f"g{k}") for i, arr in enumerate(arrays) for k in sorted(keys) if arr and k in arr)
+    assert inner == want_inner
+    full = sorted(
+        ((r._1.lid if r._1 else -1), (r._2.tag if r._2 else "")) for r in join_pairs_array_full(left, right, "lid", "ids", "key").collect()
+    )
+    matched_lids = {i for i, _ in want_inner}
+    matched_tags = {t for _, t in want_inner}
+    want_full = sorted(
+        want_inner
+        + [(i, "") for i in range(len(arrays)) if i not in matched_lids]
+        + [(-1, f"g{k}") for k in keys if f"g{k}" not in matched_tags]
+    )
+    assert full == want_full
