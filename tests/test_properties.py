@@ -222,3 +222,45 @@ def test_array_joins_match_brute_force(spark, arrays, keys):
         + [(-1, f"g{k}") for k in keys if f"g{k}" not in matched_tags]
     )
     assert full == want_full
+
+
+title_row = st.tuples(
+    st.integers(1, 4),
+    st.one_of(st.none(), st.sampled_from(["A", "B", "Staff", "a"])),
+    st.one_of(st.none(), st.dates(dt.date(1990, 1, 1), dt.date(1990, 1, 5))),
+    st.one_of(st.none(), st.dates(dt.date(1991, 1, 1), dt.date(1991, 1, 4)), st.just(dt.date(9999, 1, 1))),
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(st.lists(title_row, min_size=1, max_size=30))
+def test_latest_title_matches_sorting(spark, rows):
+    """Latest row: greatest to_date (null lowest), then greatest from_date (null lowest), then smallest title (null last)."""
+    from tablekit.plans.hr import latest_title_rows
+
+    df = spark.createDataFrame(rows, "emp_no bigint, title string, from_date date, to_date date")
+    got = {r.emp_no: (r.title, r.to_date) for r in latest_title_rows(df).collect()}
+
+    def key(r):
+        _, title, frm, to = r
+        return (to is None, -(to.toordinal() if to else 0), frm is None, -(frm.toordinal() if frm else 0), title is None, title or "")
+
+    want = {}
+    for emp in {r[0] for r in rows}:
+        best = min((r for r in rows if r[0] == emp), key=key)
+        want[emp] = (best[1], best[3])
+    assert got == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(st.lists(st.tuples(st.sampled_from(["p", "q", "r", "s"]), st.one_of(st.none(), st.integers(0, 5))), max_size=30), st.integers(0, 8))
+def test_top_k_with_position_matches_sorting(spark, rows, k):
+    """Numbered top-k under a total order equals Python's sort and slice."""
+    from pyspark.sql import functions as F
+
+    from tablekit.operators.ordering import top_k_with_position
+
+    df = spark.createDataFrame(rows, "t string, v int").where("v IS NOT NULL")
+    got = [(r.position, r.t, r.v) for r in top_k_with_position(df, [F.col("v").desc(), F.col("t").asc()], k).collect()]
+    ranked = sorted((r for r in rows if r[1] is not None), key=lambda r: (-r[1], r[0]))[:k]
+    assert got == [(i + 1, t, v) for i, (t, v) in enumerate(ranked)]
