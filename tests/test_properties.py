@@ -264,3 +264,74 @@ def test_top_k_with_position_matches_sorting(spark, rows, k):
     got = [(r.position, r.t, r.v) for r in top_k_with_position(df, [F.col("v").desc(), F.col("t").asc()], k).collect()]
     ranked = sorted((r for r in rows if r[1] is not None), key=lambda r: (-r[1], r[0]))[:k]
     assert got == [(i + 1, t, v) for i, (t, v) in enumerate(ranked)]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(
+    st.lists(st.tuples(st.integers(1, 6), st.one_of(st.none(), st.dates(dt.date(1998, 12, 30), dt.date(2000, 1, 2)))), min_size=1, max_size=8, unique_by=lambda r: r[0]),
+    st.lists(st.tuples(st.integers(1, 7), st.one_of(st.none(), st.sampled_from(["d1", "d2", "d9"]))), max_size=12),
+    st.lists(st.tuples(st.integers(1, 7), st.one_of(st.none(), st.integers(0, 100))), max_size=25),
+)
+def test_cohort_pay_matches_pairwise_brute_force(spark, employees, memberships, pays):
+    """Per department: membership x salary pairs of cohort employees, mean of non-null salaries."""
+    from tablekit.plans.hr import cohort_department_pay
+
+    emp = spark.createDataFrame([(e, d) for e, d in employees], "emp_no bigint, hire_date date")
+    de = spark.createDataFrame(memberships, "emp_no bigint, dept_no string")
+    deps = spark.createDataFrame([("d1", "One"), ("d2", "Two")], "dept_no string, dept_name string")
+    sal = spark.createDataFrame(pays, "emp_no bigint, salary int")
+    got = {r.dept_name: (r.n_rows, r.avg_salary) for r in cohort_department_pay(emp, de, deps, sal).collect()}
+    cohort = {e for e, d in employees if d is not None and dt.date(1999, 1, 1) <= d <= dt.date(2000, 1, 1)}
+    names = {"d1": "One", "d2": "Two"}
+    pairs = {}
+    for e, dno in memberships:
+        if e in cohort and dno in names:
+            for pe, s in pays:
+                if pe == e:
+                    pairs.setdefault(names[dno], []).append(s)
+    want = {}
+    for name, ss in pairs.items():
+        paid = [s for s in ss if s is not None]
+        want[name] = (len(ss), sum(paid) / len(paid) if paid else None)
+    assert got.keys() == want.keys()
+    for name in got:
+        assert got[name][0] == want[name][0]
+        assert (got[name][1] is None and want[name][1] is None) or abs(got[name][1] - want[name][1]) < 1e-9
+
+
+quote = st.tuples(
+    st.sampled_from(["AAAAA", "BBBBB"]),
+    st.one_of(st.none(), st.just(""), st.dates(dt.date(2000, 1, 3), dt.date(2000, 1, 12)).map(lambda d: d.strftime("%b %d %Y"))),
+    st.one_of(st.none(), st.sampled_from([1.0, 2.0, 4.0])),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(st.lists(quote, min_size=1, max_size=30))
+def test_histories_and_returns_match_python(spark, quotes):
+    """Symbol histories are complete and sorted; daily returns follow the trading calendar."""
+    from tablekit.plans import stocks
+
+    df = spark.createDataFrame(quotes, "symbol string, date string, price double")
+    parsed = [(s, dt.datetime.strptime(d, "%b %d %Y").date() if d else None, p) for s, d, p in quotes]
+
+    hist = {r.symbol: (r.n_quotes, [tuple(q) for q in r.quotes]) for r in stocks.symbol_histories(df).collect()}
+    for sym in {s for s, _, _ in parsed}:
+        mine = [(d, p) for s, d, p in parsed if s == sym]
+        order = sorted(mine, key=lambda q: (q[0] is not None, q[0] or dt.date.min, q[1] is not None, q[1] or 0.0))
+        assert hist[sym] == (len(mine), order)
+
+    closes = {}
+    for s, d, p in parsed:
+        if d is not None and p is not None:
+            closes.setdefault((s, d), []).append(p)
+    close = {k: sum(v) / len(v) for k, v in closes.items()}
+    days = sorted({d for _, d in close})
+    prev_day = {d: (days[i - 1] if i else None) for i, d in enumerate(days)}
+    got = {(r.symbol, r.date): (r.close, r.prev_date, r.prev_close, r.daily_return) for r in stocks.daily_returns(df).collect()}
+    want = {}
+    for (s, d), c in close.items():
+        pd_ = prev_day[d]
+        pc = close.get((s, pd_)) if pd_ else None
+        want[(s, d)] = (c, pd_, pc, (c / pc - 1) if pc else None)
+    assert got == want
