@@ -227,3 +227,13 @@ def test_catalog_listing_reports_every_table_of_the_database(spark):
     a = spark.createDataFrame([(1,), (2,)], "x int")
     listing = {(r.table_name, r.rows) for r in exports.catalog_listing(spark, {"cars": a}, db).collect()}
     assert listing == {("earlier", 1), ("cars", 2)}
+
+
+def test_slice_count_grows_with_the_table(spark):
+    conn = jdbc.embedded_connection(f"t_{uuid.uuid4().hex[:8]}")
+    df = spark.range(0, 5000).selectExpr("id AS emp_no", "CAST(id % 97 AS INT) AS salary")
+    jdbc.write_table(df, conn, "pay")
+    few = jdbc.slice_plan(spark, conn, "pay", "emp_no", 2)
+    many = jdbc.slice_plan(spark, conn, "pay", "emp_no", 2, rows_per_slice=500)
+    assert len(few) == 2 and len(many) == 10
+    assert same_rows(df, jdbc.read_table(spark, conn, "pay", predicates=many)).first()["same"]
