@@ -9,10 +9,12 @@ into equi-joins on the exploded, de-duplicated array (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablekit import tables
 from tablekit.operators.joins import (
     anti_join_nulls_apart,
+    explode_members,
     join_array_member,
     join_pairs,
     join_pairs_array_full,
@@ -60,6 +62,34 @@ def player_guitar_full_pairs(players: DataFrame, guitars: DataFrame) -> DataFram
     return join_pairs_array_full(players, guitars, "id", "guitars", "id")
 
 
+def guitar_player_counts(players: DataFrame, guitars: DataFrame) -> DataFrame:
+    """Every guitar with the number of distinct players whose list names it (0 if none).
+
+    The (guitar, player) pairs are de-duplicated and counted with partial
+    aggregation, so a popular guitar is combined in every task before the
+    shuffle; guitars join the counts, so unplayed ones get 0.
+    """
+    pairs = (
+        explode_members(players.select("id", "guitars"), "guitars", "guitar_id")
+        .where(F.col("guitar_id").isNotNull())
+        .select("guitar_id", F.col("id").alias("player_id"))
+    )
+    counts = pairs.groupBy("guitar_id").agg(F.count_distinct("player_id").alias("n_players"))
+    return guitars.join(counts, guitars["id"] == counts["guitar_id"], "left").select(
+        guitars["id"].alias("guitar_id"), "model", "make", "guitarType",
+        F.coalesce(F.col("n_players"), F.lit(0)).cast("long").alias("n_players"),
+    )
+
+
+def band_sizes(players: DataFrame, bands: DataFrame) -> DataFrame:
+    """Every band with its number of players (0 if none); players of unknown bands are left out."""
+    counts = players.where(F.col("band").isNotNull()).groupBy("band").agg(F.count(F.lit(1)).alias("n_players"))
+    return bands.join(counts, bands["id"] == counts["band"], "left").select(
+        bands["id"].alias("band_id"), bands["name"].alias("band_name"),
+        F.coalesce(F.col("n_players"), F.lit(0)).cast("long").alias("n_players"),
+    )
+
+
 def load_typed_players(spark: SparkSession, path) -> DataFrame:
     """Guitar players from JSON lines; id and name are required."""
     schema = declared(tables.GUITAR_PLAYERS, ["id", "name"])
@@ -113,6 +143,16 @@ def guitar_matches_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return player_guitar_matches(tables.load(spark, sf_dir, "guitar_players"), tables.load(spark, sf_dir, "guitars"))
 
 
+def guitar_player_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct players per guitar."""
+    return guitar_player_counts(tables.load(spark, sf_dir, "guitar_players"), tables.load(spark, sf_dir, "guitars"))
+
+
+def band_sizes_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Players per band."""
+    return band_sizes(*_pb(spark, sf_dir))
+
+
 def guitar_full_pairs_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Full outer pairs of players and guitars by array membership."""
     return player_guitar_full_pairs(tables.load(spark, sf_dir, "guitar_players"), tables.load(spark, sf_dir, "guitars"))
@@ -155,3 +195,13 @@ SELECT {_PLAYER_STRUCT}, NULL FROM guitar_players p WHERE p.id NOT IN (SELECT pi
 UNION ALL
 SELECT NULL, {_GUITAR_STRUCT} FROM guitars g WHERE g.id NOT IN (SELECT gid FROM m)
 """
+GUITAR_PLAYER_COUNTS_SQL = """
+SELECT g.id AS guitar_id, g.model, g.make, g.guitarType,
+       (SELECT count(DISTINCT p.id) FROM guitar_players p WHERE list_contains(p.guitars, g.id)) AS n_players
+FROM guitars g
+"""
+BAND_SIZES_SQL = """
+SELECT b.id AS band_id, b.name AS band_name,
+       (SELECT count(*) FROM guitar_players p WHERE p.band = b.id) AS n_players
+FROM bands b
+"""

@@ -90,6 +90,8 @@ CASES = [
     (music.guitar_matches_job, music.GUITARIST_GUITAR_MATCHES_SQL),
     (music.band_pairs_job, music.GUITARIST_BAND_PAIRS_SQL),
     (music.guitar_full_pairs_job, music.GUITARIST_GUITAR_FULL_PAIRS_SQL),
+    (music.guitar_player_counts_job, music.GUITAR_PLAYER_COUNTS_SQL),
+    (music.band_sizes_job, music.BAND_SIZES_SQL),
     (stocks.symbol_histories_job, stocks.STOCKS_SYMBOL_HISTORIES_SQL),
     (stocks.save_mode_semantics_job, stocks.SAVE_MODE_SEMANTICS_SQL),
     (exports.catalog_listing_job, exports.CATALOG_LISTING_SQL),
