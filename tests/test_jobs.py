@@ -215,3 +215,16 @@ def test_open_range_forms_agree(spark, hr_rows):
     by_df = sorted(map(tuple, hr.cohort_department_pay(employees, dept_emp, departments, salaries, inclusive=False).collect()))
     by_sql = sorted(map(tuple, hr.cohort_department_pay_sql(spark, employees, dept_emp, departments, salaries, inclusive=False).collect()))
     assert by_df == by_sql
+
+
+def test_band_sizes_and_guitar_counts_on_built_rows(spark):
+    from tablekit.plans import music
+
+    players = spark.createDataFrame(
+        [(1, "p1", [10, 10, None], 7), (2, "p2", [10, 11], None), (3, "p3", None, 99), (4, "p4", [], 7)],
+        "id bigint, name string, guitars array<bigint>, band bigint",
+    )
+    bands = spark.createDataFrame([(7, "Seven", None, None), (8, "Eight", "X", 1990)], "id bigint, name string, hometown string, year bigint")
+    guitars = spark.createDataFrame([(10, "m10", "k", "t"), (11, "m11", None, None), (12, "m12", "k", "t")], "id bigint, model string, make string, guitarType string")
+    assert {(r.band_id, r.n_players) for r in music.band_sizes(players, bands).collect()} == {(7, 2), (8, 0)}
+    assert {(r.guitar_id, r.n_players) for r in music.guitar_player_counts(players, guitars).collect()} == {(10, 2), (11, 1), (12, 0)}
