@@ -114,3 +114,17 @@ def test_anti_join_passes_null_keys_through(spark):
     plain = sorted(map(tuple, left.join(right, left["band"] == right["id"], "left_anti").collect()), key=str)
     apart = sorted(map(tuple, anti_join_nulls_apart(left, right, "band", "id").collect()), key=str)
     assert apart == plain == sorted([(2, None), (3, 8), (4, None)], key=str)
+
+
+def test_salted_join_with_a_composite_key(spark):
+    facts = spark.range(0, 2000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id") % 9).alias("a"),
+        F.when(F.col("id") % 2 == 0, F.lit("x")).otherwise(F.lit("y")).alias("b"),
+        F.col("id").alias("v"),
+    ).union(spark.createDataFrame([(None, "x", -1), (1, None, -2)], "a long, b string, v long"))
+    dims = spark.createDataFrame([(1, "x", "hot"), (2, "y", "two"), (None, "x", "nul")], "a long, b string, d string")
+    assert [tuple(r) for r in heavy_keys(facts, ["a", "b"], 0.3).collect()] == [(1, "x")]
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plain = sorted(map(tuple, facts.join(dims, ["a", "b"], how).collect()), key=str)
+        salted = sorted(map(tuple, salted_join(facts, dims, ["a", "b"], how, min_share=0.3, buckets=5).collect()), key=str)
+        assert salted == plain, how
