@@ -1,4 +1,4 @@
-"""Date parsing and date arithmetic as column expressions.
+"""Date parsing and age in years as column expressions.
 
 Release dates arrive as free text in several layouts. A pattern either
 reads the whole text or gives null (no trimming, no trailing junk), and

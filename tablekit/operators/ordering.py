@@ -1,4 +1,4 @@
-"""Sorting, top-k and row limits.
+"""Global sorts, top-k and the least record.
 
 ``top_k`` is ``orderBy(...).limit(k)``, which Spark plans as a per-task
 top-k followed by a merge of k rows per task (no full sort, no shuffle of

@@ -1,4 +1,4 @@
-"""Music catalog joins: players with bands (every join type) and players with guitars.
+"""Music catalog jobs: players with bands (every join type), players with guitars, and counts per guitar and band.
 
 Players name one band by id and a list of guitars by id. The band joins
 are key equi-joins; the guitar joins are array-membership joins turned

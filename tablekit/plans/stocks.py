@@ -1,4 +1,4 @@
-"""Stock quote jobs: date typing, cheapest quote, symbol histories and file layout rewrites.
+"""Stock quote jobs: date typing, cheapest quote, histories, summaries, daily returns and file rewrites.
 
 Quote dates are stored as text like ``Jan 03 2000`` and typed with one
 pattern. A symbol's history is built in two steps (per symbol and year,
