@@ -99,3 +99,13 @@ def test_projection_forms_agree(spark, data_dir):
     forms = [movies.title_and_release(m), m.select(m["Title"], F.col("Release_Date")), m.selectExpr("Title", "Release_Date")]
     rows = [sorted(map(tuple, f.collect()), key=str) for f in forms]
     assert rows[0] == rows[1] == rows[2]
+
+
+def test_command_line_runner_passes_parameters(spark, data_dir, tmp_path):
+    import os
+
+    from tablekit.__main__ import main
+
+    out = str(tmp_path / "top")
+    main(["tablekit.plans.movies:top_worldwide_gross_job", os.path.join(data_dir, "sf0.001"), "--out", out, "--param", "k=3"])
+    assert spark.read.parquet(out).count() == 3
