@@ -145,7 +145,7 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """doc_id and class_id for every row of ``docs`` (doc_id, text).
+    """doc_id, class_id, class_size and node, a hash of the text, for every row of ``docs`` (doc_id, text).
 
     Documents belong to one class if a chain of links joins them: equal texts,
     or texts whose sets of five-word shingles have a Jaccard similarity of 0.8
@@ -170,7 +170,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     )
     members = members.join(sizes, "component").withColumn("order", F.xxhash64("node", F.lit(1)))
     # One document per distinct text brings the text along.
-    full = members.join(texts.dropDuplicates(["doc_id", "node"]), ["doc_id", "node"]).select("component", "parts", "node", "order", "text").checkpoint()
+    full = (
+        members.alias("m").join(texts.alias("t"), F.expr("m.node = t.node AND m.doc_id <=> t.doc_id"))
+        .select("m.component", "m.parts", "m.node", "m.order", "t.text").dropDuplicates(["node"]).checkpoint()
+    )
 
     part = F.pmod("order", F.col("parts"))
     rank = F.row_number().over(Window.partitionBy("component").orderBy("order"))
@@ -194,10 +197,24 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         more = against.select(*columns).unionByName(stragglers.select(*columns)).groupBy("component", "part", "rest_part").applyInPandas(_compare, "a long, b long")
         links = links.unionByName(more)
     classes = components(links)
-    labelled = ids.join(classes, "node", "left").select("doc_id", F.coalesce("component", "node").alias("label"))
-    return labelled.join(labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")), "label").select("doc_id", "class_id", "class_size")
+    labelled = ids.join(classes, "node", "left").select("doc_id", "node", F.coalesce("component", "node").alias("label"))
+    return labelled.join(labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")), "label").select(
+        "doc_id", "class_id", "class_size", "node", "label"
+    )
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without all but one of each class: the one with the smallest doc_id, null last.
+
+    Of rows that agree in doc_id and text, any one may stay.
+    """
+    classes = near_duplicate_classes(docs.select("doc_id", "text"))
+    first = classes.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first")).select("first.doc_id", "first.node")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"))
+    kept = rows.alias("r").join(first.alias("f"), F.expr("r.node = f.node AND r.doc_id <=> f.doc_id"), "left_semi")
+    return kept.dropDuplicates(["node"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of every document of a folder of tables."""
-    return near_duplicate_classes(tables.load(spark, base_dir, "documents").select("doc_id", "text"))
+    return near_duplicate_classes(tables.load(spark, base_dir, "documents").select("doc_id", "text")).select("doc_id", "class_id", "class_size")

@@ -194,7 +194,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     # Else it is compared with one occurrence of every other text around the anchor.
     open_places = found.where("first AND total > n").groupBy("node").agg(F.collect_list(F.struct("anchor", "place")).alias("places"))
-    texts = docs.join(docs.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(open_places, "node"), ["doc_id", "node"])
+    chosen = docs.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(open_places, "node")
+    texts = docs.alias("d").join(chosen.alias("c"), F.expr("d.node = c.node AND d.doc_id <=> c.doc_id")).select("d.node", "d.text", "c.places")
 
     around = F.transform(
         "places",
