@@ -56,10 +56,10 @@ def tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def keys_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """56-bit keys of each token (even) and of each pair of a token with the one before it (odd)."""
+    """54-bit keys of each token (even) and of each pair of a token with the one before it (odd)."""
     before = np.concatenate([[END], words[:-1]]) if len(words) else words
     pairs = mixed(before * np.uint64(3) + mixed(words, 41), 42)
-    return (words >> np.uint64(8)) & ~np.uint64(1), (pairs >> np.uint64(8)) | np.uint64(1)
+    return (words >> np.uint64(10)) & ~np.uint64(1), (pairs >> np.uint64(10)) | np.uint64(1)
 
 
 def planes(values: np.ndarray) -> bytes:
@@ -67,6 +67,17 @@ def planes(values: np.ndarray) -> bytes:
     return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
+def packed(ascending: np.ndarray) -> bytes:
+    """Ascending keys as differences, whose upper halves are small and are compressed."""
+    split = planes(np.diff(ascending, prepend=np.uint64(0)))
+    return split[: 4 * len(ascending)] + zlib.compress(split[4 * len(ascending) :], 1)
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    """Undoes ``packed`` for n keys."""
+    return np.cumsum(from_planes(data[: 4 * n] + zlib.decompress(data[4 * n :]), np.uint64), dtype=np.uint64)
+
+
 def from_planes(data: bytes, kind: type) -> np.ndarray:
     width = np.dtype(kind).itemsize
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
@@ -91,21 +102,22 @@ def unit_counts(units: DataFrame, ranges: int) -> DataFrame:
 
     def ask(table: pa.Table) -> pa.Table:
         keys, own, _, _ = distinct_keys(table)
-        part = ((keys >> np.uint64(24)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+        part = ((keys >> np.uint64(22)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
         cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]])) if len(keys) else np.zeros(1, np.int64)
         pieces = list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
         return pa.table({
             "unit": pa.array([table.column("unit")[0].as_py()] * len(pieces), pa.int64()),
             "part": pa.array(part[cuts[:-1]], pa.int64()),
-            "keys": pa.array([planes(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in pieces], pa.binary()),
+            "keys": pa.array([packed(keys[a:b]) for a, b in pieces], pa.binary()),
             "own": pa.array([planes(own[a:b]) for a, b in pieces], pa.binary()),
         })
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = [np.cumsum(from_planes(k.as_py(), np.uint64), dtype=np.uint64) for k in table.column("keys")]
+        own = [from_planes(o.as_py(), np.uint32) for o in table.column("own")]
+        asked = [unpacked(k.as_py(), len(o)) for k, o in zip(table.column("keys"), own)]
         keys, place = np.unique(np.concatenate(asked), return_inverse=True)
         total = np.zeros(len(keys), np.int64)
-        np.add.at(total, place, np.concatenate([from_planes(o.as_py(), np.uint32) for o in table.column("own")]))
+        np.add.at(total, place, np.concatenate(own))
         ends = np.cumsum([len(a) for a in asked])
         single = total[(keys & np.uint64(1)) == 0]
         found = [zlib.compress(planes(total[place[b - len(a) : b]].astype(np.uint64)), 1) for a, b in zip(asked, ends.tolist())]
