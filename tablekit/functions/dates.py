@@ -10,6 +10,7 @@ move with the clock.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -38,12 +39,28 @@ def _has_two_digit_year(pattern: str) -> bool:
     return 2 in runs
 
 
+def _shape(pattern: str) -> str:
+    """A regular expression for texts whose digit runs are as long as the pattern's; one letter stands for one or two digits."""
+    parts = []
+    for run in re.findall(r"([A-Za-z])(\1*)|([^A-Za-z]+)", pattern):
+        letter, more, other = run
+        if other:
+            parts.append(re.escape(other))
+        elif letter in "ML" and len(more) > 1:
+            parts.append(r"[^\d]+")
+        else:
+            parts.append(r"\d{1,2}" if not more else rf"\d{{{len(more) + 1}}}")
+    return rf"\A{''.join(parts)}\z"
+
+
 def parse_date(text: str | Column, pattern: str, pivot_year: int = TWO_DIGIT_YEAR_PIVOT) -> Column:
     """Date from text by one pattern; null when the whole text does not fit it.
 
     Spark reads ``yy`` as 20yy; with a pivot, years after it move back 100 years.
     """
-    parsed = F.try_to_date(_col(text), pattern)
+    # Spark also takes longer digit runs and signs, such as 007-Aug-98.
+    fits = _col(text).rlike(_shape(pattern))
+    parsed = F.when(fits, F.try_to_date(_col(text), pattern))
     if _has_two_digit_year(pattern):
         parsed = F.when(F.year(parsed) > pivot_year, F.add_months(parsed, -1200)).otherwise(parsed)
     return parsed

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.operators.skew import salted_join
+from tablekit.session import shared_root
 
 _ELEM = "__tablekit_elem"
 
@@ -161,7 +162,9 @@ def join_pairs_array_full(
         matched = salted_join(exploded, right_rec, [_ELEM], "inner", min_share=skew_share)
     else:
         matched = exploded.join(right_rec, _ELEM, "inner")
-    matched = matched.select("__lid", "_1", "_2")
+    # Three parts need the matches; they are worked out once and stored.
+    shared_root(left.sparkSession)
+    matched = matched.select("__lid", "_1", "_2").checkpoint()
     pairs = matched.select("_1", "_2")
     lonely_left = (
         left.select(F.col(left_id).alias("__lid"), as_record(left, "_1"))

@@ -43,13 +43,14 @@ def conform_schema(df: DataFrame, schema: T.StructType, required: Iterable[str]
     bound = df.to(T.StructType([T.StructField(f.name, _nullable_copy(f.dataType), True) for f in schema.fields]))
     if not required:
         return bound
-    guarded = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if f.name in required:
-            c = F.when(c.isNull(), F.raise_error(F.lit(f"null value in required field {f.name}"))).otherwise(c)
-        guarded.append(c.alias(f.name))
-    return bound.select(*guarded)
+    missing_value = F.lit(None).cast("boolean")
+    for name in required:
+        failure = F.raise_error(F.lit(f"null value in required field {name}")).cast("boolean")
+        missing_value = F.coalesce(missing_value, F.when(F.col(name).isNull(), failure))
+    # A filter, unlike a check inside the columns, runs whichever columns are
+    # read. The hash, never below the least long, has every column read.
+    every_column = F.xxhash64(*[F.col(f.name) for f in schema.fields]) >= F.lit(-(2**63))
+    return bound.where(F.coalesce(missing_value, every_column))
 
 
 def declared(schema: T.StructType, required: Iterable[str]) -> T.StructType:

@@ -61,8 +61,6 @@ def salted_join(
     how: str = "inner",
     min_share: float = 0.01,
     buckets: int = 32,
-    heavy: DataFrame | None = None,
-    max_heavy: int = 10_000,
 ) -> DataFrame:
     """Equi-join on shared key names that splits heavy keys of ``big``.
 
@@ -74,23 +72,16 @@ def salted_join(
     the lighter, dimension-like side: its rows of heavy keys are copied
     ``buckets`` times.
 
-    The heavy keys are found exactly (``heavy_keys``) unless ``heavy``
-    supplies them, for example kept from an earlier run. Their list is at
-    most ``1 / min_share`` values (``max_heavy`` for a supplied one), so it
-    is brought to the driver and becomes an ``isin`` test inside generated
-    code; with no heavy key the join is a plain equi-join.
+    The heavy keys are found exactly (``heavy_keys``). There are at most
+    ``1 / min_share`` of them, so they are brought to the driver and become
+    a test inside generated code; with no heavy key the join is a plain
+    equi-join.
     """
     how = how.lower()
     if how not in {"inner", "left", "left_outer", "leftouter", "left_semi", "semi", "left_anti", "anti"}:
         raise ValueError(f"salted_join keeps the big side; unsupported join type {how!r}")
     on = list(on)
-    if heavy is not None:
-        keys, bound = heavy.select(*on).distinct(), max_heavy
-    else:
-        keys, bound = heavy_keys(big, on, min_share), math.floor(1 / min_share)
-    values = [tuple(r) for r in keys.limit(bound + 1).collect()]
-    if len(values) > bound:
-        raise ValueError(f"more than {bound} heavy keys; raise min_share or pass fewer keys")
+    values = [tuple(r) for r in heavy_keys(big, on, min_share).collect()]
     if not values:
         return big.join(other, on, how)
     hot = _is_heavy(on, values)

@@ -98,7 +98,9 @@ def cohort_department_pay(
         .join(cohort, "emp_no", "left_semi")
         .join(departments.select("dept_no", "dept_name"), "dept_no")
     )
-    pay = pay_per_employee(salaries.join(cohort, "emp_no", "left_semi"))
+    # No semi-join with the cohort here: it would be pushed below the sums, and
+    # all rows of one payroll number would be shuffled before being added up.
+    pay = pay_per_employee(salaries)
     return (
         members.join(pay, "emp_no")
         .groupBy("dept_name")

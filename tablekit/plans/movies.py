@@ -193,7 +193,7 @@ def director_rating_gross(movies: DataFrame) -> DataFrame:
             F.avg("IMDB_Rating").cast("double").alias("Avg_Rating"),
             F.avg("US_Gross").cast("double").alias("Avg_Gross"),
         )
-        .orderBy(F.col("Avg_Rating").desc_nulls_last())
+        .transform(lambda means: sort_descending_nulls_last(means, "Avg_Rating"))
     )
 
 

@@ -31,9 +31,18 @@ PLAYER_BAND_COLUMNS = (
 
 
 def players_with_bands(players: DataFrame, bands: DataFrame, how: str) -> DataFrame:
-    """Players and bands matched on band id, with clashing names renamed per side."""
-    joined = join_renamed(players, bands, "band", "id", how, PLAYER_NAMES, BAND_NAMES)
-    return joined.select(*PLAYER_BAND_COLUMNS)
+    """Players and bands matched on band id, with clashing names renamed per side.
+
+    Bands without players come from a join of their own: Spark can split a
+    popular band's players in an inner or left join, not in a right or full one.
+    """
+    keeping = {"right": "inner", "full": "left"}.get(how, how)
+    joined = join_renamed(players, bands, "band", "id", keeping, PLAYER_NAMES, BAND_NAMES).select(*PLAYER_BAND_COLUMNS)
+    if keeping == how:
+        return joined
+    taken = players.select(F.col("band").alias("taken")).distinct()
+    alone = bands.join(taken, bands["id"] == F.col("taken"), "left_anti").withColumnsRenamed(BAND_NAMES)
+    return joined.unionByName(alone, allowMissingColumns=True).select(*PLAYER_BAND_COLUMNS)
 
 
 def players_in_known_band(players: DataFrame, bands: DataFrame) -> DataFrame:

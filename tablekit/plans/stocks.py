@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -170,7 +171,9 @@ def save_mode_report(spark: SparkSession, stocks: DataFrame, modes: Sequence[str
         failed = False
         try:
             files.write_parquet(stocks, target, mode=mode)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
             failed = True
         return (
             spark.read.parquet(target)

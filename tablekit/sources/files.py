@@ -58,11 +58,13 @@ def read_json(
     return reader.json(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "errorifexists", codec: str = "none") -> None:
-    """JSON lines; null fields are left out of each object."""
+def write_json(
+    df: DataFrame, path: str, mode: str = "errorifexists", codec: str = "none", keep_nulls: bool = False
+) -> None:
+    """JSON lines; null fields are left out of each object unless ``keep_nulls``."""
     if codec not in JSON_CODECS:
         raise ValueError(f"unknown codec {codec!r}")
-    df.write.mode(mode).option("compression", codec).json(path)
+    df.write.mode(mode).option("compression", codec).option("ignoreNullFields", not keep_nulls).json(path)
 
 
 def json_keys_present(spark: SparkSession, path: str | Sequence[str], names: Iterable[str]) -> DataFrame:
@@ -93,7 +95,7 @@ def read_json_records(
         names = [f.name for f in schema.fields]
         found = {r["key"] for r in json_keys_present(spark, path, names).collect()}
         missing = [n for n in names if n not in found]
-        if missing:
+        if missing and not spark.read.text(path).isEmpty():
             raise SchemaMismatch(f"missing declared columns: {', '.join(missing)}")
     df = read_json(spark, path, schema, mode="failFast", date_format=date_format)
     return conform_schema(df, schema, required)
@@ -120,7 +122,9 @@ def count_under_read_modes(
             # would be folded to count(1) and prune the parse away.
             n = df.select(F.count(F.to_json(F.struct(*[F.col(c) for c in df.columns])))).first()[0]
             return mode, int(n), False
-        except Exception:
+        except Exception as error:
+            if "MALFORMED_RECORD" not in str(error):
+                raise
             return mode, None, True
 
     # The reads are independent; run them side by side.
@@ -138,9 +142,13 @@ def write_delimited(
     sep: str = "\t",
     header: bool = True,
     mode: str = "errorifexists",
+    rows_per_file: int = 0,
 ) -> None:
     """Delimited text that reads back unchanged with ``read_delimited``.
 
+    ``rows_per_file`` bounds the files (0: no bound), as one task reads a
+    whole file where values can hold line breaks.
+
     Values holding the separator, quotes or line breaks are quoted, quotes
     inside are doubled, padding is kept, null is an empty field and the
     empty string a quoted empty field, so the two stay distinct.
@@ -155,6 +163,7 @@ def write_delimited(
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", rows_per_file)
         .csv(path)
     )
 

@@ -10,10 +10,17 @@ import os
 
 import pytest
 
-from tablekit.plans import cars, exports, hr, movies, music, stocks
+from tablekit.plans import cars, exports, hr, movies, music, reports, stocks
 from tests.oracle import duck, duck_columns, duck_rows, same_multiset, spark_rows
 
 CASES = [
+    (reports.cars_append_job, reports.CARS_APPEND_SQL),
+    (reports.good_drama_job, reports.GOOD_DRAMA_SQL),
+    (reports.title_mix_job, reports.DEPARTMENT_TITLE_MIX_SQL),
+    (reports.anniversaries_job, reports.EMPLOYEE_ANNIVERSARIES_SQL),
+    (reports.period_overlaps_job, reports.PERIOD_OVERLAPS_SQL),
+    (reports.largest_fall_job, reports.LARGEST_FALL_SQL),
+    (reports.played_together_job, reports.PLAYED_TOGETHER_SQL),
     (cars.maker_filter_contains_job, cars.CARS_MAKER_FILTER_SQL),
     (cars.maker_filter_regex_job, cars.CARS_MAKER_FILTER_SQL),
     (cars.regex_rename_job, cars.CARS_REGEX_RENAME_SQL),
