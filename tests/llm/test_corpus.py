@@ -86,12 +86,12 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     first, second = (sorted(mixing.mix(sizes).collect(), key=lambda r: r.doc_id) for _ in range(2))
     assert first == second and [r.doc_id for r in first] == list(range(3000))
     assert all(0 <= r.copies <= 2 for r in first)
-    taken, target = Counter(), {}
+    taken, target, words = Counter(), {}, {}
     for r in first:
         taken[r.source] += r.copies * r.size
-        target[r.source] = r.target
+        target[r.source], words[r.source] = r.target, r.source_size
     assert abs(sum(target.values()) - 1.5 * sum(r[2] for r in rows)) < 1e-3
-    assert all(abs(taken[s] - t) <= 100 for s, t in target.items())
+    assert all(abs(taken[s] - t) <= words[s] / 1000 for s, t in target.items())  # the size of a small document
 
 
 def test_mix_keeps_columns_of_documents(docs):
