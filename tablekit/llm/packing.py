@@ -193,7 +193,9 @@ class WordIds:
         at = np.searchsorted(self.hashes, hashes)
         new = np.flatnonzero(self.hashes[np.minimum(at, len(self.hashes) - 1)] != hashes) if len(self.hashes) else np.arange(len(hashes))
         if len(new):
-            found = [e.ids for e in self.encoder.encode_batch_fast(spelled(new), add_special_tokens=False)]
+            words = spelled(new)
+            # A few at a time, as an encoding takes far more room than its ids.
+            found = [e.ids for k in range(0, len(words), 2000) for e in self.encoder.encode_batch_fast(words[k : k + 2000], add_special_tokens=False)]
             size = np.fromiter(map(len, found), np.int64, len(found))
             begin = len(self.ids) + np.cumsum(size) - size
             self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, int(size.sum()))])
