@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.session import shared_root
+from tablekit.llm.settings import prepare
+
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     stars. Rounds grow with the logarithm of the number of nodes, and each is
     written to the checkpoint folder. Nulls are left out.
     """
-    shared_root(links.sparkSession)
+    prepare(links.sparkSession)
 
     def tied(edges: DataFrame, larger: bool) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges

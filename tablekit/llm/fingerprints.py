@@ -26,7 +26,9 @@ from tablekit.llm.words import Texts, mixed, owners, steps
 #: words of a document) / LEAST terms reach it, however large the corpus.
 LEAST, MOST = 0.001, 0.2
 #: Shares of the lexicon in the thinned lexicons, the smallest first.
-SHARES = tuple(2.0**-k for k in range(11, 0, -1) for _ in range(6))
+SHARES = tuple(2.0**-k for k in range(12, 0, -1) for _ in range(6))
+#: Random draws of terms; lexicons that are as many places apart share one, the smaller inside the larger.
+DRAWS = 12
 #: Hashes that two documents are compared by.
 COMPARED = 16
 #: Stands for the hash where a document has no term in a thinned lexicon.
@@ -62,13 +64,16 @@ def hash_lexicons(texts: Texts, terms: np.ndarray) -> list[str]:
         words, text = words[:0], text[:0]
     slots = np.full((len(texts), len(SHARES)), NOTHING, "U4")
     names = np.array([f"{k:04x}" for k in range(65536)])
-    for k, share in enumerate(SHARES):
-        drawn = mixed(words, 100 + k)
-        inside = drawn < np.uint64(share * 2**64)
-        held, of = mixed(drawn[inside], 7), text[inside]
-        begin = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]])) if len(of) else np.zeros(0, np.int64)
-        if len(begin):
-            slots[of[begin], k] = names[(mixed(np.add.reduceat(held, begin)) >> np.uint64(48)).astype(np.int64)]
+    for draw in range(DRAWS):
+        drawn, of = mixed(words, 100 + draw), text
+        # From the largest lexicon of this draw down; each holds the next.
+        for k in range(len(SHARES) - DRAWS + draw, -1, -DRAWS):
+            inside = drawn < np.uint64(SHARES[k] * 2**64)
+            drawn, of = drawn[inside], of[inside]
+            if not len(of):
+                break
+            begin = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]]))
+            slots[of[begin], k] = names[(mixed(np.add.reduceat(mixed(drawn, 7), begin)) >> np.uint64(48)).astype(np.int64)]
     return ["".join(row) for row in slots]
 
 

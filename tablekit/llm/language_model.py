@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit import tables
+from tablekit.llm.settings import prepare
 from tablekit.llm.words import Texts, mixed, steps
-from tablekit.session import shared_root
 
 #: Characters of text in a unit.
 UNIT_CHARS = 8_000_000
@@ -175,7 +175,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     alone, ``score`` that of the model. Documents of one id are told apart by
     nothing else, and all are scored.
     """
-    shared_root(docs.sparkSession)
+    prepare(docs.sparkSession)
     chars = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     n_units = chars // UNIT_CHARS + 1
     n_tuned = n_units // TUNED + 1

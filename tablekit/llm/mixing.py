@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit import tables
-from tablekit.session import shared_root
+from tablekit.llm.settings import prepare
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in order, repeating.
@@ -145,7 +145,7 @@ def mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total: float = 1
     result. One level of the tree holds a group's worth fewer rows than the
     one before; each is written to the checkpoint folder.
     """
-    shared_root(sizes.sparkSession)
+    prepare(sizes.sparkSession)
     id_type = sizes.schema["doc_id"].dataType
     known = sizes.select(F.col("doc_id").cast("string"), "source", "size", F.xxhash64("doc_id", "source", "size").alias("order")).checkpoint()
     targets = source_targets(known, weights, total, most).checkpoint()

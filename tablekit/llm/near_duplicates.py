@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tablekit import tables
 from tablekit.llm.components import components
+from tablekit.llm.settings import prepare
 from tablekit.llm.words import Texts, mixed, shingles, steps
-from tablekit.session import shared_root
 
 WORDS, SIMILARITY = 5, 0.8
 #: With 40 bands of 8 registers, documents 0.8 alike share a band in 999 of 1000 cases, those 0.3 alike in 3.
@@ -157,7 +157,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     one, all groups first share some pivots, which joins most documents of a
     true group of copies; only what is left is then compared with every group.
     """
-    shared_root(docs.sparkSession)
+    prepare(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
     keys = band_keys(texts.select("node", "text"))
     center = F.min("node").over(Window.partitionBy("key"))

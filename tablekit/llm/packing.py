@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablekit import tables
+from tablekit.llm.settings import prepare
 from tablekit.llm.words import SPACE, Texts, steps
-from tablekit.session import shared_root
 
 LENGTH = 4096
 #: Ends every document.
@@ -232,7 +232,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, size: int
     ``tokenizer_path`` defaults to the lower-case word vocabulary in the
     folder that the environment variable TOKENIZER_DIR names.
     """
-    shared_root(docs.sparkSession)
+    prepare(docs.sparkSession)
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         pieces = token_pieces(docs, file.read(), size)
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).checkpoint(), size)

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit import tables
+from tablekit.llm.settings import prepare
 from tablekit.llm.text_statistics import rates, with_statistics
-from tablekit.session import shared_root
 
 #: A comparison: feature name, True for "greater than" (else "at most"), threshold.
 Test = tuple[str, bool, float]
@@ -102,7 +102,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     and null labels are left out. Texts are scored whole; a null or empty
     text has all statistics 0 and gets the score those imply.
     """
-    shared_root(docs.sparkSession)
+    prepare(docs.sparkSession)
     counted = with_statistics(docs, "doc_id").select("row.doc_id", "statistics").checkpoint()
     marked = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("label"))
     model = fit(counted.where(~in_fold("doc_id", 0)).join(marked, "doc_id"), rates())

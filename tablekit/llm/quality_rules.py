@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablekit import tables
+from tablekit.llm.settings import prepare
 from tablekit.llm.text_statistics import rates, with_statistics
-from tablekit.session import shared_root
 
 #: Rates of what clean prose hardly has. Statistics that vary freely among good
 #: documents, such as word length, would make those look anomalous too.
@@ -145,14 +145,14 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Null and empty texts have no words and go. Equal rows get equal verdicts.
     """
-    shared_root(docs.sparkSession)
+    prepare(docs.sparkSession)
     rules = calibrate(with_statistics(docs, "doc_id").checkpoint(), labels)
     return judge(with_statistics(docs, *docs.columns), rules).where("kept").select("row.*")
 
 
 def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and verdict for every document of a folder of tables."""
-    shared_root(spark)
+    prepare(spark)
     counted = with_statistics(tables.load(spark, base_dir, "documents"), "doc_id").checkpoint()
     judged = judge(counted, calibrate(counted, tables.load(spark, base_dir, "labels")))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

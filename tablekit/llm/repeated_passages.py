@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit import tables
+from tablekit.llm.settings import prepare
 from tablekit.llm.words import Texts, mixed, steps
-from tablekit.session import shared_root
 
 LENGTH, ANCHOR = 400, 48
 #: How far before its anchor a repeat can start.
@@ -231,7 +231,7 @@ def without_repeats(docs: DataFrame, *columns: str) -> DataFrame:
     the same or another document, goes, in all places where it occurs. Null
     counts as empty; shorter texts stay whole.
     """
-    shared_root(docs.sparkSession)
+    prepare(docs.sparkSession)
     texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
     spans = repeated_spans(texts.select("doc_id", "node", "text"))
     copies = texts.groupBy("node").agg(F.count("*").alias("copies"))
