@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablekit import tables
+from tablekit.operators.skew import salted_join
 from tablekit.session import fresh_folder
 from tablekit.sources import files
 
@@ -52,6 +55,47 @@ def department_title_mix(dept_emp: DataFrame, departments: DataFrame, titles: Da
     return named.select("dept_no", "dept_name", "title", "employees")
 
 
+def department_yearly_payroll(salaries: DataFrame, dept_emp: DataFrame, departments: DataFrame, last_year: int = 2005) -> DataFrame:
+    """People paid and payroll per department and calendar year, up to ``last_year``.
+
+    Each salary counts for the days it shares with each membership of its
+    employee, a 365th of it per day; a period ends the day before its to_date.
+    Repeated rows count once and a null salary costs nothing. Days are summed
+    per employee before they meet in a department.
+    """
+    pay = salaries.distinct().select("emp_no", "salary", F.col("from_date").alias("paid_from"), F.col("to_date").alias("paid_to"))
+    members = dept_emp.where("dept_no IS NOT NULL").distinct()
+    shared = salted_join(pay, members, ["emp_no"]).select(
+        "emp_no", "dept_no", "salary", F.greatest("paid_from", "from_date").alias("first"),
+        F.least("paid_to", "to_date", F.lit(dt.date(last_year + 1, 1, 1))).alias("end"),
+    ).where("first < end")
+    yearly = shared.withColumn("year", F.explode(F.sequence(F.year("first"), F.year(F.date_sub("end", 1)))))
+    days = F.datediff(F.least("end", F.make_date(F.col("year") + 1, F.lit(1), F.lit(1))), F.greatest("first", F.make_date("year", F.lit(1), F.lit(1))))
+    per_person = yearly.groupBy("dept_no", "year", "emp_no").agg(F.sum((F.col("salary").cast("long") * days).cast("decimal(20,0)")).alias("paid"))
+    totals = per_person.groupBy("dept_no", "year").agg(F.count("*").alias("employees"), F.coalesce(F.sum("paid").cast("double"), F.lit(0.0)).alias("paid"))
+    return totals.join(departments, "dept_no").select("dept_no", "dept_name", "year", "employees", (F.col("paid") / 365).alias("payroll"))
+
+
+def inferred_columns(loaded: dict[str, DataFrame]) -> DataFrame:
+    """source, column_name, kind and filled of each column with a value, over tables that were loaded without a schema.
+
+    ``kind`` is whole, decimal or text, by the type that was inferred; a value
+    is filled if it is neither null nor empty text.
+    """
+    reports = []
+    for source, rows in loaded.items():
+        if not rows.columns:
+            continue
+        kinds = {}
+        for field in rows.schema.fields:
+            whole = isinstance(field.dataType, T.IntegralType) or (isinstance(field.dataType, T.DecimalType) and field.dataType.scale == 0)
+            kinds[field.name] = "whole" if whole else "decimal" if isinstance(field.dataType, T.NumericType) else "text"
+        filled = rows.agg(*[F.count(F.when(F.col(f"`{c}`").cast("string") != "", 1)).alias(f"n{k}") for k, c in enumerate(rows.columns)])
+        entries = [F.struct(F.lit(source).alias("source"), F.lit(c).alias("column_name"), F.lit(kinds[c]).alias("kind"), F.col(f"n{k}").alias("filled")) for k, c in enumerate(rows.columns)]
+        reports.append(filled.select(F.inline(F.array(*entries))).where("filled > 0"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def employee_anniversaries(employees: DataFrame, dept_emp: DataFrame, as_of: str | dt.date = "2025-01-01", days: int = 30) -> DataFrame:
     """Current employees whose hiring anniversary is from ``as_of`` (or ``today``) to that many days later."""
     if not 0 <= days <= 364:
@@ -131,6 +175,16 @@ def title_mix_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return department_title_mix(*(tables.load(spark, sf_dir, t) for t in ("dept_emp", "departments", "titles")))
 
 
+def yearly_payroll_job(spark: SparkSession, sf_dir: str, last_year: int = 2005) -> DataFrame:
+    """Payroll of every department and year."""
+    return department_yearly_payroll(*(tables.load(spark, sf_dir, t) for t in ("salaries", "dept_emp", "departments")), last_year=last_year)
+
+
+def inferred_schema_report(spark: SparkSession, json_path: str, csv_path: str) -> DataFrame:
+    """What columns cars in JSON lines and stocks in CSV files hold, found from all their values."""
+    return inferred_columns({"cars": files.read_json(spark, json_path), "stocks": files.read_csv(spark, csv_path)})
+
+
 def anniversaries_job(spark: SparkSession, sf_dir: str, as_of: str = "2025-01-01", days: int = 30) -> DataFrame:
     """Hiring anniversaries of the coming days."""
     return employee_anniversaries(tables.load(spark, sf_dir, "employees"), tables.load(spark, sf_dir, "dept_emp"), as_of, days)
@@ -162,6 +216,14 @@ SELECT d.dept_no, d.dept_name, s.title, count(DISTINCT e.emp_no) AS employees
 FROM dept_emp e JOIN departments d ON e.dept_no = d.dept_no JOIN t ON t.emp_no = e.emp_no JOIN s ON s.same IS NOT DISTINCT FROM t.same
 WHERE e.to_date = DATE '9999-01-01' AND t.to_date = DATE '9999-01-01' GROUP BY 1, 2, 3
 """
+DEPARTMENT_YEARLY_PAYROLL_SQL = """
+WITH p AS (SELECT e.dept_no, s.emp_no, s.salary, greatest(s.from_date, e.from_date) AS a, least(s.to_date, e.to_date) AS b
+    FROM (SELECT DISTINCT * FROM salaries) s JOIN (SELECT DISTINCT * FROM dept_emp) e ON s.emp_no = e.emp_no),
+y AS (SELECT dept_no, emp_no, salary, y, least(b, make_date(y + 1, 1, 1)) - greatest(a, make_date(y, 1, 1)) AS days
+    FROM p, (SELECT CAST(unnest(range(1900, 2006)) AS INTEGER) AS y) WHERE a < b)
+SELECT d.dept_no, d.dept_name, y AS year, count(DISTINCT emp_no) AS employees, coalesce(sum(CAST(salary AS HUGEINT) * days), 0) / 365 AS payroll
+FROM y JOIN departments d ON d.dept_no = y.dept_no WHERE days > 0 GROUP BY ALL
+"""
 EMPLOYEE_ANNIVERSARIES_SQL = """
 SELECT emp_no, first_name, last_name, hire_date, anniversary, CAST(years AS INTEGER) AS years FROM (
     SELECT *, CAST(hire_date + to_years(CAST(y - year(hire_date) AS INTEGER)) AS DATE) AS anniversary, y - year(hire_date) AS years
