@@ -15,6 +15,11 @@ from tablekit.session import fresh_folder
 from tablekit.sources import files
 
 OPEN_END = dt.date(9999, 1, 1)
+MOVIE_RULES = {
+    "gross_order": "Worldwide_Gross >= US_Gross",
+    "release_filled": "Release_Date <> ''",
+    "budget_known": "Production_Budget IS NOT NULL",
+}
 
 
 def append_by_position(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -96,6 +101,28 @@ def inferred_columns(loaded: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def check_rules(rows: DataFrame, rules: dict[str, str], path: str) -> DataFrame:
+    """rule, passed, failed and undecided: for how many of ``rows`` each condition is true, false and null.
+
+    ``rules`` maps names to conditions in SQL. Rows that fail any are written
+    to ``path`` as Parquet, with the names in the column ``failed_rules``. A
+    condition that can't be read, or is no condition, fails before that.
+    """
+    if not rules:
+        return rows.sparkSession.createDataFrame([], "rule string, passed long, failed long, undecided long")
+    conditions = {name: F.expr(text) for name, text in rules.items()}
+    judged = rows.select(*[c.alias(f"c{k}") for k, c in enumerate(conditions.values())])
+    for name, field in zip(rules, judged.schema.fields):
+        if not isinstance(field.dataType, (T.BooleanType, T.NullType)):
+            raise ValueError(f"rule {name!r} is no condition")
+    failed = F.filter(F.array(*[F.when(~c, F.lit(name)) for name, c in conditions.items()]), lambda name: name.isNotNull())
+    files.write_parquet(rows.withColumn("failed_rules", failed).where(F.size("failed_rules") > 0), path)
+
+    verdicts = {"passed": lambda c: c, "failed": lambda c: ~c, "undecided": lambda c: c.isNull()}
+    counts = judged.agg(*[F.count_if(v(F.col(f"c{k}"))).alias(f"{n}{k}") for k in range(len(rules)) for n, v in verdicts.items()])
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(name).alias("rule"), *[F.col(f"{n}{k}").alias(n) for n in verdicts]) for k, name in enumerate(rules)])))
+
+
 def employee_anniversaries(employees: DataFrame, dept_emp: DataFrame, as_of: str | dt.date = "2025-01-01", days: int = 30) -> DataFrame:
     """Current employees whose hiring anniversary is from ``as_of`` (or ``today``) to that many days later."""
     if not 0 <= days <= 364:
@@ -185,6 +212,11 @@ def inferred_schema_report(spark: SparkSession, json_path: str, csv_path: str) -
     return inferred_columns({"cars": files.read_json(spark, json_path), "stocks": files.read_csv(spark, csv_path)})
 
 
+def movie_rules_job(spark: SparkSession, sf_dir: str, rules: dict[str, str] | None = None, path: str | None = None) -> DataFrame:
+    """How many movies keep to each rule; those that break one are stored in ``path``, by default a new folder."""
+    return check_rules(tables.load(spark, sf_dir, "movies"), MOVIE_RULES if rules is None else rules, path or fresh_folder(spark, "movies-failing"))
+
+
 def anniversaries_job(spark: SparkSession, sf_dir: str, as_of: str = "2025-01-01", days: int = 30) -> DataFrame:
     """Hiring anniversaries of the coming days."""
     return employee_anniversaries(tables.load(spark, sf_dir, "employees"), tables.load(spark, sf_dir, "dept_emp"), as_of, days)
@@ -216,6 +248,12 @@ SELECT d.dept_no, d.dept_name, s.title, count(DISTINCT e.emp_no) AS employees
 FROM dept_emp e JOIN departments d ON e.dept_no = d.dept_no JOIN t ON t.emp_no = e.emp_no JOIN s ON s.same IS NOT DISTINCT FROM t.same
 WHERE e.to_date = DATE '9999-01-01' AND t.to_date = DATE '9999-01-01' GROUP BY 1, 2, 3
 """
+MOVIE_RULES_SQL = """
+SELECT rule, count(*) FILTER (WHERE ok) AS passed, count(*) FILTER (WHERE NOT ok) AS failed, count(*) FILTER (WHERE ok IS NULL) AS undecided
+FROM (SELECT 'gross_order' AS rule, Worldwide_Gross >= US_Gross AS ok FROM movies
+    UNION ALL SELECT 'release_filled', Release_Date <> '' FROM movies
+    UNION ALL SELECT 'budget_known', Production_Budget IS NOT NULL FROM movies) GROUP BY rule
+"""
 DEPARTMENT_YEARLY_PAYROLL_SQL = """
 WITH p AS (SELECT e.dept_no, s.emp_no, s.salary, greatest(s.from_date, e.from_date) AS a, least(s.to_date, e.to_date) AS b
     FROM (SELECT DISTINCT * FROM salaries) s JOIN (SELECT DISTINCT * FROM dept_emp) e ON s.emp_no = e.emp_no),

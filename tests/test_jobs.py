@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekit.operators.compare import same_rows
-from tablekit.plans import hr, stocks
+from tablekit.plans import hr, reports, stocks
 from tablekit.streaming import ingest
 
 D = dt.date
@@ -228,3 +228,28 @@ def test_band_sizes_and_guitar_counts_on_built_rows(spark):
     guitars = spark.createDataFrame([(10, "m10", "k", "t"), (11, "m11", None, None), (12, "m12", "k", "t")], "id bigint, model string, make string, guitarType string")
     assert {(r.band_id, r.n_players) for r in music.band_sizes(players, bands).collect()} == {(7, 2), (8, 0)}
     assert {(r.guitar_id, r.n_players) for r in music.guitar_player_counts(players, guitars).collect()} == {(10, 2), (11, 1), (12, 0)}
+
+
+def test_rows_that_break_a_rule_are_set_apart(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 5, "x"), (1, 5, "x"), (2, None, ""), (3, 1, None)], "id int, n int, text string")
+    rules = {"n_over_two": "n > 2", "not_over_two": "NOT n > 2", "text_filled": "text <> ''"}
+    got = {r.rule: (r.passed, r.failed, r.undecided) for r in reports.check_rules(rows, rules, f"{tmp_path}/a").collect()}
+    assert got == {"n_over_two": (2, 1, 1), "not_over_two": (1, 2, 1), "text_filled": (2, 1, 1)}
+    apart = sorted((r.id, r.failed_rules) for r in spark.read.parquet(f"{tmp_path}/a").collect())
+    assert apart == [(1, ["not_over_two"]), (1, ["not_over_two"]), (2, ["text_filled"]), (3, ["n_over_two"])]
+    for unreadable in ("n >", "missing > 1", "n + 1"):
+        with pytest.raises(Exception):
+            reports.check_rules(rows, {"good": "n > 2", "bad": unreadable}, f"{tmp_path}/b")
+        assert not (tmp_path / "b").exists()
+    assert reports.check_rules(rows, {}, f"{tmp_path}/c").count() == 0
+
+
+def test_payroll_counts_shared_days_once_per_year(spark):
+    day = dt.date
+    pay = [(1, 365, day(2000, 12, 31), day(2001, 1, 3)), (1, 365, day(2000, 12, 31), day(2001, 1, 3)), (2, None, day(2004, 1, 1), day(9999, 1, 1))]
+    salaries = spark.createDataFrame(pay, "emp_no long, salary int, from_date date, to_date date")
+    held = [(1, "d1", day(2000, 1, 1), day(9999, 1, 1)), (2, "d1", day(2005, 12, 31), day(9999, 1, 1)), (2, None, day(2004, 1, 1), day(9999, 1, 1)), (2, "d9", day(2004, 1, 1), day(9999, 1, 1))]
+    members = spark.createDataFrame(held, "emp_no long, dept_no string, from_date date, to_date date")
+    departments = spark.createDataFrame([("d1", "One")], "dept_no string, dept_name string")
+    got = sorted(tuple(r) for r in reports.department_yearly_payroll(salaries, members, departments).collect())
+    assert got == [("d1", "One", 2000, 1, 1.0), ("d1", "One", 2001, 1, 2.0), ("d1", "One", 2005, 1, 0.0)]

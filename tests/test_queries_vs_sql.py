@@ -18,6 +18,7 @@ CASES = [
     (reports.good_drama_job, reports.GOOD_DRAMA_SQL),
     (reports.title_mix_job, reports.DEPARTMENT_TITLE_MIX_SQL),
     (reports.yearly_payroll_job, reports.DEPARTMENT_YEARLY_PAYROLL_SQL),
+    (reports.movie_rules_job, reports.MOVIE_RULES_SQL),
     (reports.anniversaries_job, reports.EMPLOYEE_ANNIVERSARIES_SQL),
     (reports.period_overlaps_job, reports.PERIOD_OVERLAPS_SQL),
     (reports.largest_fall_job, reports.LARGEST_FALL_SQL),
