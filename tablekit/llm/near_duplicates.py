@@ -6,6 +6,10 @@ no earlier one has. Equal registers of two documents estimate their
 probability Jaccard similarity. Arrivals are drawn in rounds, and a shingle
 drops out once it comes later than all registers' holders.
 
+Where shingles repeat, a second signature counts each of them once. It
+estimates the Jaccard similarity of the sets, however often a line repeats in
+one of two copies.
+
 Documents that share a band of registers are candidates. They are gathered
 into clusters, and inside a cluster the exact Jaccard similarity of the sets
 of shingles decides.
@@ -72,7 +76,7 @@ def signatures(elements: np.ndarray, weights: np.ndarray, first: np.ndarray, reg
 
 
 def band_keys(docs: DataFrame) -> DataFrame:
-    """key and node: a hash of each band of each distinct text of ``docs`` (node, text)."""
+    """key and node: a hash of each band of each distinct text of ``docs`` (node, text), by sets of shingles and by their counts."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -90,11 +94,19 @@ def band_keys(docs: DataFrame) -> DataFrame:
             chosen[fresh] = True
             inside = np.repeat(chosen, np.diff(first))
             starts = np.concatenate([[0], np.cumsum(np.diff(first)[chosen])])
-            made = signatures(elements[inside], weights[inside], starts).reshape(len(fresh), BANDS, ROWS)
-            keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[None, :], len(fresh), axis=0)
+            elements, weights, sizes = elements[inside], weights[inside], np.diff(starts)
+            # Without a repeated shingle both signatures are the same.
+            repeated = np.maximum.reduceat(weights, starts[:-1]) > 1
+            counted = np.repeat(repeated, sizes)
+            made = np.concatenate([
+                signatures(elements, np.ones(len(elements)), starts),
+                signatures(elements[counted], weights[counted], np.concatenate([[0], np.cumsum(sizes[repeated])])),
+            ]).reshape(-1, BANDS, ROWS)
+            signed = np.concatenate([nodes[fresh], nodes[fresh][repeated]])
+            keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[None, :], len(signed), axis=0)
             for k in range(ROWS):
                 keys = mixed(keys + made[:, :, k], 20 + k)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(nodes[fresh], BANDS))], names=["key", "node"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(signed, BANDS))], names=["key", "node"])
 
     return docs.mapInArrow(sign, "key long, node long")
 

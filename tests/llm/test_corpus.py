@@ -155,6 +155,15 @@ def test_near_duplicates_and_components(spark, docs):
     assert {(r.node, r.component) for r in components(chain).collect()} == {(k, 0 if k <= 30 else 31) for k in range(61)}
 
 
+def test_copies_with_a_line_repeated_are_near_duplicates(spark):
+    rows = []
+    for k in range(5):
+        text = prose(20 + k, 300)
+        rows += [(2 * k, text), (2 * k + 1, " ".join([text, *[" ".join(text.split(" ")[-20:])] * 40]))]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {k: k - k % 2 for k in range(10)}
+
+
 def test_language_model_base_score_and_gain(spark):
     # Made-up text in which every word fixes the next one.
     rows = [(k, " ".join(f"W{(k + j) % 50}" for j in range(200))) for k in range(60)] + [(60, None), (61, "never seen")]
