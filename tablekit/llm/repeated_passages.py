@@ -12,6 +12,11 @@ the anchor. Extending the interval backwards, as on a Burrows-Wheeler
 transform, splits it by the preceding byte and gives the common prefixes of the
 suffixes that start one byte earlier, until none has two members or the
 repeats can't hold the anchor any more.
+
+A line that most documents share gives an anchor with more occurrences than one
+task can hold. There, hashes of the strings around each occurrence are counted
+instead: first of what runs of neighbouring strings have in common, and single
+strings only where that occurs twice.
 """
 
 from __future__ import annotations
@@ -31,8 +36,10 @@ from tablekit.llm.words import Texts, mixed, steps
 LENGTH, ANCHOR = 400, 48
 #: How far before its anchor a repeat can start.
 BEFORE = LENGTH - ANCHOR
-#: Occurrences of anchors that are extended side by side.
+#: Occurrences of anchors that are extended side by side. An anchor with more is crowded.
 GROUP = 6000
+#: Neighbouring strings around a crowded anchor that are first looked at together.
+RUN = 19
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -175,6 +182,82 @@ def _extend(table: pa.Table) -> pa.Table:
     return pa.table({"node": table.column("node").to_numpy()[found], "start": place - furthest[found], "end": place - nearest[found] + LENGTH})
 
 
+def contexts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """node, anchor, place, left and text: the bytes around each of ``places`` (node, anchor, place), ``left`` of them before it."""
+    per_node = places.groupBy("node").agg(F.collect_list(F.struct("anchor", "place")).alias("places"))
+    chosen = docs.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(per_node, "node")
+    texts = docs.alias("d").join(chosen.alias("c"), F.expr("d.node = c.node AND d.doc_id <=> c.doc_id")).select("d.node", "d.text", "c.places")
+    around = F.transform(
+        "places",
+        lambda p: F.struct(
+            p["anchor"].alias("anchor"), p["place"].alias("place"), F.least(p["place"], F.lit(BEFORE)).alias("left"),
+            F.substr(F.col("bytes"), F.greatest(p["place"] - BEFORE, F.lit(0)) + 1, F.least(p["place"], F.lit(BEFORE)) + LENGTH).alias("text"),
+        ),
+    )
+    return texts.withColumn("bytes", F.col("text").cast("binary")).select("node", F.inline(around))
+
+
+def strings_around(around: DataFrame, width: int, run: int) -> DataFrame:
+    """Hashes of runs of ``run`` strings of ``LENGTH`` bytes that hold an anchor.
+
+    Strings are numbered by how far before the anchor they start. ``lows`` of
+    ``around`` has the first numbers of the parts of ``width`` strings to look
+    at. ``inner`` is a hash of what all strings of a run have in common,
+    ``outer`` of all they cover, and ``start`` and ``end`` are its place.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in steps(batches):
+            lows = rows.column("lows")
+            owner = np.repeat(np.arange(len(rows)), lows.value_lengths().to_numpy())
+            parts = lows.flatten().to_numpy()
+            for k in range(0, len(parts), 10_000):
+                part = parts[k : k + 10_000].astype(np.int64)
+                low = (part[:, None] + np.arange(0, width, run)[None, :]).ravel()
+                row = np.repeat(owner[k : k + 10_000], len(low) // len(part))
+                high = np.minimum(low + run - 1, BEFORE)
+                left = rows.column("left").to_numpy()[row].astype(np.int64)
+                at = texts.bounds[row] + left
+                # The strings that lie within the text.
+                least, most = np.maximum(low, LENGTH - (texts.bounds[row + 1] - at)), np.minimum(high, left)
+                some = least <= most
+                low, high, row, at, least, most = (x[some] for x in (low, high, row, at, least, most))
+                inner = mixed(texts.hashes(at - low, at + LENGTH - high) + low.astype(np.uint64), 31)
+                outer = mixed(texts.hashes(at - most, at + LENGTH - least) + (least * LENGTH + most).astype(np.uint64), 32)
+                place = rows.column("place").to_numpy()[row].astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(inner.view(np.int64)), pa.array(outer.view(np.int64)), pa.array(rows.column("node").to_numpy()[row]), pa.array(place.astype(np.int32)),
+                     pa.array(low.astype(np.int32)), pa.array(place - most), pa.array(place - least + LENGTH)],
+                    names=["inner", "outer", "node", "place", "low", "start", "end"],
+                )
+
+    return around.select("node", "place", "left", "text", "lows").mapInArrow(cut, "inner long, outer long, node long, place int, low int, start long, end long")
+
+
+def crowded_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """node, start and end of the repeats at all occurrences of crowded anchors, ``found`` by ``find_anchors``.
+
+    Per anchor and string only counts are aggregated, so no task has all
+    occurrences of one in memory. The join that marks what was counted twice
+    still reads those of one string in one task.
+    """
+
+    def repeats(strings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What occurs twice as a whole, and one of each ``outer`` that shares its ``inner`` with another."""
+        kinds = strings.groupBy("outer").agg(F.count("*").alias("n"), F.min("inner").alias("inner"), F.min(F.struct("node", "place", "low")).alias("one"))
+        twice = strings.join(kinds.where("n > 1").select("outer"), "outer", "left_semi").select("node", "start", "end")
+        shared = kinds.groupBy("inner").count().where("count > 1").select("inner")
+        return twice, kinds.join(shared, "inner", "left_semi").select("one.*", "inner")
+
+    start, end = F.greatest(F.col("place") - BEFORE, F.lit(0)).cast("long"), (F.col("place") + LENGTH).cast("long")
+    whole, unlike = repeats(found.select(F.col("anchor").alias("inner"), F.col("around").alias("outer"), "node", "place", F.lit(0).alias("low"), start.alias("start"), end.alias("end")))
+    around = contexts(docs, unlike.select("node", F.col("inner").alias("anchor"), "place")).checkpoint()
+    runs, mixed_runs = repeats(strings_around(around.withColumn("lows", F.array(F.lit(0))), BEFORE + 1, RUN).checkpoint())
+    lows = mixed_runs.groupBy("node", "place").agg(F.collect_list("low").alias("lows"))
+    single, _ = repeats(strings_around(around.join(lows, ["node", "place"]), RUN, 1).checkpoint())
+    return whole.unionByName(runs).unionByName(single)
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """node and spans (start and end in bytes, in order, overlapping or not) of all repeats in ``docs`` (doc_id, node, text).
 
@@ -182,8 +265,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     text occurs twice as a whole is for the caller to see.
     """
     per_anchor, per_around = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
+    every = find_anchors(docs.select("node", "text").where(F.octet_length("text") >= LENGTH))
+    # At most one anchor in GROUP.
+    crowded = every.groupBy("anchor").count().where(F.col("count") > GROUP).select("anchor").checkpoint()
     found = (
-        find_anchors(docs.select("node", "text").where(F.octet_length("text") >= LENGTH))
+        every.join(F.broadcast(crowded), "anchor", "left_anti")
         .withColumn("n", F.count("*").over(per_around)).withColumn("total", F.count("*").over(per_anchor))
         .where("total > 1")
         .withColumn("first", F.row_number().over(per_around.orderBy("node", "place")) == 1)
@@ -193,21 +279,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     whole = found.where("n > 1").select("node", F.greatest(F.col("place") - BEFORE, F.lit(0)).cast("long").alias("start"), (F.col("place") + LENGTH).cast("long").alias("end"))
 
     # Else it is compared with one occurrence of every other text around the anchor.
-    open_places = found.where("first AND total > n").groupBy("node").agg(F.collect_list(F.struct("anchor", "place")).alias("places"))
-    chosen = docs.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(open_places, "node")
-    texts = docs.alias("d").join(chosen.alias("c"), F.expr("d.node = c.node AND d.doc_id <=> c.doc_id")).select("d.node", "d.text", "c.places")
-
-    around = F.transform(
-        "places",
-        lambda p: F.struct(
-            p["anchor"].alias("anchor"), p["place"].alias("place"), F.least(p["place"], F.lit(BEFORE)).alias("left"),
-            F.substr(F.col("bytes"), F.greatest(p["place"] - BEFORE, F.lit(0)) + 1, F.least(p["place"], F.lit(BEFORE)) + LENGTH).alias("text"),
-        ),
-    )
-    contexts = texts.withColumn("bytes", F.col("text").cast("binary")).select("node", F.inline(around))
-    groups = max(1, -(-found.where("first AND total > n").count() // GROUP))
-    partial = contexts.withColumn("group", F.pmod("anchor", F.lit(groups))).groupBy("group").applyInArrow(_extend, "node long, start long, end long")
-    return whole.unionByName(partial).groupBy("node").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    unlike = found.where("first AND total > n")
+    groups = max(1, -(-unlike.count() // GROUP))
+    partial = contexts(docs, unlike).withColumn("group", F.pmod("anchor", F.lit(groups))).groupBy("group").applyInArrow(_extend, "node long, start long, end long")
+    spans = whole.unionByName(partial)
+    if crowded.limit(1).count():
+        spans = spans.unionByName(crowded_spans(docs, every.join(F.broadcast(crowded), "anchor", "left_semi").checkpoint()))
+    return spans.groupBy("node").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
 def _kept(data: bytes, spans: list[dict]) -> tuple[bytes, int]:

@@ -126,25 +126,49 @@ def test_chat_round_trip_and_event_folding(spark):
     assert sorted(map(tuple, folded.collect())) == [(1, 1, "user", "hello"), (1, 2, "assistant", "Good day")]
 
 
-def test_repeats_match_brute_force(spark, docs):
-    rows = [r[1] or "" for r in odd_rows()]
-    data = [t.encode() for t in rows]
+def removed_by_brute_force(rows: list[tuple]) -> Counter:
+    """doc_id, bytes and spans removed, and what is left, of each row."""
+    data = [(r[1] or "").encode() for r in rows]
     length, seen = repeated_passages.LENGTH, Counter()
     for d in data:
         seen.update(d[k : k + length] for k in range(len(d) - length + 1))
     want = Counter()
-    for row, d in zip(odd_rows(), data):
+    for row, d in zip(rows, data):
         gone = np.zeros(len(d), bool)
         for k in range(len(d) - length + 1):
             if seen[d[k : k + length]] > 1:
                 gone[k : k + length] = True
         want[row[0], int(gone.sum()), int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum()), bytes(np.frombuffer(d, np.uint8)[~gone])] += 1
-    got = Counter((r.row.doc_id, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_passages.without_repeats(docs, "doc_id").collect())
-    assert got == want
+    return want
+
+
+def removed(docs) -> Counter:
+    return Counter((r.row.doc_id, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_passages.without_repeats(docs, "doc_id").collect())
+
+
+def test_repeats_match_brute_force(docs):
+    assert removed(docs) == removed_by_brute_force(odd_rows())
     assert repeated_passages.remove_repeats(docs).columns == docs.columns
     assert repeated_passages.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_line_in_all_documents_is_no_single_task(spark, monkeypatch):
+    extend = repeated_passages._extend
+
+    def bounded(table: pa.Table) -> pa.Table:
+        assert len(table) <= 40
+        return extend(table)
+
+    monkeypatch.setattr(repeated_passages, "GROUP", 10)
+    monkeypatch.setattr(repeated_passages, "_extend", bounded)
+    line, licence = prose(40, 60), prose(41, 200)
+    rows = [(100 + k, f"{prose(50 + k, 80)} {line} {prose(150 + k, k % 3 * 40)}", "a", "x") for k in range(60)]
+    # Parts of a longer passage, from 300 bytes on, that begin and end anywhere.
+    rows += [(200 + k, f"{prose(250 + k, 30)} {licence[k * 7 : 300 + k * 29]}{prose(350 + k, k % 4 * 30)}", "a", "x") for k in range(30)]
+    rows += odd_rows()
+    assert removed(spark.createDataFrame(rows, SCHEMA)) == removed_by_brute_force(rows)
+
+
 def test_near_duplicates_and_components(spark, docs):
     got = {(r.doc_id, r.class_id) for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert {(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 6), (7, 6), (8, 8), (9, 9), (None, None), (10, 10), (11, 11)} == got
