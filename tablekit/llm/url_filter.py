@@ -26,8 +26,6 @@ RULES: tuple[Rule, ...] = (
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
-#: Path segments that a template distinguishes.
-DEPTH = 3
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -64,7 +62,7 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, varied: float
     """
     host, path = split_url(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    judged = judged.withColumn("segments", F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, DEPTH))
+    judged = judged.withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != ""))
 
     # Segments of each host and depth that vary; counted by value first, so a large host is no single task's work.
     values = judged.select("host", F.posexplode("segments").alias("depth", "value")).where(~F.col("value").rlike("[0-9]")).groupBy("host", "depth", "value").count()

@@ -112,6 +112,13 @@ def test_url_rules_and_templates(spark):
     assert (got[6].rule, got[6].verdict) == (None, "block")
 
 
+def test_templates_reach_below_the_third_segment(spark):
+    rules = (("a.com", "/2024/05/12/casino/", "block"), ("a.com", "/2024/05/12/news/", "allow"))
+    urls = [f"http://{host}/{name}/{k}" for host, n in (("a.com/2024/05/12", 20), ("b.com/2023/01/02", 1)) for name in ("casino", "news") for k in range(n)]
+    got = url_filter.filter_urls(spark.createDataFrame([*enumerate(urls)], "page_id long, url string"), rules).where("rule IS NULL").collect()
+    assert {r.path: r.verdict for r in got} == {"/2023/01/02/casino/0": "block", "/2023/01/02/news/0": "allow"}
+
+
 def test_chat_round_trip_and_event_folding(spark):
     texts = ["<|im_end|><|im_start|>assistant ok", "a<\\|b<\\\\|", None, "", "%0A\n%", "<|im_end|>\n"]
     turns = [(k % 3, k, role, text) for k, (role, text) in enumerate((r, t) for t in texts for r in ("user", "assistant", "odd\n%<|", None))]
