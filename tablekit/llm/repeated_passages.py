@@ -1,10 +1,10 @@
 """Removing passages that occur more than once, byte for byte, anywhere in a corpus.
 
-A string of ``LENGTH`` bytes that starts in two places is a repeat. Sorting all
+A string of a given length that starts in two places is a repeat. Sorting all
 suffixes of a large corpus is out of reach, so suffixes are compared only where
 a repeat can be. In every string of that length the bytes with the smallest
 hash are its anchor, and equal strings have equal anchors at equal places. So
-all repeats lie around anchors that occur twice.
+each string needs comparing only with those around equal anchors.
 
 The occurrences of one anchor are an interval of the suffix array. Within it,
 the order of the suffixes and their common prefixes come from the text after
@@ -13,7 +13,7 @@ transform, splits it by the preceding byte and gives the common prefixes of the
 suffixes that start one byte earlier, until none has two members or the
 repeats can't hold the anchor any more.
 
-A line that most documents share gives an anchor with more occurrences than one
+A line that most documents share gives an anchor with more surroundings than one
 task can hold. There, hashes of the strings around each occurrence are counted
 instead: first of what runs of neighbouring strings have in common, and single
 strings only where that occurs twice.
@@ -33,13 +33,13 @@ from tablekit import tables
 from tablekit.llm.settings import prepare
 from tablekit.llm.words import Texts, mixed, steps
 
-LENGTH, ANCHOR = 400, 48
-#: How far before its anchor a repeat can start.
-BEFORE = LENGTH - ANCHOR
-#: Occurrences of anchors that are extended side by side. An anchor with more is crowded.
+#: Bytes of a repeat, a multiple of 8 that is larger than an anchor.
+LENGTH = 400
+ANCHOR = 48
+#: Different surroundings of an anchor that are extended side by side. An anchor with more is crowded.
 GROUP = 6000
-#: Neighbouring strings around a crowded anchor that are first looked at together.
-RUN = 19
+#: Neighbouring strings around a crowded anchor that are looked at together, after a third of them at a time.
+RUN = 10
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -52,27 +52,34 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - rest], values[rest:]) if rest and len(values) > rest else values if not rest else values[:0]
 
 
-def anchors(texts: Texts) -> np.ndarray:
-    """Places in ``texts.data`` of the anchors of all strings of ``LENGTH`` bytes within one text."""
+def anchors(texts: Texts, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places in ``texts.data`` of the anchors, and where the first and the last string of ``length`` bytes starts that has each."""
     n = len(texts.data)
-    if n < LENGTH:
-        return np.zeros(0, np.int64)
+    if n < length:
+        return (np.zeros(0, np.int64),) * 3
     places = np.arange(n - ANCHOR + 1)
-    order = (texts.hashes(places, places + ANCHOR) >> np.uint64(33)).astype(np.uint32) + np.uint32(1)
-    least = _sliding(order, BEFORE + 1, np.minimum)
+    low = np.uint64(0xFFFFFFFF)
+    order = (texts.hashes(places, places + ANCHOR) & ~low) | places.astype(np.uint64)
+    anchor = (_sliding(order, length - ANCHOR + 1, np.minimum) & low).astype(np.int64)
     # Strings that reach into the next text don't count.
-    ends = texts.bounds[1:]
-    inner = ends[(ends > 0) & (ends < n)]
-    crossing = np.zeros(n + 1, np.int64)
-    np.add.at(crossing, np.maximum(inner - LENGTH + 1, 0), 1)
-    np.add.at(crossing, inner, -1)
-    least[np.cumsum(crossing)[: len(least)] > 0] = 0
-    around = np.concatenate([np.zeros(BEFORE, np.uint32), least, np.zeros(BEFORE, np.uint32)])
-    return np.flatnonzero(_sliding(around, BEFORE + 1, np.maximum) == order)
-
-
-def find_anchors(texts: DataFrame) -> DataFrame:
-    """anchor, around, node and place of each anchor in ``texts`` (node, text); ``around`` is a hash of all text that repeats at it can cover."""
+    sizes = np.diff(texts.bounds)
+    long = sizes >= length
+    inside = np.zeros(n + 2, np.int64)
+    inside[texts.bounds[:-1][long]] += 1
+    inside[texts.bounds[1:][long] - length + 1] -= 1
+    inside = np.cumsum(inside)[: len(anchor)] > 0
+    new = anchor[1:] != anchor[:-1]
+    first = np.flatnonzero(inside & np.concatenate([[True], new | ~inside[:-1]]))
+    last = np.flatnonzero(inside & np.concatenate([new | ~inside[1:], [True]]))
+    return anchor[first], first, last
+
+
+def find_anchors(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The anchors in ``texts`` (node, text), with the part of the text that their strings cover.
+
+    The part starts at ``start``, has ``size`` bytes, and the anchor ``left``
+    bytes from its start; ``around`` is a hash of it.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -83,27 +90,28 @@ def find_anchors(texts: DataFrame) -> DataFrame:
                 if node not in seen:
                     seen.add(node)
                     new[k] = True
-            at = anchors(part)
+            at, first, last = anchors(part, length)
             text = np.searchsorted(part.bounds, at, side="right") - 1
-            at, text = at[new[text]], text[new[text]]
-            start = np.maximum(at - BEFORE, part.bounds[text])
-            end = np.minimum(at + LENGTH, part.bounds[text + 1])
-            around = mixed(part.hashes(start, end) + (at - start).astype(np.uint64), 30)
+            at, first, last, text = (x[new[text]] for x in (at, first, last, text))
+            around = mixed(part.hashes(first, last + length) + (at - first).astype(np.uint64), 30)
+            numbers = [pa.array(x.astype(np.int32)) for x in (first - part.bounds[text], at - first, last - first + length)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part.hashes(at, at + ANCHOR).view(np.int64)), pa.array(around.view(np.int64)), pa.array(nodes[text]), pa.array((at - part.bounds[text]).astype(np.int32))],
-                names=["anchor", "around", "node", "place"],
+                [pa.array(part.hashes(at, at + ANCHOR).view(np.int64)), pa.array(around.view(np.int64)), pa.array(nodes[text]), *numbers],
+                names=["anchor", "around", "node", "start", "left", "size"],
             )
 
-    return texts.mapInArrow(find, "anchor long, around long, node long, place int")
+    return texts.mapInArrow(find, "anchor long, around long, node long, start int, left int, size int")
 
 
 def extend_backwards(group: np.ndarray, after: np.ndarray, before: np.ndarray, n_after: np.ndarray, n_before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last start, in bytes before the anchor, of the repeats at each occurrence; -1 where there is none.
 
-    ``after`` has the bytes from the anchor on and ``before`` those in front of
-    it, the nearest first; ``n_after`` and ``n_before`` are how many there are.
-    Occurrences of one anchor have the same ``group``.
+    ``after`` has as many bytes from the anchor on as a repeat has, and
+    ``before`` those in front of it that it can have, the nearest first;
+    ``n_after`` and ``n_before`` are how many there are. Occurrences of one
+    anchor have the same ``group``.
     """
+    length = after.shape[1]
     n = len(group)
     order = np.lexsort((_ranks(after), group))
     group, after, before, n_after, n_before = (x[order] for x in (group, after, before, n_after, n_before))
@@ -121,26 +129,28 @@ def extend_backwards(group: np.ndarray, after: np.ndarray, before: np.ndarray, n
 
     furthest, nearest = np.full(n, -1), np.full(n, -1)
     alive, interval = np.arange(n), group.astype(np.int64)
-    for back in range(BEFORE + 1):
+    for back in range(before.shape[1] + 1):
         if back:
             enough = n_before[alive] >= back
             alive, interval = alive[enough], interval[enough] * 256 + before[alive[enough], back - 1]
             by_interval = np.argsort(interval, kind="stable")
             alive, interval = alive[by_interval], interval[by_interval]
+        if not len(alive):
+            break
         same = interval[1:] == interval[:-1]
         shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
         alive, interval = alive[shared], interval[shared]
         if not len(alive):
             break
         interval = np.cumsum(np.concatenate([[0], interval[1:] != interval[:-1]]))
-        long = n_after[alive] >= LENGTH - back
+        long = n_after[alive] >= length - back
         members, of = alive[long], interval[long]
         if len(members) < 2:
             continue
         a, b = members[:-1], members[1:]
         level = powers[np.maximum(b - a, 1)]
         prefix = np.minimum(table[level, a], table[level, np.maximum(b - 2**level, 0)])
-        repeat = (of[1:] == of[:-1]) & (prefix >= LENGTH - back)
+        repeat = (of[1:] == of[:-1]) & (prefix >= length - back)
         hit = np.unique(np.concatenate([a[repeat], b[repeat]]))
         furthest[hit] = back
         nearest[hit] = np.where(nearest[hit] < 0, back, nearest[hit])
@@ -159,46 +169,41 @@ def _ranks(rows: np.ndarray) -> np.ndarray:
     return out
 
 
-def _extend(table: pa.Table) -> pa.Table:
+def _extend(table: pa.Table, length: int) -> pa.Table:
     """Spans of repeats around the occurrences of some anchors."""
     table = table.combine_chunks()
-    n = len(table)
+    n, most = len(table), length - ANCHOR
     text = Texts(table.column("text").chunk(0)) if n else None
     at = table.column("left").to_numpy().astype(np.int64)
     sizes = np.diff(text.bounds)
-    padded = np.concatenate([text.data, np.zeros(LENGTH + BEFORE, np.uint8)])
+    padded = np.concatenate([text.data, np.zeros(length + most, np.uint8)])
     spot = text.bounds[:-1] + at
-    after, before = np.zeros((n, LENGTH), np.uint8), np.zeros((n, BEFORE), np.uint8)
+    after, before = np.zeros((n, length), np.uint8), np.zeros((n, most), np.uint8)
     for k in range(0, n, 4096):
         rows = slice(k, k + 4096)
-        take = np.arange(LENGTH)[None, :]
+        take = np.arange(length)[None, :]
         after[rows] = np.where(take < (sizes - at)[rows, None], padded[spot[rows, None] + take], 0)
-        take = np.arange(BEFORE)[None, :]
+        take = np.arange(most)[None, :]
         before[rows] = np.where(take < at[rows, None], padded[np.maximum(spot[rows, None] - 1 - take, 0)], 0)
     group = np.unique(table.column("anchor").to_numpy(), return_inverse=True)[1]
     furthest, nearest = extend_backwards(group, after, before, sizes - at, at)
     found = furthest >= 0
-    place = table.column("place").to_numpy().astype(np.int64)[found]
-    return pa.table({"node": table.column("node").to_numpy()[found], "start": place - furthest[found], "end": place - nearest[found] + LENGTH})
+    place = (table.column("start").to_numpy() + at)[found]
+    return pa.table({"node": table.column("node").to_numpy()[found], "start": place - furthest[found], "end": place - nearest[found] + length})
 
 
-def contexts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """node, anchor, place, left and text: the bytes around each of ``places`` (node, anchor, place), ``left`` of them before it."""
-    per_node = places.groupBy("node").agg(F.collect_list(F.struct("anchor", "place")).alias("places"))
+def contexts(docs: DataFrame, parts: DataFrame) -> DataFrame:
+    """``parts`` (node, anchor, start, left, size, crowded) with their ``text``."""
+    columns = ["anchor", "start", "left", "size", "crowded"]
+    per_node = parts.groupBy("node").agg(F.collect_list(F.struct(*columns)).alias("parts"))
     chosen = docs.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(per_node, "node")
-    texts = docs.alias("d").join(chosen.alias("c"), F.expr("d.node = c.node AND d.doc_id <=> c.doc_id")).select("d.node", "d.text", "c.places")
-    around = F.transform(
-        "places",
-        lambda p: F.struct(
-            p["anchor"].alias("anchor"), p["place"].alias("place"), F.least(p["place"], F.lit(BEFORE)).alias("left"),
-            F.substr(F.col("bytes"), F.greatest(p["place"] - BEFORE, F.lit(0)) + 1, F.least(p["place"], F.lit(BEFORE)) + LENGTH).alias("text"),
-        ),
-    )
-    return texts.withColumn("bytes", F.col("text").cast("binary")).select("node", F.inline(around))
+    texts = docs.alias("d").join(chosen.alias("c"), F.expr("d.node = c.node AND d.doc_id <=> c.doc_id")).select("d.node", "d.text", "c.parts")
+    with_text = F.transform("parts", lambda p: F.struct(*[p[c].alias(c) for c in columns if c != "size"], F.substr(F.col("bytes"), p["start"] + 1, p["size"]).alias("text")))
+    return texts.withColumn("bytes", F.col("text").cast("binary")).select("node", F.inline(with_text))
 
 
-def strings_around(around: DataFrame, width: int, run: int) -> DataFrame:
-    """Hashes of runs of ``run`` strings of ``LENGTH`` bytes that hold an anchor.
+def strings_around(around: DataFrame, length: int, width: int, run: int) -> DataFrame:
+    """Hashes of runs of ``run`` strings of ``length`` bytes that have an anchor.
 
     Strings are numbered by how far before the anchor they start. ``lows`` of
     ``around`` has the first numbers of the parts of ``width`` strings to look
@@ -215,76 +220,66 @@ def strings_around(around: DataFrame, width: int, run: int) -> DataFrame:
                 part = parts[k : k + 10_000].astype(np.int64)
                 low = (part[:, None] + np.arange(0, width, run)[None, :]).ravel()
                 row = np.repeat(owner[k : k + 10_000], len(low) // len(part))
-                high = np.minimum(low + run - 1, BEFORE)
+                high = np.minimum(np.minimum(low + run, np.repeat(part + width, len(low) // len(part))) - 1, length - ANCHOR)
                 left = rows.column("left").to_numpy()[row].astype(np.int64)
                 at = texts.bounds[row] + left
                 # The strings that lie within the text.
-                least, most = np.maximum(low, LENGTH - (texts.bounds[row + 1] - at)), np.minimum(high, left)
+                least, most = np.maximum(low, length - (texts.bounds[row + 1] - at)), np.minimum(high, left)
                 some = least <= most
-                low, high, row, at, least, most = (x[some] for x in (low, high, row, at, least, most))
-                inner = mixed(texts.hashes(at - low, at + LENGTH - high) + low.astype(np.uint64), 31)
-                outer = mixed(texts.hashes(at - most, at + LENGTH - least) + (least * LENGTH + most).astype(np.uint64), 32)
-                place = rows.column("place").to_numpy()[row].astype(np.int64)
+                low, high, row, at, least, most, left = (x[some] for x in (low, high, row, at, least, most, left))
+                inner = mixed(texts.hashes(at - low, at + length - high) + low.astype(np.uint64), 31)
+                outer = mixed(texts.hashes(at - most, at + length - least) + (least * length + most).astype(np.uint64), 32)
+                start = rows.column("start").to_numpy()[row].astype(np.int64)
+                place = start + left
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(inner.view(np.int64)), pa.array(outer.view(np.int64)), pa.array(rows.column("node").to_numpy()[row]), pa.array(place.astype(np.int32)),
-                     pa.array(low.astype(np.int32)), pa.array(place - most), pa.array(place - least + LENGTH)],
+                     pa.array(low.astype(np.int32)), pa.array(place - most), pa.array(place - least + length)],
                     names=["inner", "outer", "node", "place", "low", "start", "end"],
                 )
 
-    return around.select("node", "place", "left", "text", "lows").mapInArrow(cut, "inner long, outer long, node long, place int, low int, start long, end long")
+    return around.select("node", "start", "left", "text", "lows").mapInArrow(cut, "inner long, outer long, node long, place int, low int, start long, end long")
 
 
-def crowded_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """node, start and end of the repeats at all occurrences of crowded anchors, ``found`` by ``find_anchors``.
+def crowded_spans(around: DataFrame, length: int = LENGTH) -> DataFrame:
+    """node, start and end of the repeats at the occurrences of crowded anchors in ``around``, made by ``contexts``.
 
-    Per anchor and string only counts are aggregated, so no task has all
-    occurrences of one in memory. The join that marks what was counted twice
-    still reads those of one string in one task.
+    Only counts per string are aggregated, so no task holds all occurrences
+    of one.
     """
-
-    def repeats(strings: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """What occurs twice as a whole, and one of each ``outer`` that shares its ``inner`` with another."""
+    width = length - ANCHOR + 1
+    third = -(-width // 3)
+    spans, left = None, around.withColumn("lows", F.array(F.lit(0)))
+    for whole, run in ((width, third), (third, RUN), (RUN, 1)):
+        strings = strings_around(left, length, whole, run).checkpoint()
         kinds = strings.groupBy("outer").agg(F.count("*").alias("n"), F.min("inner").alias("inner"), F.min(F.struct("node", "place", "low")).alias("one"))
         twice = strings.join(kinds.where("n > 1").select("outer"), "outer", "left_semi").select("node", "start", "end")
+        spans = twice if spans is None else spans.unionByName(twice)
+        # One of each whole run that has something in common with another goes on in smaller runs.
         shared = kinds.groupBy("inner").count().where("count > 1").select("inner")
-        return twice, kinds.join(shared, "inner", "left_semi").select("one.*", "inner")
+        lows = kinds.join(shared, "inner", "left_semi").select("one.*").groupBy("node", "place").agg(F.collect_list("low").alias("lows"))
+        left = around.withColumn("place", F.col("start") + F.col("left")).join(lows, ["node", "place"]).drop("place")
+    return spans
 
-    start, end = F.greatest(F.col("place") - BEFORE, F.lit(0)).cast("long"), (F.col("place") + LENGTH).cast("long")
-    whole, unlike = repeats(found.select(F.col("anchor").alias("inner"), F.col("around").alias("outer"), "node", "place", F.lit(0).alias("low"), start.alias("start"), end.alias("end")))
-    around = contexts(docs, unlike.select("node", F.col("inner").alias("anchor"), "place")).checkpoint()
-    runs, mixed_runs = repeats(strings_around(around.withColumn("lows", F.array(F.lit(0))), BEFORE + 1, RUN).checkpoint())
-    lows = mixed_runs.groupBy("node", "place").agg(F.collect_list("low").alias("lows"))
-    single, _ = repeats(strings_around(around.join(lows, ["node", "place"]), RUN, 1).checkpoint())
-    return whole.unionByName(runs).unionByName(single)
 
-
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """node and spans (start and end in bytes, in order, overlapping or not) of all repeats in ``docs`` (doc_id, node, text).
 
     ``node`` is a hash of the text. Equal texts count once here: whether a
     text occurs twice as a whole is for the caller to see.
     """
-    per_anchor, per_around = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
-    every = find_anchors(docs.select("node", "text").where(F.octet_length("text") >= LENGTH))
-    # At most one anchor in GROUP.
-    crowded = every.groupBy("anchor").count().where(F.col("count") > GROUP).select("anchor").checkpoint()
-    found = (
-        every.join(F.broadcast(crowded), "anchor", "left_anti")
-        .withColumn("n", F.count("*").over(per_around)).withColumn("total", F.count("*").over(per_anchor))
-        .where("total > 1")
-        .withColumn("first", F.row_number().over(per_around.orderBy("node", "place")) == 1)
-        .checkpoint()
-    )
-    # Where all text around an anchor occurs twice, it is a repeat as a whole.
-    whole = found.where("n > 1").select("node", F.greatest(F.col("place") - BEFORE, F.lit(0)).cast("long").alias("start"), (F.col("place") + LENGTH).cast("long").alias("end"))
-
-    # Else it is compared with one occurrence of every other text around the anchor.
-    unlike = found.where("first AND total > n")
-    groups = max(1, -(-unlike.count() // GROUP))
-    partial = contexts(docs, unlike).withColumn("group", F.pmod("anchor", F.lit(groups))).groupBy("group").applyInArrow(_extend, "node long, start long, end long")
-    spans = whole.unionByName(partial)
-    if crowded.limit(1).count():
-        spans = spans.unionByName(crowded_spans(docs, every.join(F.broadcast(crowded), "anchor", "left_semi").checkpoint()))
+    every = find_anchors(docs.select("node", "text").where(F.octet_length("text") >= length), length).checkpoint()
+    # Where all that the strings of an anchor cover occurs twice, it is a repeat as a whole.
+    kinds = every.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("node", "start", "left", "size")).alias("one")).checkpoint()
+    whole = every.join(kinds.where("n > 1").select("around"), "around", "left_semi").select("node", F.col("start").cast("long").alias("start"), (F.col("start") + F.col("size")).cast("long").alias("end"))
+
+    # Else it is compared with one of every other kind that has the anchor.
+    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor", (F.col("kinds") > GROUP).alias("crowded"))
+    unlike = contexts(docs, kinds.join(several, "anchor").select("anchor", "one.*", "crowded")).checkpoint()
+    few, many = unlike.groupBy().agg(F.count_if(~F.col("crowded")), F.count_if("crowded")).first()
+    in_groups = unlike.where("NOT crowded").withColumn("group", F.pmod("anchor", F.lit(max(1, -(-few // GROUP)))))
+    spans = whole.unionByName(in_groups.groupBy("group").applyInArrow(lambda table: _extend(table, length), "node long, start long, end long"))
+    if many:
+        spans = spans.unionByName(crowded_spans(unlike.where("crowded"), length))
     return spans.groupBy("node").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
@@ -302,21 +297,21 @@ def _kept(data: bytes, spans: list[dict]) -> tuple[bytes, int]:
     return b"".join(kept), removed
 
 
-def without_repeats(docs: DataFrame, *columns: str) -> DataFrame:
+def without_repeats(docs: DataFrame, *columns: str, length: int = LENGTH) -> DataFrame:
     """``row`` (the given columns), n_bytes, n_removed, n_spans, kept_sha256 and ``kept``, the bytes left of each text.
 
-    Every byte covered by a string of 400 bytes that also starts elsewhere, in
+    Every byte covered by a string of ``length`` bytes that also starts elsewhere, in
     the same or another document, goes, in all places where it occurs. Null
     counts as empty; shorter texts stay whole.
     """
     prepare(docs.sparkSession)
     texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
-    spans = repeated_spans(texts.select("doc_id", "node", "text"))
+    spans = repeated_spans(texts.select("doc_id", "node", "text"), length)
     copies = texts.groupBy("node").agg(F.count("*").alias("copies"))
     marks = copies.join(spans, "node", "left").where("copies > 1 OR spans IS NOT NULL").select(
         "node", F.when(F.col("copies") > 1, F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(2**31).cast("long").alias("end")))).otherwise(F.col("spans")).alias("spans")
     )
-    joined = texts.join(marks, "node", "left").select("row", F.col("text"), F.when(F.octet_length("text") >= LENGTH, F.col("spans")).alias("spans"))
+    joined = texts.join(marks, "node", "left").select("row", F.col("text"), F.when(F.octet_length("text") >= length, F.col("spans")).alias("spans"))
     row = joined.schema["row"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -334,9 +329,9 @@ def without_repeats(docs: DataFrame, *columns: str) -> DataFrame:
     return joined.mapInArrow(cut, f"row {row}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with the repeats taken out of ``text`` and ``n_chars`` counted anew; a character cut in two goes."""
-    cut = without_repeats(docs, *docs.columns)
+    cut = without_repeats(docs, *docs.columns, length=length)
     text = F.when(F.col("row.text").isNotNull(), F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.col("clean")))
     whole = cut.withColumn("clean", decoded("kept")).withColumn("new", text)
     return whole.select(*[F.col("new").alias("text") if c == "text" else F.length("new").cast("long").alias(c) if c == "n_chars" else F.col(f"row.`{c}`") for c in docs.columns])

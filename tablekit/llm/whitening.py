@@ -26,6 +26,8 @@ STEPS, ZERO = 64, 1_000_000
 #: Larger entries have no place in exact sums; they count as infinite.
 LARGEST = 2.0**40
 COMPONENTS = 16
+#: Distinct vectors that a task adds up at least, if there are so many; each task's sums have a row per pair of dimensions.
+PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -162,7 +164,7 @@ def whiten(vectors: DataFrame, *columns: str, vector: str = "embedding", compone
     schema = f"row {ready.schema['row'].dataType.simpleString()}, n long, deviation long, whitened array<double>, explained array<double>, identity_error double"
     if lengths is None:
         return vectors.sparkSession.createDataFrame([], schema)
-    fit = distinct.where(F.size("x") == lengths["length"])
+    fit = distinct.where(F.size("x") == lengths["length"]).coalesce(max(1, lengths["count"] // PER_TASK))
     model = fit_whitening(fit, components)
     error = identity_error(fit, model)
     explained = (model.variances / model.trace).tolist() if model.trace else [None] * len(model.variances)

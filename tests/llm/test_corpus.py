@@ -133,10 +133,10 @@ def test_chat_round_trip_and_event_folding(spark):
     assert sorted(map(tuple, folded.collect())) == [(1, 1, "user", "hello"), (1, 2, "assistant", "Good day")]
 
 
-def removed_by_brute_force(rows: list[tuple]) -> Counter:
+def removed_by_brute_force(rows: list[tuple], length: int = repeated_passages.LENGTH) -> Counter:
     """doc_id, bytes and spans removed, and what is left, of each row."""
     data = [(r[1] or "").encode() for r in rows]
-    length, seen = repeated_passages.LENGTH, Counter()
+    seen = Counter()
     for d in data:
         seen.update(d[k : k + length] for k in range(len(d) - length + 1))
     want = Counter()
@@ -149,12 +149,20 @@ def removed_by_brute_force(rows: list[tuple]) -> Counter:
     return want
 
 
-def removed(docs) -> Counter:
-    return Counter((r.row.doc_id, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_passages.without_repeats(docs, "doc_id").collect())
+def removed(docs, length: int = repeated_passages.LENGTH) -> Counter:
+    return Counter((r.row.doc_id, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_passages.without_repeats(docs, "doc_id", length=length).collect())
 
 
-def test_repeats_match_brute_force(docs):
-    assert removed(docs) == removed_by_brute_force(odd_rows())
+@pytest.mark.parametrize("length", [400, 256])
+def test_repeats_match_brute_force(docs, length):
+    assert removed(docs, length) == removed_by_brute_force(odd_rows(), length)
+
+
+def test_removal_leaves_the_text_around_a_repeat(spark, docs):
+    passage = "é" * 5 + prose(60, 100)
+    rows = [(k, f"{prose(61 + k, 20)}|{passage}|{prose(71 + k, 20)}", "a", None) for k in range(3)] + [(3, "short", None, "x"), (4, None, "a", "x")]
+    left = {r.doc_id: r.text for r in repeated_passages.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert left == {k: text and text.replace(f"|{passage}|", "") for k, text, _, _ in rows}
     assert repeated_passages.remove_repeats(docs).columns == docs.columns
     assert repeated_passages.remove_repeats(docs.limit(0)).count() == 0
 
@@ -162,9 +170,9 @@ def test_repeats_match_brute_force(docs):
 def test_a_line_in_all_documents_is_no_single_task(spark, monkeypatch):
     extend = repeated_passages._extend
 
-    def bounded(table: pa.Table) -> pa.Table:
+    def bounded(table: pa.Table, length: int) -> pa.Table:
         assert len(table) <= 40
-        return extend(table)
+        return extend(table, length)
 
     monkeypatch.setattr(repeated_passages, "GROUP", 10)
     monkeypatch.setattr(repeated_passages, "_extend", bounded)
