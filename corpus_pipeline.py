@@ -24,8 +24,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that occur more than once."""
-    return repeated_passages.remove_repeats(docs)
+    """Documents without the passages that occur more than once and have some fifty words at least."""
+    return repeated_passages.remove_repeats(docs, length=256)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
