@@ -2,28 +2,27 @@
 
 An isolation forest cuts the space of statistics at random; documents that a
 few cuts set apart are anomalous. The cuts are drawn on a bounded sample of
-labelled documents. The threshold is calibrated on all labelled documents, and
+labelled documents, in those statistics by which bad documents stand out there.
+The threshold is calibrated on all labelled documents, and
 rejecting a good one counts as much as missing several bad ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablekit import tables
 from tablekit.llm.settings import prepare
 from tablekit.llm.text_statistics import rates, with_statistics
 
-#: Rates of what clean prose hardly has. Statistics that vary freely among good
-#: documents, such as word length, would make those look anomalous too.
-RULES = ("symbol_rate", "pipe_rate", "mark_rate")
+#: A rate is used if this share of bad documents lies outside the middle 99 percent of good ones.
+#: Others vary as freely among good documents, and would make those look anomalous too.
+STANDS_OUT = 0.1
 
 
 @dataclass(frozen=True)
@@ -80,25 +79,31 @@ def grow(sample: np.ndarray, trees: int = 96, rows: int = 256, seed: int = 5) ->
 
 @dataclass(frozen=True)
 class Rules:
-    """A forest and the anomaly above which it rejects a document."""
+    """The rates that a forest looks at, and the anomaly above which it rejects a document."""
 
+    names: tuple[str, ...]
     forest: Forest
     threshold: float
 
 
-def with_anomaly(counted: DataFrame, forest: Forest) -> DataFrame:
-    """Adds the column ``anomaly`` to rows that have ``row`` and ``statistics``."""
-    features = rates()
-    ready = counted.withColumn("rates", F.array(*[features[r] for r in RULES]))
-    schema = T.StructType([*counted.schema.fields, T.StructField("anomaly", T.DoubleType())])
+def telling(sample: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Numbers of the columns by which the rows that aren't ``good`` stand out."""
+    if not good.any() or good.all():
+        return np.zeros(0, np.int64)
+    low, high = np.quantile(sample[good], [0.005, 0.995], axis=0)
+    outside = (sample[~good] < low) | (sample[~good] > high)
+    return np.flatnonzero(outside.mean(axis=0) >= STANDS_OUT)
+
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch.column("rates").flatten().to_numpy(zero_copy_only=False).reshape(-1, len(RULES))
-            columns = [batch.column(f.name) for f in schema.fields[:-1]]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(forest.anomaly(values))], names=schema.names)
+def with_anomaly(counted: DataFrame, names: tuple[str, ...], forest: Forest) -> DataFrame:
+    """Adds the column ``anomaly`` to rows that have ``statistics``; only the rates in ``names`` go to Python."""
 
-    return ready.mapInArrow(score, schema)
+    @F.arrow_udf("double")
+    def anomaly(values: pa.Array) -> pa.Array:
+        return pa.array(forest.anomaly(values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), len(names))))
+
+    features = rates()
+    return counted.withColumn("anomaly", anomaly(F.array(*[features[n] for n in names])) if names else F.lit(0.0))
 
 
 def base_failed() -> F.Column:
@@ -117,26 +122,30 @@ def calibrate(counted: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     labels exist, nothing is rejected.
     """
     marked = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("label"))
-    known = counted.withColumn("doc_id", F.col("row.doc_id")).where(~base_failed()).join(marked, "doc_id")
+    known = counted.select(F.col("row.doc_id").alias("doc_id"), "statistics").where(~base_failed()).join(marked, "doc_id").checkpoint()
     features = rates()
-    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select(*[features[r] for r in RULES])
-    forest = grow(np.array(picked.collect(), float).reshape(-1, len(RULES)))
+    # A bound on a hash leaves about ``sample_rows`` in all, however many tasks there are.
+    share = min(1.0, sample_rows / max(1, known.count()))
+    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**30)) < int(share * 2**30)).select("label", *[c.alias(n) for n, c in features.items()])
+    sample = np.array(sorted(map(tuple, picked.collect())), float).reshape(-1, len(features) + 1)
+    chosen = telling(sample[:, 1:], sample[:, 0] > 0)
+    names, forest = tuple(np.array(list(features))[chosen].tolist()), grow(sample[:, 1:][:, chosen])
     # One count per thousandth of the anomaly and label, whatever the number of documents.
-    bins = with_anomaly(known.select("row", "statistics", "label"), forest).groupBy("label", F.ceil(F.col("anomaly") * 1000).alias("bin")).count()
+    bins = with_anomaly(known, names, forest).groupBy("label", F.ceil(F.col("anomaly") * 1000).alias("bin")).count()
     counts = np.zeros((2, 1002))
     for label, at, n in bins.collect():
         counts[int(label > 0), int(at)] += n
     if not counts.sum(axis=1).all():
-        return Rules(forest, 1.0)
+        return Rules(names, forest, 1.0)
     above = (counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)) / counts.sum(axis=1, keepdims=True)
     gain = above[0] - good_weight * above[1]
     best = np.flatnonzero(gain >= gain.max() - 1e-12)
-    return Rules(forest, float(best[len(best) // 2]) / 1000)
+    return Rules(names, forest, float(best[len(best) // 2]) / 1000)
 
 
 def judge(counted: DataFrame, rules: Rules) -> DataFrame:
     """Adds ``base_failed`` and ``kept`` to rows that have ``row`` and ``statistics``."""
-    scored = with_anomaly(counted, rules.forest).withColumn("base_failed", base_failed())
+    scored = with_anomaly(counted, rules.names, rules.forest).withColumn("base_failed", base_failed())
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= rules.threshold))
 
 
@@ -146,8 +155,8 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Null and empty texts have no words and go. Equal rows get equal verdicts.
     """
     prepare(docs.sparkSession)
-    rules = calibrate(with_statistics(docs, "doc_id").checkpoint(), labels)
-    return judge(with_statistics(docs, *docs.columns), rules).where("kept").select("row.*")
+    counted = with_statistics(docs, *docs.columns).checkpoint()
+    return judge(counted, calibrate(counted, labels)).where("kept").select("row.*")
 
 
 def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
