@@ -55,13 +55,15 @@ def lexicon(docs: DataFrame, least: float = LEAST, most: float = MOST) -> np.nda
 
 
 def hash_lexicons(texts: Texts, terms: np.ndarray) -> list[str]:
-    """The fingerprint of each text: four hexadecimal digits per thinned lexicon."""
+    """The fingerprint of each text: four hexadecimal digits per thinned lexicon.
+
+    A text that has words, but none of the terms, is known by all its words.
+    """
     words, text = distinct_terms(texts)
     if len(terms):
         known = terms[np.minimum(np.searchsorted(terms, words), len(terms) - 1)] == words
+        known |= np.bincount(text[known], minlength=len(texts))[text] == 0
         words, text = words[known], text[known]
-    else:
-        words, text = words[:0], text[:0]
     slots = np.full((len(texts), len(SHARES)), NOTHING, "U4")
     names = np.array([f"{k:04x}" for k in range(65536)])
     for draw in range(DRAWS):
@@ -80,8 +82,8 @@ def hash_lexicons(texts: Texts, terms: np.ndarray) -> list[str]:
 def with_fingerprints(docs: DataFrame, columns: dict[str, str], terms: np.ndarray) -> DataFrame:
     """Adds a fingerprint for each text column; ``columns`` maps the new names to them, and the texts are dropped.
 
-    Equal texts have equal fingerprints. A null or empty text, and one without
-    a term of the lexicon, has the fingerprint of no terms.
+    Equal texts have equal fingerprints. A text without words, null or not, has
+    the fingerprint of no terms.
     """
     rest = [c for c in docs.columns if c not in columns.values()]
     schema = T.StructType([*(docs.schema[c] for c in rest), *(T.StructField(name, T.StringType()) for name in columns)])

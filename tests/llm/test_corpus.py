@@ -216,6 +216,8 @@ def test_fingerprints_of_equal_and_odd_texts(docs):
     terms = fingerprints.lexicon(docs)
     rows = {r.doc_id: r.mark for r in fingerprints.with_fingerprints(docs.select("doc_id", "text"), {"mark": "text"}, terms).collect()}
     assert rows[1] == rows[2] and rows[6] == rows[7] == rows[8] and rows[1] != rows[4]
+    # Neither has a term of the lexicon.
+    assert rows[10] != rows[9] != rows[6] and fingerprints.hash_lexicons(Texts(pa.array(["x y", "z", ""])), terms)[2] == rows[6]
 
 
 def test_packing_is_gapless_and_ids_match_the_tokenizer(docs):
