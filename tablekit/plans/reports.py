@@ -142,20 +142,28 @@ def salary_period_overlaps(salaries: DataFrame) -> DataFrame:
     """Distinct salary periods that overlap another one of their employee, or after which there is a gap.
 
     Periods in order of their start form runs without a gap; only the last day
-    of a run is followed by one.
+    of a run is followed by one. Each employee's time line is cut into months:
+    what earlier months reach and where the next one starts is carried over,
+    so an employee with a large share of all rows is spread over many tasks.
     """
-    order = Window.partitionBy("emp_no").orderBy("from_date", "to_date", F.col("salary").asc_nulls_first())
-    run = Window.partitionBy("emp_no", "run")
-    periods = salaries.distinct().where("to_date > from_date")
-    reached = F.max("to_date").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = periods.withColumn("reached", reached).withColumn("next", F.lead("from_date").over(order)).withColumn(
-        "run", F.sum(F.when(F.col("from_date") > F.col("reached"), 1).otherwise(0)).over(order)
+    periods = salaries.distinct().where("to_date > from_date").withColumn("month", F.trunc("from_date", "month"))
+    months = periods.groupBy("emp_no", "month").agg(F.max("to_date").alias("reaches"), F.min("from_date").alias("starts"))
+    by_month = Window.partitionBy("emp_no").orderBy("month")  # one row a month
+    carried = months.select(
+        "emp_no", "month", F.max("reaches").over(by_month.rowsBetween(Window.unboundedPreceding, -1)).alias("carried"), F.lead("starts").over(by_month).alias("starts_next")
+    )
+    order = Window.partitionBy("emp_no", "month").orderBy("from_date", "to_date", F.col("salary").asc_nulls_first())
+    reached = F.greatest("carried", F.max("to_date").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    marked = periods.join(carried, ["emp_no", "month"]).select(
+        "emp_no", "salary", "from_date", "to_date", reached.alias("reached"), F.coalesce(F.lead("from_date").over(order), "starts_next").alias("next")
     )
     overlaps = F.coalesce(F.col("reached") > F.col("from_date"), F.lit(False)) | F.coalesce(F.col("next") < F.col("to_date"), F.lit(False))
-    # The first start after a run is the next start of the run's last row.
-    ends = marked.withColumn("run_end", F.max("to_date").over(run)).withColumn("after", F.max("next").over(run))
-    gap = F.when((F.col("to_date") == F.col("run_end")) & (F.col("after") > F.col("run_end")), F.datediff("after", "to_date"))
-    return ends.select("emp_no", "salary", "from_date", "to_date", overlaps.alias("overlaps"), gap.alias("gap_days")).where("overlaps OR gap_days IS NOT NULL")
+    run_end = F.greatest("reached", "to_date")
+    gaps = marked.where(F.col("next") > run_end).select("emp_no", run_end.alias("to_date"), F.datediff("next", run_end).alias("gap_days"))
+    return (
+        marked.join(gaps, ["emp_no", "to_date"], "left")
+        .select("emp_no", "salary", "from_date", "to_date", overlaps.alias("overlaps"), "gap_days").where("overlaps OR gap_days IS NOT NULL")
+    )
 
 
 def largest_fall(stocks: DataFrame) -> DataFrame:
@@ -289,3 +297,38 @@ o AS (SELECT s.*, EXISTS (SELECT 1 FROM s t WHERE t.emp_no = s.emp_no AND t.k <>
     THEN (SELECT min(t.from_date) FROM s t WHERE t.emp_no = s.emp_no AND t.from_date > s.to_date) - s.to_date END AS gap_days FROM s)
 SELECT emp_no, salary, from_date, to_date, "overlaps", CAST(gap_days AS INTEGER) AS gap_days FROM o WHERE "overlaps" OR gap_days IS NOT NULL
 """
+
+
+def title_starting_salaries(titles: DataFrame, salaries: DataFrame) -> DataFrame:
+    """What each employee earned when each of their titles began.
+
+    A salary covers the days from ``from_date`` to before ``to_date``. Where
+    none covers the title's first day, the next covered day counts; of several
+    salaries the one that began last, then the highest. An employee with a
+    large share of all salaries is dealt with in several tasks.
+    """
+    began = titles.select("emp_no", "title", "from_date").distinct()
+    pay = salaries.where("salary IS NOT NULL AND from_date < to_date").select("emp_no", "salary", F.col("from_date").alias("since"), F.col("to_date").alias("until"))
+    met = salted_join(pay, began, ["emp_no"]).where("until > from_date")
+    day = F.greatest("since", "from_date")
+    best = F.min(F.struct(day.alias("day"), (-F.unix_date("since")).alias("back"), (-F.col("salary")).alias("less"))).alias("best")
+    found = met.groupBy("emp_no", "title", "from_date").agg(best).alias("f")
+    same = (F.col("b.emp_no") == F.col("f.emp_no")) & (F.col("b.from_date") == F.col("f.from_date")) & F.col("b.title").eqNullSafe(F.col("f.title"))
+    return began.alias("b").join(found, same, "left").select("b.emp_no", "b.title", "b.from_date", F.col("best.day").alias("salary_date"), (-F.col("best.less")).alias("salary"))
+
+
+def title_starting_salaries_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return title_starting_salaries(tables.load(spark, base_dir, "titles"), tables.load(spark, base_dir, "salaries"))
+
+
+TITLE_STARTING_SALARIES_SQL = """
+SELECT emp_no, title, from_date, salary_date, salary FROM (
+    SELECT t.emp_no, t.title, t.from_date, greatest(s.from_date, CASE WHEN s.emp_no IS NOT NULL THEN t.from_date END) AS salary_date, s.salary,
+           row_number() OVER (
+               PARTITION BY t.emp_no, t.title, t.from_date
+               ORDER BY greatest(s.from_date, t.from_date), s.from_date DESC, s.salary DESC
+           ) AS nth
+    FROM (SELECT DISTINCT emp_no, title, from_date FROM titles) t
+    LEFT JOIN salaries s ON s.emp_no = t.emp_no AND s.to_date > t.from_date AND s.from_date < s.to_date AND s.salary IS NOT NULL
+) WHERE nth = 1
+"""
