@@ -45,7 +45,12 @@ class Whitening:
         """Components of each row of ``x``; NaN for a component without variance."""
         some = self.variances > 1e-12 * max(self.trace, 1e-300)
         scale = np.where(some, np.sqrt(np.where(some, self.variances, 1.0)), np.nan)
-        return ((x - self.centre) - self.rest.astype(float) / self.n) @ self.axes / scale
+        centred = (x - self.centre) - self.rest.astype(float) / self.n
+        # Dimension by dimension: a matrix product can round equal rows differently in different batches.
+        total = np.zeros((len(x), self.axes.shape[1]))
+        for k, axis in enumerate(self.axes):
+            total += centred[:, k : k + 1] * axis
+        return total / scale
 
     def deviations(self, x: np.ndarray) -> list[int | None]:
         """n squared times the squared distance of each row from the mean, exactly; None beyond 64 bits."""
