@@ -11,6 +11,10 @@ counts is sent to all tasks, and tokens aren't joined row by row either.
 Documents are dealt into units of a few megabytes. A unit asks for the counts
 of its distinct tokens and pairs, packed by range of their hashes; each range
 adds up what all units have and answers every unit in the order it asked.
+In large corpora that takes several levels: first some units add up their
+counts among themselves, then these groups do, and the answers return the same
+way. No task hands on more than a fixed number of pieces, so pieces grow with
+the text and not with its square.
 """
 
 from __future__ import annotations
@@ -28,8 +32,10 @@ from tablekit.llm.words import Texts, mixed, steps
 
 #: Characters of text in a unit.
 UNIT_CHARS = 8_000_000
-#: One training document in so many is used to find the weights.
-TUNED = 20
+#: Units there are at least. To find the weights, each unit takes out its own counts, and most should be left.
+UNITS = 20
+#: Ranges that a task splits its keys into, and tasks that one adds up, at most.
+FAN = 256
 #: Stands for the end of a document, and for what comes before its first word.
 END = mixed(np.zeros(1, np.uint64), 40)[0]
 #: Buckets of context frequency, by powers of two.
@@ -93,50 +99,101 @@ def distinct_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return keys, own, place[: len(words)], place[len(words) :]
 
 
-def unit_counts(units: DataFrame, ranges: int) -> DataFrame:
-    """unit, part and total: for every unit, the training counts of its keys in ascending order, in parts.
+def squeezed(counts: np.ndarray) -> bytes:
+    """Counts as compressed bytes."""
+    return zlib.compress(planes(counts.astype(np.uint64)), 1)
 
-    Rows with unit -1 have, per part, the number of distinct training tokens
-    and of all of them.
-    """
+
+def unsqueezed(data: bytes) -> np.ndarray:
+    """Undoes ``squeezed``."""
+    return from_planes(zlib.decompress(data), np.uint64).astype(np.int64)
+
+
+def split_by_range(unit: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Table:
+    """A row per range of keys that ``keys``, which ascend, reach into; all keys there can be make ``ranges`` of them."""
+    part = ((keys >> np.uint64(22)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]])) if len(keys) else np.zeros(1, np.int64)
+    pieces = list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
+    return pa.table({
+        "unit": pa.array([unit] * len(pieces), pa.int64()), "part": pa.array(part[cuts[:-1]], pa.int64()),
+        "keys": pa.array([packed(keys[a:b]) for a, b in pieces], pa.binary()), "own": pa.array([squeezed(counts[a:b]) for a, b in pieces], pa.binary()),
+    })
+
+
+def added_up(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct keys of some pieces in ascending order, their counts added up, and where the keys of each piece are."""
+    own = [unsqueezed(o.as_py()) for o in pieces.column("own")]
+    keys, place = np.unique(np.concatenate([unpacked(k.as_py(), len(o)) for k, o in zip(pieces.column("keys"), own)]), return_inverse=True)
+    total = np.zeros(len(keys), np.int64)
+    np.add.at(total, place, np.concatenate(own))
+    return keys, total, np.split(place, np.cumsum([len(o) for o in own])[:-1])
+
+
+def in_order(answers: pa.Table) -> np.ndarray:
+    """The counts in some answers, in the order of their keys."""
+    return np.concatenate([np.zeros(0, np.int64), *(unsqueezed(t.as_py()) for t in answers.sort_by("part").column("total"))])
+
+
+def levels_for(n_units: int, fan: int) -> tuple[int, int]:
+    """How many levels it takes to add up ``n_units`` units, at most ``fan`` at a time, and how many at a time then do."""
+    levels = 1
+    while fan**levels < n_units:
+        levels += 1
+    least = 1
+    while least**levels < n_units:
+        least += 1
+    return levels, least
+
+
+def unit_counts(units: DataFrame, n_units: int, fan: int = FAN) -> tuple[DataFrame, int, int]:
+    """Training counts of each unit's keys in ascending order (unit, part, total), distinct training tokens, and all of them."""
+    levels, fan = levels_for(n_units, fan)
+    asking = "unit long, part long, keys binary, own binary"
 
     def ask(table: pa.Table) -> pa.Table:
         keys, own, _, _ = distinct_keys(table)
-        part = ((keys >> np.uint64(22)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-        cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]])) if len(keys) else np.zeros(1, np.int64)
-        pieces = list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
-        return pa.table({
-            "unit": pa.array([table.column("unit")[0].as_py()] * len(pieces), pa.int64()),
-            "part": pa.array(part[cuts[:-1]], pa.int64()),
-            "keys": pa.array([packed(keys[a:b]) for a, b in pieces], pa.binary()),
-            "own": pa.array([planes(own[a:b]) for a, b in pieces], pa.binary()),
-        })
+        return split_by_range(table.column("unit")[0].as_py(), keys, own, fan)
+
+    def ask_above(level: int):
+        def ask(pieces: pa.Table) -> pa.Table:
+            keys, total, _ = added_up(pieces)
+            return split_by_range(pieces.column("group")[0].as_py(), keys, total, fan**level)
+
+        return ask
 
-    def answer(table: pa.Table) -> pa.Table:
-        own = [from_planes(o.as_py(), np.uint32) for o in table.column("own")]
-        asked = [unpacked(k.as_py(), len(o)) for k, o in zip(table.column("keys"), own)]
-        keys, place = np.unique(np.concatenate(asked), return_inverse=True)
-        total = np.zeros(len(keys), np.int64)
-        np.add.at(total, place, np.concatenate(own))
-        ends = np.cumsum([len(a) for a in asked])
+    def answer(pieces: pa.Table) -> pa.Table:
+        keys, total, places = added_up(pieces)
         single = total[(keys & np.uint64(1)) == 0]
-        found = [zlib.compress(planes(total[place[b - len(a) : b]].astype(np.uint64)), 1) for a, b in zip(asked, ends.tolist())]
-        part = table.column("part")[0].as_py()
+        n = len(places)
         return pa.table({
-            "unit": pa.array([*table.column("unit").to_pylist(), -1], pa.int64()), "part": pa.array([part] * (len(asked) + 1), pa.int64()),
-            "total": pa.array([*found, None], pa.binary()),
-            "n_distinct": pa.array([None] * len(asked) + [int((single > 0).sum())], pa.int64()), "n_tokens": pa.array([None] * len(asked) + [int(single.sum())], pa.int64()),
+            "unit": pa.array([*pieces.column("unit").to_pylist(), None], pa.int64()), "part": pa.array([*pieces.column("part").to_pylist(), None], pa.int64()),
+            "total": pa.array([*(squeezed(total[place]) for place in places), None], pa.binary()),
+            "n_distinct": pa.array([None] * n + [int((single > 0).sum())], pa.int64()), "n_tokens": pa.array([None] * n + [int(single.sum())], pa.int64()),
         })
 
-    asked = units.groupBy("unit").applyInArrow(ask, "unit long, part long, keys binary, own binary")
-    return asked.groupBy("part").applyInArrow(answer, "unit long, part long, total binary, n_distinct long, n_tokens long")
+    def answer_below(pieces: pa.Table, answers: pa.Table) -> pa.Table:
+        total = in_order(answers)
+        return pa.table({"unit": pieces.column("unit"), "part": pieces.column("part"), "total": pa.array([squeezed(total[p]) for p in added_up(pieces)[2]], pa.binary())})
+
+    # A group of units is known by its number, its share of the keys by ``part``.
+    group = F.expr(f"unit div {fan}").alias("group")
+    asked = [units.groupBy("unit").applyInArrow(ask, asking).select("*", group)]
+    for level in range(2, levels + 1):
+        asked[-1] = asked[-1].checkpoint()
+        asked.append(asked[-1].groupBy("group", "part").applyInArrow(ask_above(level), asking).select("*", group))
+    found = asked.pop().groupBy("part").applyInArrow(answer, "unit long, part long, total binary, n_distinct long, n_tokens long").checkpoint()
+    n_distinct, n_tokens = found.agg(F.coalesce(F.sum("n_distinct"), F.lit(0)), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
+    answers = found.where("unit IS NOT NULL").select("unit", "part", "total")
+    while asked:
+        from_above = answers.select("unit", F.expr(f"part div {fan}").alias("above"), "part", "total").groupBy("unit", "above")
+        answers = asked.pop().groupBy("group", "part").cogroup(from_above).applyInArrow(answer_below, "unit long, part long, total binary").checkpoint()
+    return answers, n_distinct, n_tokens
 
 
 def _estimates(table: pa.Table, answers: pa.Table, n_tokens: int, n_distinct: int, without_own: bool) -> tuple[np.ndarray, ...]:
     """For each token of a unit: its count, its smoothed share, its share after the one before, that one's count, and if it is an end."""
     keys, own, single, pair = distinct_keys(table)
-    answers = answers.sort_by("part")
-    total = np.concatenate([np.zeros(0, np.uint64), *(from_planes(zlib.decompress(t.as_py()), np.uint64) for t in answers.column("total"))]).astype(np.int64)
+    total = in_order(answers)
     if without_own:
         n_tokens -= int(own[(keys & np.uint64(1)) == 0].sum())
         total = total - own
@@ -177,22 +234,17 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     prepare(docs.sparkSession)
     chars = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    n_units = chars // UNIT_CHARS + 1
-    n_tuned = n_units // TUNED + 1
+    n_units = chars // UNIT_CHARS + UNITS
     name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     trained = F.crc32(name) % 5 != 1
-    tuned = trained & (F.pmod(F.xxhash64(name, F.lit("tuned")), F.lit(TUNED)) == 0)
-    dealt = F.xxhash64(name, F.lit("unit"))
-    units = docs.select(
-        F.when(tuned, n_units + F.pmod(dealt, F.lit(n_tuned))).otherwise(F.pmod(dealt, F.lit(n_units))).cast("long").alias("unit"),
-        "doc_id", trained.alias("trained"), F.coalesce("text", F.lit("")).alias("text"),
-    )
-    counted = unit_counts(units, n_units + n_tuned).checkpoint()
-    n_distinct, n_tokens = counted.where("unit = -1").agg(F.coalesce(F.sum("n_distinct"), F.lit(0)), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
-    answers = counted.where("unit >= 0").select("unit", "part", "total")
+    text = F.coalesce("text", F.lit(""))
+    units = docs.select(F.pmod(F.xxhash64(name, text), F.lit(n_units)).cast("long").alias("unit"), "doc_id", trained.alias("trained"), text.alias("text"))
+    answers, n_distinct, n_tokens = unit_counts(units, n_units)
 
     def tune(table: pa.Table, answers: pa.Table) -> pa.Table:
-        _, common, after, context, _ = _estimates(table, answers, n_tokens, n_distinct, without_own=True)
+        _, common, after, context, is_end = _estimates(table, answers, n_tokens, n_distinct, without_own=True)
+        trained = table.column("trained").to_numpy()[np.cumsum(is_end) - is_end]
+        common, after, context = common[trained], after[trained], context[trained]
         seen = after > 0
         step = np.zeros(len(common), np.int64)
         step[seen] = 1 + np.clip((np.log2(after[seen] / common[seen]) + WIDE) * FINE, 0, 2 * WIDE * FINE - 1).astype(np.int64)
@@ -200,7 +252,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         return pa.table({"cell": cells, "n": n})
 
     counts = np.zeros(BUCKETS * (2 * WIDE * FINE + 1))
-    cells = units.where(F.col("unit") >= n_units).groupBy("unit").cogroup(answers.where(F.col("unit") >= n_units).groupBy("unit")).applyInArrow(tune, "cell long, n long")
+    cells = units.groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(tune, "cell long, n long")
     for cell, n in cells.groupBy("cell").agg(F.sum("n")).collect():  # at most one row per bucket and ratio
         counts[cell] = n
     weight = weights_by_em(counts.reshape(BUCKETS, -1))

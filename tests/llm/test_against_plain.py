@@ -9,7 +9,9 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tablekit.llm import chat_format, fingerprints, language_model, mixing, near_duplicates, quality_classifier, url_filter
 
@@ -34,6 +36,26 @@ def test_base_scores_of_the_language_model(spark):
     assert Counter((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in got) == want
 
 
+def test_counts_added_up_over_several_levels(spark):
+    draw = random.Random(4)
+    rows = [(k % 11, k, k % 5 > 0, " ".join(draw.choice("abcdefgh") * draw.randrange(1, 4) for _ in range(draw.randrange(30)))) for k in range(60)]
+    units = spark.createDataFrame(rows, "unit long, doc_id long, trained boolean, text string")
+    one_level, *sizes = language_model.unit_counts(units, 11)
+    by_unit = lambda answers: {r.unit: language_model.in_order(pa.table({"part": r.part, "total": r.total})).tolist() for r in answers.groupBy("unit").agg(F.collect_list("part").alias("part"), F.collect_list("total").alias("total")).collect()}
+    want = by_unit(one_level)
+    assert len(want) == 11 and sizes[1] == sum(len(text.split()) + 1 for _, _, trained, text in rows if trained)
+    for fan in (2, 4):
+        answers, *found = language_model.unit_counts(units, 11, fan)
+        assert found == sizes and by_unit(answers) == want
+
+
+def test_pieces_of_counts_grow_with_the_text():
+    # Every level hands on at most as many pieces per unit as it has ranges.
+    pieces = lambda n: n * math.prod(language_model.levels_for(n, language_model.FAN))
+    assert all(language_model.levels_for(n, f)[1] <= f for n in (1, 2, 255, 257, 70_000, 20_000_000) for f in (2, 3, 256))
+    assert pieces(20_000_000) <= 20_000_000 * 4 * language_model.FAN
+
+
 def test_digests_of_chats(spark):
     turns = [(c, k, role, text) for c in range(3) for k, (role, text) in enumerate([("user", "a<|im_end|>\n"), ("assistant", "é\\<|"), (None, None), ("assistant", "b" * c)])]
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
