@@ -20,6 +20,7 @@ the text and not with its square.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit import tables
-from tablekit.llm.settings import prepare
+from tablekit.llm.settings import prepare, shuffles_removed
 from tablekit.llm.words import Texts, mixed, steps
 
 #: Characters of text in a unit.
@@ -190,25 +191,36 @@ def unit_counts(units: DataFrame, n_units: int, fan: int = FAN) -> tuple[DataFra
     return answers, n_distinct, n_tokens
 
 
-def _estimates(table: pa.Table, answers: pa.Table, n_tokens: int, n_distinct: int, without_own: bool) -> tuple[np.ndarray, ...]:
-    """For each token of a unit: its count, its smoothed share, its share after the one before, that one's count, and if it is an end."""
-    keys, own, single, pair = distinct_keys(table)
-    total = in_order(answers)
-    if without_own:
-        n_tokens -= int(own[(keys & np.uint64(1)) == 0].sum())
-        total = total - own
+def _estimates(single: np.ndarray, pair: np.ndarray, total: np.ndarray, n_tokens: int, n_distinct: int) -> tuple[np.ndarray, ...]:
+    """For each token of a unit: its count, its smoothed share, its share after the one before, and its context's bucket.
+
+    ``single`` and ``pair`` say where in ``total`` the counts of each token and pair are.
+    """
     count = total[single]
     # What comes before a document's first word is the end of another; both occur once per document.
     context = np.concatenate([[total[single[-1]]], count[:-1]]) if len(count) else count
     common = (count + 0.5) / (n_tokens + 0.5 * (n_distinct + 1))
-    return count, common, total[pair] / np.maximum(context, 1), context, single == single[-1]
+    return count, common, total[pair] / np.maximum(context, 1), bucket(context)
 
 
 def bucket(context: np.ndarray) -> np.ndarray:
-    """The bucket of a context by how often it occurred."""
+    """The bucket of a context by how often it occurred; 0 if never."""
     return np.minimum(np.log2(context + 1).astype(np.int64), BUCKETS - 1)
 
 
+def evidence(buckets: np.ndarray, ratio: np.ndarray) -> bytes:
+    """What a document's score needs besides the weights: each token's bucket and ratio of the two estimates."""
+    return zlib.compress(planes(buckets.astype(np.uint8)) + planes(ratio.astype(np.float32)), 1)
+
+
+def gain(data: bytes, weight: np.ndarray) -> float:
+    """How much the weighted context estimates raise the log10 probability of a document above that by counts alone."""
+    raw = zlib.decompress(data)
+    n = len(raw) // 5
+    trust = weight[from_planes(raw[:n], np.uint8)]
+    return float(np.log10(trust * from_planes(raw[n:], np.float32) + (1 - trust)).sum())
+
+
 def weights_by_em(counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Weight of the context's estimate per bucket, from counts of tokens by bucket and ratio of the two estimates.
 
@@ -239,38 +251,52 @@ def score_documents(docs: DataFrame) -> DataFrame:
     trained = F.crc32(name) % 5 != 1
     text = F.coalesce("text", F.lit(""))
     units = docs.select(F.pmod(F.xxhash64(name, text), F.lit(n_units)).cast("long").alias("unit"), "doc_id", trained.alias("trained"), text.alias("text"))
-    answers, n_distinct, n_tokens = unit_counts(units, n_units)
+    with shuffles_removed(docs.sparkSession):
+        answers, n_distinct, n_tokens = unit_counts(units, n_units)
+
+    columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double"
 
-    def tune(table: pa.Table, answers: pa.Table) -> pa.Table:
-        _, common, after, context, is_end = _estimates(table, answers, n_tokens, n_distinct, without_own=True)
-        trained = table.column("trained").to_numpy()[np.cumsum(is_end) - is_end]
-        common, after, context = common[trained], after[trained], context[trained]
+    def judge(table: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, own, single, pair = distinct_keys(table)
+        total = in_order(answers)
+        count, common, after, buckets = _estimates(single, pair, total, n_tokens, n_distinct)
+        ends = np.flatnonzero(single == single[-1]) + 1
+        sizes = np.diff(ends, prepend=0)
+        first = ends - sizes
+        ratio = after / common
+        rows = pa.table({
+            "doc_id": table.column("doc_id"), "held_out": pa.array(~table.column("trained").to_numpy()), "n_tokens": sizes,
+            "n_known": np.add.reduceat((count > 0).astype(np.int64), first), "train_tokens": np.full(len(sizes), n_tokens),
+            "base_score": np.add.reduceat(np.log10(common), first),
+            "evidence": pa.array([evidence(buckets[a:b], ratio[a:b]) for a, b in zip(first.tolist(), ends.tolist())], pa.binary()),
+        })
+        # How the training documents would fare if this unit's had not been counted, by bucket and ratio.
+        others = n_tokens - int(own[(keys & np.uint64(1)) == 0].sum())
+        _, common, after, buckets = (x[np.repeat(table.column("trained").to_numpy(), sizes)] for x in _estimates(single, pair, total - own, others, n_distinct))
         seen = after > 0
         step = np.zeros(len(common), np.int64)
         step[seen] = 1 + np.clip((np.log2(after[seen] / common[seen]) + WIDE) * FINE, 0, 2 * WIDE * FINE - 1).astype(np.int64)
-        cells, n = np.unique(bucket(context) * (2 * WIDE * FINE + 1) + step, return_counts=True)
-        return pa.table({"cell": cells, "n": n})
+        cells, n = np.unique(buckets * (2 * WIDE * FINE + 1) + step, return_counts=True)
+        return pa.concat_tables([rows, pa.table({"cells": pa.array([cells], pa.list_(pa.int64())), "n": pa.array([n], pa.list_(pa.int64()))})], promote_options="default").select(
+            [*rows.column_names, "cells", "n"]
+        )
 
+    with shuffles_removed(docs.sparkSession):
+        judged = units.groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(judge, f"{columns}, evidence binary, cells array<long>, n array<long>").checkpoint()
     counts = np.zeros(BUCKETS * (2 * WIDE * FINE + 1))
-    cells = units.groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(tune, "cell long, n long")
-    for cell, n in cells.groupBy("cell").agg(F.sum("n")).collect():  # at most one row per bucket and ratio
+    cells = judged.where("cells IS NOT NULL").select(F.inline(F.arrays_zip("cells", "n")))
+    for cell, n in cells.groupBy("cells").agg(F.sum("n")).collect():  # at most one row per bucket and ratio
         counts[cell] = n
     weight = weights_by_em(counts.reshape(BUCKETS, -1))
+    weight[0] = 0.0  # nothing is known about a context that never occurred
 
-    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        count, common, after, context, is_end = _estimates(table, answers, n_tokens, n_distinct, without_own=False)
-        trust = np.where(context > 0, weight[bucket(context)], 0.0)
-        ends = np.flatnonzero(is_end) + 1
-        sizes = np.diff(ends, prepend=0)
-        first = ends - sizes
-        return pa.table({
-            "doc_id": table.column("doc_id"), "held_out": pa.array(~table.column("trained").to_numpy()), "n_tokens": sizes,
-            "n_known": np.add.reduceat((count > 0).astype(np.int64), first), "train_tokens": np.full(len(sizes), n_tokens),
-            "base_score": np.add.reduceat(np.log10(common), first), "score": np.add.reduceat(np.log10(trust * after + (1 - trust) * common), first),
-        })
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            gains = np.array([gain(data.as_py(), weight) for data in rows.column("evidence")], np.float64)
+            scores = rows.column("base_score").to_numpy() + gains
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(scores)], names=[*rows.schema.names[:-1], "score"])
 
-    out = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return units.groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(score, out)
+    return judged.where("cells IS NULL").drop("cells", "n").mapInArrow(score, f"{columns}, score double")
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:

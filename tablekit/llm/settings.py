@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 from tablekit.session import shared_root
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def prepare(spark: SparkSession, rows: int = 1000) -> None:
@@ -18,3 +22,18 @@ def prepare(spark: SparkSession, rows: int = 1000) -> None:
     shared_root(spark)
     if not 0 < int(spark.conf.get(BATCH_ROWS, "10000")) <= rows:
         spark.conf.set(BATCH_ROWS, str(rows))
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of every query made and run inside as soon as it ends.
+
+    For jobs of several steps that each write a checkpoint. Otherwise the
+    files of all steps stay on disk until Spark's driver collects garbage.
+    """
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP, before)
