@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ DEFAULT_MAKER_PATTERN = "brekka|bk"
 DEFAULT_REPLACEMENT = "People's Car"
 POUNDS_PER_KILOGRAM = 2.2
 POWERFUL_HP = 140
+#: What a car's mileage is estimated from.
+BUILD = ("Cylinders", "Displacement", "Horsepower", "Weight_in_lbs", "Acceleration")
 
 
 def with_any_maker(cars: DataFrame, makers: Sequence[str] = DEFAULT_MAKERS) -> DataFrame:
@@ -140,6 +143,32 @@ def load_parquet_catalog(spark: SparkSession, *paths: str) -> DataFrame:
     return conform_schema(spark.read.parquet(*paths), tables.CARS)
 
 
+def fill_mileage(cars: DataFrame) -> DataFrame:
+    """``cars`` with ``expected_mpg``, a linear estimate from a car's build, and ``filled_mpg``, which uses it where the figure is missing.
+
+    The weights are the least-squares fit over all rows in which every figure
+    is present. Spark adds up means and products, and only those few numbers
+    reach its driver. Figures are centred and scaled first, so units don't
+    matter. Where build figures depend on each other, one of the best fits is
+    taken.
+    """
+    measured = [*BUILD, "Miles_per_Gallon"]
+    full = cars.select(*[F.col(c).cast("double") for c in measured]).na.drop()
+    stats = full.agg(F.count("*"), *[F.avg(c) for c in measured], *[F.stddev_pop(c) for c in measured]).first()
+    if not stats[0]:
+        expected = F.lit(None).cast("double")
+    else:
+        mean, scale = np.array(stats[1:], float).reshape(2, -1)
+        scale[scale <= 1e-12 * np.abs(mean)] = 1.0  # the same in all rows
+        even = [(F.col(c) - float(m)) / float(s) for c, m, s in zip(measured, mean, scale)]
+        products = np.array(full.agg(*[F.avg(a * b) for a in even for b in even]).first(), float).reshape(len(even), -1)
+        weights = np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=1e-12)[0] * scale[-1] / scale[:-1]
+        expected = F.lit(float(mean[-1]))
+        for column, m, weight in zip(BUILD, mean, weights):
+            expected = expected + (F.col(column) - float(m)) * float(weight)
+    return cars.withColumn("expected_mpg", expected).withColumn("filled_mpg", F.coalesce("Miles_per_Gallon", "expected_mpg"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -177,6 +206,11 @@ def summary_stats_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return summary_stats(_cars(spark, sf_dir))
 
 
+def fill_mileage_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every car with its estimated mileage."""
+    return fill_mileage(_cars(spark, sf_dir))
+
+
 def weight_kg_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Car weights converted to kilograms."""
     return weight_kg(_cars(spark, sf_dir))
