@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tablekit import tables
 
+#: Nodes of the template tree that are sent to all tasks, those with the most templates below them.
+TOP_NODES = 1000
+
 #: (host, start of the path, verdict)
 Rule = tuple[str, str, str]
 
@@ -83,11 +86,15 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, varied: float
         "host", "shape", "n", "blocked", "own", F.when(F.col("own"), F.col("host")).otherwise("").alias("scope"),
         F.explode(F.transform(F.sequence(F.lit(0), F.size("shape")), lambda d: F.slice("shape", F.lit(1), d))).alias("branch"),
     )
-    nodes = branches.where("n > 0").groupBy("own", "scope", "branch").agg(F.sum("n").alias("pages"), F.sum("blocked").alias("bad"))
+    node = ["own", "scope", "branch"]
+    nodes = branches.groupBy(*node).agg(F.sum("n").alias("pages"), F.sum("blocked").alias("bad"), F.count("*").alias("below")).where("pages > 0")
+    # All templates are below the root, and many below a few other nodes. These don't go through a join by key.
+    top = nodes.orderBy(F.desc("below")).limit(TOP_NODES).drop("below")
+    found = branches.join(F.broadcast(top), node, "left")
+    placed = found.where("pages IS NOT NULL").unionByName(found.where("pages IS NULL").drop("pages", "bad").join(nodes.drop("below"), node))
     # From the root down to the page's own template; at each depth the host's node follows that of all hosts.
     above = (
-        branches.join(nodes, ["own", "scope", "branch"])
-        .groupBy("host", "shape")
+        placed.groupBy("host", "shape")
         .agg(F.array_sort(F.collect_list(F.struct(F.size("branch").alias("depth"), "own", "branch", "pages", "bad"))).alias("above"))
     )
 

@@ -93,6 +93,16 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in got} == {k: find(k) for k in range(len(texts))}
 
 
+def test_url_verdicts_do_not_depend_on_which_nodes_are_sent_to_all_tasks(spark, monkeypatch):
+    draw = random.Random(12)
+    urls = [f"http://{draw.choice('abc')}.{draw.choice(['com', 'net'])}/{draw.choice(['de', 'fr', 'news'])}/{draw.choice('xyz')}/{k}" for k in range(400)]
+    pages = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+    want = sorted(map(tuple, url_filter.filter_urls(pages).collect()), key=str)
+    for n in (1, 5):
+        monkeypatch.setattr(url_filter, "TOP_NODES", n)
+        assert sorted(map(tuple, url_filter.filter_urls(pages).collect()), key=str) == want
+
+
 def test_url_parts_and_rules(spark):
     draw = random.Random(6)
     hosts = ["Example.org", "a.EXAMPLE.org", "badexample.org", "org", "x.com", "com", "net", ""]
