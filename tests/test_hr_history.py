@@ -69,3 +69,10 @@ def test_retention_matches_sql(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)
     same, difference = same_multiset(spark_rows(hr_history.hire_cohort_retention_job(spark, base)), duck_rows(duck(base), hr_history.HIRE_COHORT_RETENTION_SQL))
     assert same, difference
+
+
+def test_history_moves_each_period_at_most_twice(spark):
+    """Once to meet its equals and once to its employee."""
+    frames = [spark.createDataFrame([], f"emp_no long, {c}, from_date date, to_date date") for c in ("dept_no string", "title string", "salary int")]
+    plan = hr_history.employee_history(*frames)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 4 and "Join" not in plan
