@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import uuid
 from datetime import date, timedelta
 
@@ -76,3 +77,11 @@ def test_history_moves_each_period_at_most_twice(spark):
     frames = [spark.createDataFrame([], f"emp_no long, {c}, from_date date, to_date date") for c in ("dept_no string", "title string", "salary int")]
     plan = hr_history.employee_history(*frames)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 4 and "Join" not in plan
+
+
+def test_retention_keeps_one_row_per_employee_for_many_years(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    got = hr_history.hire_cohort_retention_job(spark, base, last_year=2100)
+    same, difference = same_multiset(spark_rows(got), duck_rows(duck(base), hr_history.HIRE_COHORT_RETENTION_SQL.replace("2004", "2100")))
+    assert same, difference
+    assert not re.search(r"Aggregate \[emp_no#\w+, hire_year#\w+, years#", got._jdf.queryExecution().optimizedPlan().toString())
