@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -238,3 +239,20 @@ def test_packing_is_gapless_and_ids_match_the_tokenizer(docs):
         assert p.offset == ends.get(p.sequence_id, 0)
         ends[p.sequence_id] = p.offset + p.length
     assert max(ends.values()) <= 512 and len(ends) <= -(-sum(ends.values()) // 512) + 1
+
+
+@pytest.mark.parametrize("find", [
+    lambda docs: repeated_passages.without_repeats(docs, "doc_id"),
+], ids=["repeats"])
+def test_finished_steps_leave_no_shuffle_files(spark, find):
+    """Large corpora fill the disk if the files of every step stay until the end."""
+    shared = " ".join(f"shared{k}" for k in range(100))
+    docs = spark.createDataFrame([(k, f"own{k} {shared} last{k}") for k in range(20)], "doc_id long, text string")
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    stored = lambda: {name for name in disk.getAllBlocks().mkString(" ").split() if name.startswith("shuffle_")}
+    before = stored()
+    find(docs)  # not yet run as a whole, but its steps are
+    end = time.monotonic() + 20
+    while (new := stored() - before) and time.monotonic() < end:  # Spark removes them in the background
+        time.sleep(0.2)
+    assert not new
