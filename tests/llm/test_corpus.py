@@ -243,7 +243,8 @@ def test_packing_is_gapless_and_ids_match_the_tokenizer(docs):
 
 @pytest.mark.parametrize("find", [
     lambda docs: repeated_passages.without_repeats(docs, "doc_id"),
-], ids=["repeats"])
+    near_duplicates.keep_one_of_each,
+], ids=["repeats", "near duplicates"])
 def test_finished_steps_leave_no_shuffle_files(spark, find):
     """Large corpora fill the disk if the files of every step stay until the end."""
     shared = " ".join(f"shared{k}" for k in range(100))
