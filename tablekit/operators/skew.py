@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "__tablekit_salt"
+#: Values that approx_top_k can follow at most.
+MOST_TRACKED = 1_000_000
 
 
 def heavy_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01) -> DataFrame:
@@ -26,21 +28,23 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01) -> D
 
     Null keys are left out: they never match in an equi-join. The result
     has at most ``floor(1 / min_share)`` rows.
+
+    A summary of fixed size finds the keys that may be heavy, and only those
+    are counted, so no other key is shuffled. It never misses a heavy key: its
+    counts are never too low, and too high by a third of ``min_share`` at most.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
-    total = df.count()
+    candidates = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+    key_hash, tracked = F.xxhash64(*keys), math.ceil(10 / min_share)
+    if tracked <= MOST_TRACKED:
+        frequent = F.call_function("approx_top_k", key_hash, F.lit(math.ceil(2 / min_share)), F.lit(tracked))
+        total, found = df.agg(F.count("*"), frequent).first()
+        candidates = candidates.where(key_hash.isin([r["item"] for r in found if r["count"] >= min_share * total]))
+    else:
+        total = df.count()
     floor = max(1, math.ceil(min_share * total))
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    return (
-        df.where(not_null)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= floor)
-        .select(*keys)
-    )
+    return candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= floor).select(*keys)
 
 
 def _is_heavy(on: Sequence[str], values: list[tuple]) -> Column:

@@ -128,3 +128,20 @@ def test_salted_join_with_a_composite_key(spark):
         plain = sorted(map(tuple, facts.join(dims, ["a", "b"], how).collect()), key=str)
         salted = sorted(map(tuple, salted_join(facts, dims, ["a", "b"], how, min_share=0.3, buckets=5).collect()), key=str)
         assert salted == plain, how
+
+
+def test_heavy_keys_are_exact_among_many_others(spark):
+    # 200 rows are a hundredth of all; 7 has them, 8 is one short, and nulls don't count.
+    keys = [7] * 200 + [8] * 199 + [None] * 5000 + list(range(100, 14701))
+    facts = spark.createDataFrame([(k,) for k in keys], "k long").repartition(5)
+    found = heavy_keys(facts, ["k"])
+    assert [r.k for r in found.collect()] == [7]
+    assert [r.k for r in heavy_keys(facts, ["k"], 0.000001).where("k < 10").orderBy("k").collect()] == [7, 8]
+    for nothing in (facts.limit(0), facts.where("k IS NULL"), facts.where("k >= 100")):
+        assert heavy_keys(nothing, ["k"]).collect() == []
+
+
+def test_heavy_keys_move_no_other_key(spark):
+    facts = spark.range(20000).selectExpr("id AS k")
+    found = heavy_keys(facts, ["k"])
+    assert found.collect() == [] and "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
