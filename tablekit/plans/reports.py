salary_period_overlaps: move the salary periods of most employees only once

Symptom: the report shuffled many times what it read, because every employee's time line was cut into months and put together again.
Evidence: over 0.05 GB of salaries it wrote 584 MB and read 763 MB of shuffle data. Most employees have about one salary period a month that has any, so the monthly summary was almost as long as the table.
Fix: only employees with at least a thousandth of all rows are still cut into months. All periods of any other employee meet in one task, where windows drop repeats and find overlaps and gaps.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 992 -> 524 s, shuffle 5.95 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.75 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 503 -> 705 MB; at 6 GB of input CPU 3943 -> 1585 s, shuffle 36.02 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 10.48 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 812 -> 568 s, shuffle 5.30 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.67 GB, longest task 8 -> 20 s, peak JVM execution memory of a task 470 -> 705 MB.

@@ -5,12 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablekit import tables
-from tablekit.operators.skew import salted_join
+from tablekit.operators.skew import heavy_keys, salted_join
 from tablekit.session import fresh_folder
 from tablekit.sources import files
 
@@ -138,15 +138,34 @@ def employee_anniversaries(employees: DataFrame, dept_emp: DataFrame, as_of: str
     )
 
 
-def salary_period_overlaps(salaries: DataFrame) -> DataFrame:
-    """Distinct salary periods that overlap another one of their employee, or after which there is a gap.
+def _overlapping(reached: Column, following: Column) -> Column:
+    """Whether a period begins before what earlier ones reach, or ends after the following one begins."""
+    return F.coalesce(reached > F.col("from_date"), F.lit(False)) | F.coalesce(following < F.col("to_date"), F.lit(False))
 
-    Periods in order of their start form runs without a gap; only the last day
-    of a run is followed by one. Each employee's time line is cut into months:
-    what earlier months reach and where the next one starts is carried over,
-    so an employee with a large share of all rows is spread over many tasks.
+
+def _overlaps_by_employee(periods: DataFrame) -> DataFrame:
+    """``salary_period_overlaps`` with all periods of an employee in one task, which are moved only once."""
+    keys = [F.col("from_date"), F.col("to_date"), F.col("salary")]
+    forward = Window.partitionBy("emp_no").orderBy(*[k.asc_nulls_first() for k in keys])
+    backward = Window.partitionBy("emp_no").orderBy(*[k.desc_nulls_last() for k in keys])
+    once = periods.withColumn("repeated", F.row_number().over(forward) > F.rank().over(forward)).where("NOT repeated")
+    marked = once.withColumns({"reached": F.max("to_date").over(forward.rowsBetween(Window.unboundedPreceding, -1)), "next": F.lead("from_date").over(forward)})
+    run_end = F.greatest("reached", "to_date")
+    gap = F.col("next") > run_end
+    # Runs end and start later and later, so the least of those from here on are those of this run.
+    from_here = backward.rowsBetween(Window.unboundedPreceding, 0)
+    runs = marked.withColumns({"run_end": F.min(F.when(gap, run_end)).over(from_here), "next_run": F.min(F.when(gap, F.col("next"))).over(from_here)})
+    gap_days = F.when(F.col("run_end") == F.col("to_date"), F.datediff("next_run", "run_end"))
+    return runs.select("emp_no", "salary", "from_date", "to_date", _overlapping(F.col("reached"), F.col("next")).alias("overlaps"), gap_days.alias("gap_days"))
+
+
+def _overlaps_by_month(periods: DataFrame) -> DataFrame:
+    """``salary_period_overlaps`` with each employee's time line cut into months.
+
+    What earlier months reach and where the next one starts is carried over, so
+    an employee with a large share of all rows is spread over many tasks.
     """
-    periods = salaries.distinct().where("to_date > from_date").withColumn("month", F.trunc("from_date", "month"))
+    periods = periods.distinct().withColumn("month", F.trunc("from_date", "month"))
     months = periods.groupBy("emp_no", "month").agg(F.max("to_date").alias("reaches"), F.min("from_date").alias("starts"))
     by_month = Window.partitionBy("emp_no").orderBy("month")  # one row a month
     carried = months.select(
@@ -157,15 +176,28 @@ def salary_period_overlaps(salaries: DataFrame) -> DataFrame:
     marked = periods.join(carried, ["emp_no", "month"]).select(
         "emp_no", "salary", "from_date", "to_date", reached.alias("reached"), F.coalesce(F.lead("from_date").over(order), "starts_next").alias("next")
     )
-    overlaps = F.coalesce(F.col("reached") > F.col("from_date"), F.lit(False)) | F.coalesce(F.col("next") < F.col("to_date"), F.lit(False))
     run_end = F.greatest("reached", "to_date")
     gaps = marked.where(F.col("next") > run_end).select("emp_no", run_end.alias("to_date"), F.datediff("next", run_end).alias("gap_days"))
-    return (
-        marked.join(gaps, ["emp_no", "to_date"], "left")
-        .select("emp_no", "salary", "from_date", "to_date", overlaps.alias("overlaps"), "gap_days").where("overlaps OR gap_days IS NOT NULL")
+    return marked.join(gaps, ["emp_no", "to_date"], "left").select(
+        "emp_no", "salary", "from_date", "to_date", _overlapping(F.col("reached"), F.col("next")).alias("overlaps"), "gap_days"
     )
 
 
+def salary_period_overlaps(salaries: DataFrame, large_share: float = 0.001) -> DataFrame:
+    """Distinct salary periods that overlap another one of their employee, or after which there is a gap.
+
+    Periods in order of their start form runs without a gap; only the last day
+    of a run is followed by one. An employee with at least ``large_share`` of
+    all rows is dealt with in several tasks, any other in one.
+    """
+    periods = salaries.where("to_date > from_date AND emp_no IS NOT NULL")
+    large = [r.emp_no for r in heavy_keys(salaries, ["emp_no"], large_share).collect()]
+    found = _overlaps_by_employee(periods.where(~F.col("emp_no").isin(large)))
+    if large:
+        found = found.unionByName(_overlaps_by_month(periods.where(F.col("emp_no").isin(large))))
+    return found.where("overlaps OR gap_days IS NOT NULL")
+
+
 def largest_fall(stocks: DataFrame) -> DataFrame:
     """Per symbol the largest fall from a price to a later one, and its two dates; 0 if it never falls."""
     day = F.try_to_date("date", tables.STOCK_DATE_PATTERN)

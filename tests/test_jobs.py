@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from collections import defaultdict
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tablekit.operators.compare import same_rows
 from tablekit.plans import hr, reports, stocks
 from tablekit.streaming import ingest
+from tests.oracle import duck_rows, same_multiset, spark_rows
 
 D = dt.date
 
@@ -253,3 +256,32 @@ def test_payroll_counts_shared_days_once_per_year(spark):
     departments = spark.createDataFrame([("d1", "One")], "dept_no string, dept_name string")
     got = sorted(tuple(r) for r in reports.department_yearly_payroll(salaries, members, departments).collect())
     assert got == [("d1", "One", 2000, 1, 1.0), ("d1", "One", 2001, 1, 2.0), ("d1", "One", 2005, 1, 0.0)]
+
+
+@pytest.mark.parametrize("large_share", [1.0, 0.3, 0.001])
+def test_salary_overlaps_match_sql_however_many_employees_are_large(spark, tmp_path, large_share):
+    draw = random.Random(3)
+    day = lambda: D(2000, 1, 1) + dt.timedelta(draw.randrange(400))
+    # Made-up periods, each twice: some are empty, many overlap, touch or end on one day.
+    pay = [(draw.choice([1, 1, 1, 2, 3, 4, 5]), draw.choice([None, 10, 20]), start := day(), draw.choice([start + dt.timedelta(draw.randrange(9)), D(2000, 6, 1), day()])) for _ in range(120)] * 2
+    salaries = spark.createDataFrame(pay, "emp_no long, salary int, from_date date, to_date date")
+    salaries.write.parquet(f"{tmp_path}/salaries.parquet")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW salaries AS SELECT * FROM read_parquet('{tmp_path}/salaries.parquet/*.parquet')")
+    want = duck_rows(con, reports.PERIOD_OVERLAPS_SQL)
+    same, difference = same_multiset(spark_rows(reports.salary_period_overlaps(salaries, large_share)), want)
+    assert same and {gap is None for *_, gap in want} == {True, False}, difference
+
+
+def test_salary_overlaps_leave_out_rows_without_employee_or_days(spark):
+    pay = [(None, 1, D(2000, 1, 1), D(2001, 1, 1)), (None, 2, D(2000, 1, 1), D(2001, 1, 1)), (1, 1, D(2000, 1, 1), None), (1, 2, None, D(2001, 1, 1)), (1, 3, D(2000, 1, 1), D(2001, 1, 1))]
+    salaries = spark.createDataFrame(pay, "emp_no long, salary int, from_date date, to_date date")
+    for rows in (salaries, salaries.limit(0)):
+        for large_share in (1.0, 0.001):
+            assert reports.salary_period_overlaps(rows, large_share).count() == 0
+
+
+def test_salary_overlaps_move_each_period_once(spark):
+    pay = [(employee, 1, D(2000, 1, 1), D(2001, 1, 1)) for employee in range(2000)]
+    found = reports.salary_period_overlaps(spark.createDataFrame(pay, "emp_no long, salary int, from_date date, to_date date"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
