@@ -68,9 +68,9 @@ def department_yearly_payroll(salaries: DataFrame, dept_emp: DataFrame, departme
     Repeated rows count once and a null salary costs nothing. Days are summed
     per employee before they meet in a department.
     """
-    pay = salaries.distinct().select("emp_no", "salary", F.col("from_date").alias("paid_from"), F.col("to_date").alias("paid_to"))
+    pay = salaries.select("emp_no", "salary", F.col("from_date").alias("paid_from"), F.col("to_date").alias("paid_to"))
     members = dept_emp.where("dept_no IS NOT NULL").distinct()
-    shared = salted_join(pay, members, ["emp_no"]).select(
+    shared = salted_join(pay, members, ["emp_no"], distinct=True).select(
         "emp_no", "dept_no", "salary", F.greatest("paid_from", "from_date").alias("first"),
         F.least("paid_to", "to_date", F.lit(dt.date(last_year + 1, 1, 1))).alias("end"),
     ).where("first < end")
