employee_history: move the periods of most employees only once

Symptom: every department, title and salary period was shuffled twice, once to meet equal periods and once to meet the others of its employee.
Evidence: over 0.06 GB of tables the first move wrote 110 MB and the second 114 MB, though the first dropped only a few rows in a hundred. Most of the repeats belonged to one employee number with a tenth of all salaries.
Fix: only periods of employees with at least a thousandth of all rows are still brought down to one per equal period first. All others go straight to the task of their employee, which copes with repeats.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1392 -> 1320 s, shuffle 2.19 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.67 GB, longest task 66 -> 71 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 6798 -> 6330 s, shuffle 13.16 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 10.02 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 604 -> 201 MB; with hot keys, at 1 GB of input CPU 1129 -> 1159 s, shuffle 1.93 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.61 GB, longest task 60 -> 64 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit import tables
+from tablekit.operators.skew import heavy_keys
 from tablekit.sources import warehouse
 
 HISTORY_DATABASE, VERSIONS = "hr_history", "employee_versions"
@@ -79,26 +80,28 @@ def unbroken_runs(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterat
         yield finished(schema)
 
 
-def employee_history(dept_emp: DataFrame, titles: DataFrame, salaries: DataFrame) -> DataFrame:
+def employee_history(dept_emp: DataFrame, titles: DataFrame, salaries: DataFrame, large_share: float = 0.001) -> DataFrame:
     """One row per employee and longest run of days on which department, title and salary all stay the same.
 
     Of several rows of a table that cover a day, the one with the latest start
     counts, then the largest value. Rows with a null or without a day are left
     out, and so are days without any of the three.
 
-    Equal periods of an employee are first brought down to one. The others pass
-    through one task in order of their days, which holds only those that are
-    still open.
+    The periods of an employee pass through one task in order of their days,
+    which holds only those that are still open. Of employees with at least
+    ``large_share`` of all rows, equal periods are first brought down to one.
     """
     sources = {"dept_no": dept_emp, "title": titles, "salary": salaries}
-    periods = reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True),
-        [
-            rows.select("emp_no", "from_date", "to_date", name).na.drop().where("from_date < to_date")
-            .groupBy("emp_no", "from_date", "to_date").agg(F.max(name).alias(name))
-            for name, rows in sources.items()
-        ],
-    ).select("emp_no", "from_date", "to_date", *sources)
+    numbers = reduce(DataFrame.union, [rows.select("emp_no") for rows in sources.values()])
+    large = [r.emp_no for r in heavy_keys(numbers, ["emp_no"], large_share).collect()]
+    is_large = F.col("emp_no").isin(large)
+    parts = []
+    for name, rows in sources.items():
+        filled = rows.select("emp_no", "from_date", "to_date", name).na.drop().where("from_date < to_date")
+        parts.append(filled.where(~is_large))
+        if large:
+            parts.append(filled.where(is_large).groupBy("emp_no", "from_date", "to_date").agg(F.max(name).alias(name)))
+    periods = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select("emp_no", "from_date", "to_date", *sources)
     in_order = periods.repartition("emp_no").sortWithinPartitions("emp_no", "from_date", *sources)
     names = list(sources)
     return in_order.mapInArrow(lambda batches: unbroken_runs(batches, names), periods.schema)

@@ -14,7 +14,8 @@ from tablekit.plans import hr_history
 from tests.oracle import duck, duck_rows, same_multiset, spark_rows
 
 
-def test_history_matches_a_look_at_every_day(spark):
+@pytest.mark.parametrize("large_share", [0.001, 1.0])  # all employees are large, or none
+def test_history_matches_a_look_at_every_day(spark, large_share):
     draw = random.Random(5)
     start = date(2000, 12, 1)
     day = lambda: start + timedelta(draw.randrange(90))
@@ -22,7 +23,7 @@ def test_history_matches_a_look_at_every_day(spark):
     kinds = {"dept_no": "string", "title": "string", "salary": "int"}
     rows = {name: [(draw.choice([1, 2, 3, None]), draw.choice(own), day(), draw.choice([day(), None, date(9999, 1, 1)])) for _ in range(25)] * 2 for name, own in values.items()}
     frames = [spark.createDataFrame(rows[name], f"emp_no long, {name} {kinds[name]}, from_date date, to_date date") for name in values]
-    got = spark_rows(hr_history.employee_history(*frames))
+    got = spark_rows(hr_history.employee_history(*frames, large_share))
     want = []
     for employee in (1, 2, 3):
         last = None
@@ -79,6 +80,14 @@ def test_history_moves_each_period_at_most_twice(spark):
     assert plan.count("Exchange hashpartitioning") <= 4 and "Join" not in plan
 
 
+def test_history_moves_periods_once_if_no_employee_is_large(spark):
+    rows = [(employee, date(2000, 1, 1), date(2001, 1, 1)) for employee in range(2000)]
+    frames = [spark.createDataFrame(rows, "emp_no long, from_date date, to_date date").selectExpr("*", c) for c in ("'d1' AS dept_no", "'A' AS title", "1 AS salary")]
+    history = hr_history.employee_history(*frames)
+    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert history.count() == 2000
+
+
 def test_retention_keeps_one_row_per_employee_for_many_years(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     got = hr_history.hire_cohort_retention_job(spark, base, last_year=2100)
